@@ -57,13 +57,43 @@ def json_value(c: Column) -> Column:
     return F.try_parse_json(c)
 
 
+# Strict JSON reading for ``from_json``: double-quoted names and strings only,
+# no NaN/Infinity; a malformed text lands in the corrupt-record column.
+STRICT_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _has_repeated_keys(c: Column) -> Column:
+    keys = F.json_object_keys(c)
+    return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
+
+
 def is_json_object(c: Column) -> Column:
-    """Whether the text is a JSON object; NULL when the text is NULL."""
-    kind = F.schema_of_variant(json_value(c))
-    return F.when(c.isNotNull(), F.coalesce(kind.startswith("OBJECT"), F.lit(False)))
+    """Whether the text is a JSON object; NULL when the text is NULL.
+
+    ``try_parse_json`` is strict but refuses an object that repeats a key,
+    which is still JSON; such texts are checked again with the strict
+    ``from_json`` reader (only rows the first check refused pay for it).
+    """
+    as_variant = F.coalesce(F.schema_of_variant(json_value(c)).startswith("OBJECT"), F.lit(False))
+    lenient = F.from_json(c, "_probe string, _corrupt string", STRICT_JSON_OPTIONS)
+    repeated_but_valid = _has_repeated_keys(c) & lenient.isNotNull() & lenient["_corrupt"].isNull()
+    return F.when(c.isNotNull(), as_variant | repeated_but_valid)
+
 
+def json_string_field(text: Column, key: str) -> Column:
+    """String value of a top-level key of a JSON object text; NULL if absent or not a string.
 
-def json_string_field(v: Column, key: str) -> Column:
-    """String value of a top-level key of a VARIANT object; NULL if absent or not a string."""
+    Objects that repeat a key are read with ``from_json`` instead of the
+    VARIANT path.
+    """
+    v = json_value(text)
     field = F.variant_get(v, f"$.{key}", "variant")
-    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.variant_get(v, f"$.{key}", "string"))
+    from_variant = F.when(F.schema_of_variant(field) == F.lit("STRING"), F.variant_get(v, f"$.{key}", "string"))
+    fallback = F.from_json(text, f"`{key}` string", STRICT_JSON_OPTIONS)[key]
+    return F.when(v.isNotNull(), from_variant).otherwise(fallback)

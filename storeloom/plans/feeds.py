@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.functions.parse import (is_json_object, json_string_field, json_value, parse_decimal,
-                                       parse_integer, parse_timestamp)
+from storeloom.functions.parse import (is_json_object, json_string_field, parse_decimal, parse_integer,
+                                       parse_timestamp)
 from storeloom.functions.text import blank_to_null, is_blank, normalize_lower, strip_space
 from storeloom.operators.ordering import max_before
 from storeloom.sources.tables import FEED_TABLES, STORE_TABLES, read_dataset
@@ -102,11 +102,10 @@ def parse_payment_feed(feed: DataFrame) -> DataFrame:
 
 def feed_address_fields(feed: DataFrame) -> DataFrame:
     """Fields of each valid JSON-object address; rows with a missing or invalid address are absent."""
-    v = json_value(F.col("address"))
     fields = {"street": "street", "city": "city", "state": "state", "postal_code": "postalCode",
               "country": "country"}
     return (feed.where(is_json_object(F.col("address")))
-            .select("line_no", *[json_string_field(v, key).alias(name) for name, key in fields.items()]))
+            .select("line_no", *[json_string_field(F.col("address"), key).alias(name) for name, key in fields.items()]))
 
 
 def feed_quality_profile(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -145,10 +145,13 @@ def payment_basis_sample(orders: DataFrame, seed: int = 42, cancelled_fraction:
 
 
 def customers_as_feed_text(customers: DataFrame) -> DataFrame:
-    """Stored customers in the raw feed's text form; the address re-encoded as compact JSON."""
-    address = F.coalesce(F.to_json(F.try_parse_json(F.col("address"))), F.col("address"))
-    return customers.select(F.col("id").cast("string").alias("id"), "name", "email", "phone",
-                            address.alias("address"), utc_text(F.col("created_at")).alias("created_at"))
+    """Stored customers in the raw feed's text form.
+
+    The stored address already is JSON object text, so it is exported as
+    stored, which keeps it equal to the stored value key for key.
+    """
+    return customers.select(F.col("id").cast("string").alias("id"), "name", "email", "phone", "address",
+                            utc_text(F.col("created_at")).alias("created_at"))
 
 
 def orders_as_feed_text(orders: DataFrame) -> DataFrame:
