@@ -34,8 +34,7 @@ def is_integer_text(c: Column) -> Column:
 def parse_integer(c: Column, data_type: str = "bigint") -> Column:
     """Whole-number text to ``data_type``; NULL when not whole or out of range."""
     t = strip_space(c)
-    digits = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-    return F.when(t.rlike(INTEGER_TEXT), digits.try_cast(data_type))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("decimal(38,0)").try_cast(data_type))
 
 
 def parse_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:

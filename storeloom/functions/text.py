@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ideographic
-# spaces, ...). Spark's ``trim`` removes only the ASCII space.
-EDGE_SPACE = r"(?U)^\s+|\s+\z"
+# The characters with the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham space
+# mark, the en quad to hair space range U+2000-U+200A, line and paragraph
+# separators, narrow no-break space, medium mathematical space and ideographic
+# space. Plain ``trim`` removes only the ASCII space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.trim(c, F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_lower(c: Column) -> Column:

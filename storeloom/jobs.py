@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeloom.plans import etl, feeds, loads, report, sales, sketches, store_ops, totals
 from storeloom.operators.keys import next_id
+from storeloom.operators.ordering import materialize
 from storeloom.session import new_run_dir
+from storeloom.streaming import aggregates as stream_aggregates
+from storeloom.streaming import loads as stream_loads
+from storeloom.streaming import replay
 from storeloom.sources.tables import read_feed, read_store_table, store_layout
 
 
@@ -336,3 +340,62 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     text = store_ops.orders_as_feed_text(read_store_table(spark, folder, "orders"))
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-orders')}/orders_raw")
 
+
+
+# --------------------------------------------------------------------------------- streams
+
+STREAM_CHUNKS = 4
+
+
+def _stream_feed(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
+    feed = read_feed(spark, folder, table)
+    replay.stage_in_order(feed, f"{run_dir}/arrivals", STREAM_CHUNKS)
+    return replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema)
+
+
+def _stream_table(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
+    stored = read_store_table(spark, folder, table)
+    replay.stage_by_hash(stored, f"{run_dir}/arrivals", STREAM_CHUNKS)
+    return replay.read_staged(spark, f"{run_dir}/arrivals", stored.schema)
+
+
+def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows, name: str) -> DataFrame:
+    run_dir = new_run_dir(spark, name)
+    batches = _stream_feed(spark, folder, table, run_dir)
+    stored = read_store_table(spark, folder, table)
+    raw = [c for c in batches.columns if c != "line_no"]
+    stream_loads.stream_load(batches, table, classifier, rows, next_id(stored), f"{run_dir}/out",
+                             f"{run_dir}/checkpoint", raw)
+    return loads.fates(stream_loads.classified_output(spark, f"{run_dir}/out"), table)
+
+
+def stream_load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    classifier = stream_loads.customer_classifier(read_store_table(spark, folder, "customers"))
+    return _stream_fates(spark, folder, "customers", classifier, loads.customer_rows, "stream-customers")
+
+
+def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    customer_map = materialize(loads.raw_id_key_map(_classified_customers(spark, folder), "customers"))
+    return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
+                         "stream-orders")
+
+
+def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
+    order_map = materialize(loads.raw_id_key_map(_classified_orders(spark, folder), "orders"))
+    return _stream_fates(spark, folder, "payments", stream_loads.payment_classifier(order_map),
+                         loads.payment_rows, "stream-payments")
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-monthly-revenue")
+    lines = _stream_table(spark, folder, "order_items", run_dir)
+    stream_aggregates.running_monthly_revenue(lines, read_store_table(spark, folder, "orders"),
+                                              f"{run_dir}/out", f"{run_dir}/checkpoint")
+    return stream_aggregates.latest_result(spark, f"{run_dir}/out")
+
+
+def stream_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "stream-status-counts")
+    orders = _stream_table(spark, folder, "orders", run_dir)
+    stream_aggregates.running_status_counts(orders, f"{run_dir}/out", f"{run_dir}/checkpoint")
+    return stream_aggregates.latest_result(spark, f"{run_dir}/out")

@@ -15,31 +15,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mark_repeats(df: DataFrame, cols: Sequence[str], order_col: str, out_col: str) -> DataFrame:
+def mark_repeats(df: DataFrame, cols: Sequence[str], order_col: str, out_col: str,
+                 earlier: DataFrame | None = None) -> DataFrame:
     """Add boolean ``out_col``: the row equals an earlier row on ``cols`` (NULLs equal).
 
     The earliest row of each group of equal rows is not a repeat. ``order_col``
-    must be unique.
+    must be unique. ``earlier`` optionally holds rows that all precede ``df``
+    (for instance the lines of earlier micro-batches); a row equal to one of
+    them is a repeat too.
     """
     firsts = (df.groupBy(*cols).agg(F.min(order_col).alias(order_col))
               .select(order_col, F.lit(True).alias("_is_first")))
-    return (df.join(firsts, order_col, "left")
-            .withColumn(out_col, F.col("_is_first").isNull())
-            .drop("_is_first"))
+    marked = (df.join(firsts, order_col, "left")
+              .withColumn(out_col, F.col("_is_first").isNull())
+              .drop("_is_first"))
+    if earlier is None:
+        return marked
+    seen = earlier.select(*cols).distinct().withColumn("_seen_before", F.lit(True))
+    on = [marked[c].eqNullSafe(seen[c]) for c in cols]
+    return (marked.join(seen, on, "left")
+            .select(*[marked[c] for c in marked.columns], F.col("_seen_before"))
+            .withColumn(out_col, F.col(out_col) | F.coalesce(F.col("_seen_before"), F.lit(False)))
+            .drop("_seen_before"))
 
 
 def first_claim(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible: Column,
-                out_col: str) -> DataFrame:
+                out_col: str, earlier_claims: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = the earliest ``order_col`` among *eligible* rows sharing the key.
 
     This is "the first row that passes every rule claims the key": later rows
     with the key are duplicates of the claiming row, earlier ones are not. Rows
-    with a NULL key part never claim and never see a claim.
+    with a NULL key part never claim and never see a claim. ``earlier_claims``
+    optionally lists keys already claimed before every row of ``df``; their
+    claim is reported as ``order_col`` value 0.
     """
     keyed = df.withColumn("_eligible", eligible)
     not_null = F.lit(True)
     for k in key_cols:
         not_null = not_null & F.col(k).isNotNull()
-    claims = (keyed.where(not_null & F.col("_eligible"))
-              .groupBy(*key_cols).agg(F.min(order_col).alias(out_col)))
+    candidates = keyed.where(not_null & F.col("_eligible")).select(*key_cols, F.col(order_col).alias("_line"))
+    if earlier_claims is not None:
+        candidates = candidates.unionByName(
+            earlier_claims.select(*key_cols).withColumn("_line", F.lit(0).cast(df.schema[order_col].dataType)))
+    claims = candidates.groupBy(*key_cols).agg(F.min("_line").alias(out_col))
     return keyed.drop("_eligible").join(claims, list(key_cols), "left")

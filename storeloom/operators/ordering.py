@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeloom.session import ensure_checkpoint_dir
+
 BUCKET_WIDTH = 1 << 20
 
 
@@ -19,16 +21,26 @@ def _bucket(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the session's shared checkpoint folder, so a lost
+    executor re-reads it instead of recomputing the plan behind it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: str,
                     where: Column | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Add ``out_col`` = ``first_value``, ``first_value + 1``, ... in ``order_col`` order.
 
     Only rows where ``where`` holds are numbered (the others get NULL), so the
-    numbering is dense over the selected rows. It is deterministic: a
-    recomputed partition gets the same numbers.
+    numbering is dense over the selected rows. The input is read twice (bucket
+    counts, then ranks), so it is materialised first rather than computed twice.
     """
     selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    bucketed = (df.withColumn("_bucket", _bucket(order_col, bucket_width))
+    bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
                 .withColumn("_selected", selected.cast("int")))
     counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

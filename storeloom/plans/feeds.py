@@ -14,7 +14,7 @@ from storeloom.functions.parse import (is_json_object, json_string_field, parse_
                                        parse_timestamp)
 from storeloom.functions.text import blank_to_null, is_blank, normalize_lower, strip_space
 from storeloom.operators.ordering import max_before
-from storeloom.sources.tables import FEED_TABLES, STORE_TABLES, read_dataset
+from storeloom.sources.tables import FEED_TABLES, STORE_TABLES, read_dataset, read_feed
 
 # How each feed column is read: "bigint"/"int" integers, "decimal(p,s)",
 # "timestamp", "json" (address text) or "text".
@@ -193,7 +193,7 @@ def late_order_lines(order_feed: DataFrame, late_after_seconds: int = LATE_AFTER
 
 
 def feeds_from_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {table: read_dataset(spark, folder, name) for table, name in FEED_TABLES.items()}
+    return {table: read_feed(spark, folder, table) for table in FEED_TABLES}
 
 
 def stored_from_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

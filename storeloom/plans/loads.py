@@ -88,20 +88,26 @@ def _number(df: DataFrame, first_id: int, id_col: str) -> DataFrame:
 # customers
 
 
-def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: int) -> DataFrame:
+def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: int,
+                       earlier_lines: DataFrame | None = None, earlier_emails: DataFrame | None = None) -> DataFrame:
     """Every customer feed row with its outcome, ``customer_id`` and reason.
 
     Rules, first match wins: exact duplicate of an earlier line; blank name;
     blank email; no ``@``; email already stored (``existing``, its id); email
     claimed by an earlier inserted row; phone over 20 characters; name over
     100 characters, address not a JSON object, created_at not a timestamp.
+
+    When the feed arrives in parts, ``earlier_lines`` holds the raw lines of
+    the earlier parts and ``earlier_emails`` (column ``_email``) the emails
+    their inserted rows claimed; ``first_id`` then continues after the ids
+    those parts issued.
     """
     raw = _raw_columns(feed)
     f = feed.select("line_no", *raw,
                     normalize_lower(F.col("email")).alias("_email"),
                     parse_integer(F.col("id")).alias("_raw_id"),
                     parse_timestamp(F.col("created_at")).alias("_created_at"))
-    f = mark_repeats(f, raw, "line_no", "_repeat")
+    f = mark_repeats(f, raw, "line_no", "_repeat", earlier_lines)
     f = lookup_existing(f, "_email", stored_customers, normalize_lower(F.col("email")), "id", "_existing_id")
     f = f.withColumn("_pre", first_failure([
         (F.col("_repeat"), EXACT_DUPLICATE),
@@ -116,7 +122,7 @@ def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: i
         (F.col("_created_at").isNull(), _violated("created_at")),
     ]))
     eligible = F.col("_pre").isNull() & F.col("_existing_id").isNull() & F.col("_local").isNull()
-    f = first_claim(f, ["_email"], "line_no", eligible, "_claim")
+    f = first_claim(f, ["_email"], "line_no", eligible, "_claim", earlier_emails)
     f = _decide(f, [
         (F.col("_pre").isNotNull(), REJECTED, F.col("_pre")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
@@ -304,13 +310,20 @@ def order_item_rows(classified: DataFrame) -> DataFrame:
 # payments
 
 
-def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int) -> DataFrame:
+PAYMENT_KEY = ("_order_raw", "_amount", "method", "payment_date")
+
+
+def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int,
+                      earlier_payments: DataFrame | None = None) -> DataFrame:
     """Every payment feed row with its outcome, ``payment_id`` and reason.
 
     Rules: repeat of an earlier inserted payment (same order id and amount as
     numbers, identical raw method and date); amount missing or not a number;
     amount not positive; method not allowed; order id not an integer; order
     not mapped; payment date not a timestamp.
+
+    When the feed arrives in parts, ``earlier_payments`` holds the
+    ``PAYMENT_KEY`` columns of payments inserted from earlier parts.
     """
     raw = _raw_columns(feed)
     f = feed.select("line_no", *raw,
@@ -330,8 +343,7 @@ def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int) -> D
         (F.col("_paid_at").isNull(), _violated("payment_date")),
     ])
     f = f.withColumn("_local", local)
-    f = first_claim(f, ["_order_raw", "_amount", "method", "payment_date"], "line_no",
-                    F.col("_local").isNull(), "_claim")
+    f = first_claim(f, list(PAYMENT_KEY), "line_no", F.col("_local").isNull(), "_claim", earlier_payments)
     f = _decide(f, [
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_PAYMENT)),
         (F.col("_local").isNotNull(), REJECTED, F.col("_local")),

@@ -40,9 +40,23 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(folder, name))
 
 
+def spread(df: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """Hash-distribute a dataset that arrives in fewer splits than the session has cores.
+
+    Feed parsing is row-wise text work done right after the scan; a feed
+    delivered as one file with one row group would otherwise be parsed by a
+    single task. Inputs that already arrive in enough splits are returned as
+    they are, so on a cluster reading large feeds this adds nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, order_col)
+
+
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The raw feed of a logical table (``customers``, ``orders``, ...)."""
-    return read_dataset(spark, folder, FEED_TABLES[table])
+    """The raw feed of a logical table (``customers``, ``orders``, ...), spread over the cores."""
+    return spread(read_dataset(spark, folder, FEED_TABLES[table]))
 
 
 def read_store_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
