@@ -18,7 +18,8 @@ from storeloom.plans import sales
 SECTION_TITLES = ("Revenue by Category", "Top 5 Customers by Spend", "Orders by Status",
                   "Month-over-Month Revenue")
 
-CSV_FIELD_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_FIELD_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _csv_line(cols: list[Column]) -> Column:
