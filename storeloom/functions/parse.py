@@ -96,3 +96,14 @@ def json_string_field(text: Column, key: str) -> Column:
     from_variant = F.when(F.schema_of_variant(field) == F.lit("STRING"), F.variant_get(v, f"$.{key}", "string"))
     fallback = F.from_json(text, f"`{key}` string", STRICT_JSON_OPTIONS)[key]
     return F.when(v.isNotNull(), from_variant).otherwise(fallback)
+
+
+def json_object_text(fields: dict[str, Column]) -> Column:
+    """JSON object text with the given keys, in order; NULL values are left out."""
+    return F.to_json(F.struct(*[value.alias(key) for key, value in fields.items()]))
+
+
+def address_json(street: Column, city: Column, state: Column, postal_code: Column, country: Column) -> Column:
+    """An address as the feed's JSON object text (keys street, city, state, postalCode, country)."""
+    return json_object_text({"street": street, "city": city, "state": state, "postalCode": postal_code,
+                             "country": country})

@@ -341,6 +341,21 @@ def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-orders')}/orders_raw")
 
 
+def export_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    text = store_ops.as_feed_text(read_store_table(spark, folder, "products"), "products")
+    return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-products')}/products_raw")
+
+
+def export_order_items_csv(spark: SparkSession, folder: str) -> DataFrame:
+    text = store_ops.as_feed_text(read_store_table(spark, folder, "order_items"), "order_items")
+    return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-order-items')}/order_items_raw")
+
+
+def export_payments_csv(spark: SparkSession, folder: str) -> DataFrame:
+    text = store_ops.as_feed_text(read_store_table(spark, folder, "payments"), "payments")
+    return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-payments')}/payments_raw")
+
+
 
 # --------------------------------------------------------------------------------- streams
 

@@ -140,6 +140,21 @@ _CHECKS = {
 }
 
 
+def apply_defaults(df, spec: TableSpec, now):
+    """Fill the spec's columns that ``df`` omits with their defaults (``now`` for the time defaults).
+
+    Only omitted columns are filled: a column that is present keeps its values,
+    an explicit NULL included. Omitted columns without a default are NULL.
+    """
+    for fld in spec.schema.fields:
+        if fld.name in df.columns:
+            continue
+        default = spec.defaults.get(fld.name)
+        value = F.lit(now) if default == "now" else F.lit(default)
+        df = df.withColumn(fld.name, value.cast(fld.dataType))
+    return df
+
+
 def conform(df, spec: TableSpec):
     """Select the spec's columns, in order, cast to the spec's types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storeloom.functions.calendar import utc_text
 from storeloom.functions.status import availability_status
+from storeloom.operators.keys import assign_ids, next_id
 from storeloom.operators.constraints import column_rule_counts, foreign_key_violations, unique_violations
 from storeloom.operators.mutations import delete_cascade, reference_counts, split_blocked
 from storeloom.operators.sampling import stratified_keep
@@ -130,6 +131,18 @@ def purge_cancelled_orders(spark: SparkSession, orders: DataFrame, items: DataFr
     return plan
 
 
+def insert_rows(rows: DataFrame, stored: DataFrame, table: str, now: datetime, order_col: str) -> DataFrame:
+    """New stored rows from literal ``rows``: defaults for omitted columns, ids after the stored ones.
+
+    Ids follow ``order_col``, the rows' input order, and continue after the
+    highest stored id.
+    """
+    spec = specs.SPECS[table]
+    filled = specs.apply_defaults(rows.drop("id"), spec, now)
+    numbered = assign_ids(filled, order_col, next_id(stored), "id")
+    return specs.conform(numbered, spec)
+
+
 def refresh_availability(products: DataFrame) -> DataFrame:
     """Stock-derived availability next to the stored one; NULL stored status counts as changed."""
     derived = availability_status(F.col("stock_quantity"))
@@ -144,21 +157,36 @@ def payment_basis_sample(orders: DataFrame, seed: int = 42, cancelled_fraction:
     return orders.where(keep).select(F.col("id").alias("order_id"), "status", "order_date", "total_amount")
 
 
-def customers_as_feed_text(customers: DataFrame) -> DataFrame:
-    """Stored customers in the raw feed's text form.
+def as_feed_text(stored: DataFrame, table: str) -> DataFrame:
+    """A stored table in its raw feed's text form, columns in the table's order.
 
-    The stored address already is JSON object text, so it is exported as
-    stored, which keeps it equal to the stored value key for key.
+    Integers in decimal, money and percentages with their fixed decimals and no
+    separators, timestamps as ``YYYY-MM-DDTHH:MM:SS`` in UTC (fraction dropped),
+    text as stored, NULL as NULL. Reading the text back with the feed's reading
+    rules returns the stored values. The stored address already is JSON object
+    text and is exported as stored.
     """
-    return customers.select(F.col("id").cast("string").alias("id"), "name", "email", "phone", "address",
-                            utc_text(F.col("created_at")).alias("created_at"))
+    spec = specs.SPECS[table]
+    cols = []
+    for fld in spec.schema.fields:
+        c = F.col(fld.name)
+        kind = fld.dataType.simpleString()
+        if kind == "timestamp":
+            c = utc_text(c)
+        elif kind != "string":
+            c = c.cast(fld.dataType).cast("string")
+        cols.append(c.alias(fld.name))
+    return stored.select(*cols)
+
+
+def customers_as_feed_text(customers: DataFrame) -> DataFrame:
+    """Stored customers in the raw customer feed's text form."""
+    return as_feed_text(customers, "customers")
 
 
 def orders_as_feed_text(orders: DataFrame) -> DataFrame:
     """Stored orders in the raw order feed's text form."""
-    return orders.select(F.col("id").cast("string").alias("id"), F.col("customer_id").cast("string"),
-                         utc_text(F.col("order_date")).alias("order_date"), "status",
-                         F.col("total_amount").cast("decimal(10,2)").cast("string").alias("total_amount"))
+    return as_feed_text(orders, "orders")
 
 
 def export_csv(text: DataFrame, out_dir: str) -> DataFrame:
