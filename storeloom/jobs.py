@@ -13,6 +13,7 @@ into ``folder``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeloom.plans import etl, feeds, loads, report, sales, sketches, store_ops, totals
 from storeloom.operators.keys import next_id
@@ -152,12 +153,24 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, "run-etl").counts()
 
 
+def _classified_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return etl.classify_feeds(spark, _feeds(spark, folder), _stored(spark, folder))
+
+
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "reject-log").rejects()
+    """The loads' reject log, written as a CSV folder of its own run and returned."""
+    classified = _classified_feeds(spark, folder)
+    raw = {t: [c for c in frame.columns if c != "line_no"] for t, frame in _feeds(spark, folder).items()}
+    log = materialize(etl.reject_log_frame(classified, raw))
+    etl.write_reject_log(log, f"{new_run_dir(spark, 'reject-log')}/rejected_records")
+    return log
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "reject-reasons").reason_counts()
+    classified = _classified_feeds(spark, folder)
+    raw = {t: [c for c in frame.columns if c != "line_no"] for t, frame in _feeds(spark, folder).items()}
+    return (etl.reject_log_frame(classified, raw).groupBy("source_table", "rejection_reason")
+            .agg(F.count(F.lit(1)).alias("rejected")))
 
 
 def rerun_etl(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ rows of each bucket are then ranked or scanned inside their own bucket.
 
 from __future__ import annotations
 
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeloom.session import ensure_checkpoint_dir
 
-BUCKET_WIDTH = 1 << 20
+BUCKET_WIDTH = 1 << 16
 
 
 def _bucket(order_col: str, width: int) -> Column:

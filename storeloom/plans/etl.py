@@ -91,54 +91,72 @@ def _append(spark: SparkSession, layout: dict[str, list[str]], table: str, rows:
     layout[table] = [*layout[table], path]
 
 
+def classify_feeds(spark: SparkSession, feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
+                   keep=None, classified: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Classify the five feeds in load order, children through their parents' key maps of this run.
+
+    ``keep(table, frame)`` may persist each classified frame (and return the
+    persisted one) before its children use it; ``classified`` receives each
+    table as soon as it is decided, so a caller still sees the finished tables
+    when a later one fails.
+    """
+    keep = keep or (lambda table, frame: frame)
+    out = {} if classified is None else classified
+    first = {t: next_id(stored[t]) for t in LOAD_ORDER}
+    out["customers"] = keep("customers", loads.classify_customers(feeds["customers"], stored["customers"],
+                                                                   first["customers"]))
+    out["products"] = keep("products", loads.classify_products(feeds["products"], stored["products"],
+                                                                first["products"]))
+    out["orders"] = keep("orders", loads.classify_orders(
+        feeds["orders"], loads.raw_id_key_map(out["customers"], "customers"), first["orders"]))
+    order_map = loads.raw_id_key_map(out["orders"], "orders")
+    out["order_items"] = keep("order_items", loads.classify_order_items(
+        feeds["order_items"], order_map, loads.raw_id_key_map(out["products"], "products"), first["order_items"]))
+    out["payments"] = keep("payments", loads.classify_payments(feeds["payments"], order_map, first["payments"]))
+    return out
+
+
+def write_reject_log(log: DataFrame, path: str) -> bool:
+    """Write the reject log as a headered CSV folder; write nothing when there are no rejects."""
+    if log.isEmpty():
+        return False
+    write_csv(log, path)
+    return True
+
+
 def run_etl(spark: SparkSession, feeds: dict[str, DataFrame], layout: dict[str, list[str]], run_dir: str,
             now: datetime | None = None) -> RunResult:
-    """Load the five feeds into the store described by ``layout``; write outputs under ``run_dir``."""
+    """Load the five feeds into the store described by ``layout``; write outputs under ``run_dir``.
+
+    Each table's classified rows are written once, then its accepted rows are
+    appended before the next table is decided; loading any order line
+    rewrites the orders table with recomputed totals.
+    """
     now = now or loads.utc_now()
     layout = {t: list(paths) for t, paths in layout.items()}
     stored = {t: read_layout(spark, layout, t) for t in LOAD_ORDER}
-    first_ids = {t: next_id(stored[t]) for t in LOAD_ORDER}
     result = RunResult(run_dir=run_dir, layout=layout,
                        raw_columns={t: [c for c in feeds[t].columns if c != "line_no"] for t in LOAD_ORDER})
-    try:
-        c = _materialize(spark, loads.classify_customers(feeds["customers"], stored["customers"],
-                                                         first_ids["customers"]), f"{run_dir}/classified/customers")
-        result.classified["customers"] = c
-        _append(spark, layout, "customers", loads.customer_rows(c), f"{run_dir}/appended/customers")
-
-        p = _materialize(spark, loads.classify_products(feeds["products"], stored["products"],
-                                                        first_ids["products"]), f"{run_dir}/classified/products")
-        result.classified["products"] = p
-        _append(spark, layout, "products", loads.product_rows(p, now), f"{run_dir}/appended/products")
-
-        o = _materialize(spark, loads.classify_orders(feeds["orders"], loads.raw_id_key_map(c, "customers"),
-                                                      first_ids["orders"]), f"{run_dir}/classified/orders")
-        result.classified["orders"] = o
-        _append(spark, layout, "orders", loads.order_rows(o), f"{run_dir}/appended/orders")
-
-        order_map = loads.raw_id_key_map(o, "orders")
-        i = _materialize(spark, loads.classify_order_items(feeds["order_items"], order_map,
-                                                           loads.raw_id_key_map(p, "products"),
-                                                           first_ids["order_items"]),
-                         f"{run_dir}/classified/order_items")
-        result.classified["order_items"] = i
-        new_items = loads.order_item_rows(i)
-        _append(spark, layout, "order_items", new_items, f"{run_dir}/appended/order_items")
-        if not new_items.isEmpty():
+    shapers = {"customers": loads.customer_rows, "products": lambda c: loads.product_rows(c, now),
+               "orders": loads.order_rows, "order_items": loads.order_item_rows, "payments": loads.payment_rows}
+
+    def keep(table: str, frame: DataFrame) -> DataFrame:
+        written = _materialize(spark, frame, f"{run_dir}/classified/{table}")
+        new_rows = shapers[table](written)
+        _append(spark, layout, table, new_rows, f"{run_dir}/appended/{table}")
+        if table == "order_items" and not new_rows.isEmpty():
             recomputed = recompute_order_totals(read_layout(spark, layout, "orders"),
                                                 read_layout(spark, layout, "order_items"))
             path = f"{run_dir}/rewritten/orders"
             recomputed.write.mode("errorifexists").parquet(path)
             layout["orders"] = [path]
+        return written
 
-        y = _materialize(spark, loads.classify_payments(feeds["payments"], order_map, first_ids["payments"]),
-                         f"{run_dir}/classified/payments")
-        result.classified["payments"] = y
-        _append(spark, layout, "payments", loads.payment_rows(y), f"{run_dir}/appended/payments")
+    try:
+        classify_feeds(spark, feeds, stored, keep, result.classified)
     finally:
         if result.classified:
-            log = result.rejects()
-            if not log.isEmpty():
-                result.reject_log_path = f"{run_dir}/rejected_records"
-                write_csv(log, result.reject_log_path)
+            path = f"{run_dir}/rejected_records"
+            if write_reject_log(result.rejects(), path):
+                result.reject_log_path = path
     return result
