@@ -203,7 +203,8 @@ def monthly_revenue_local(spark: SparkSession, folder: str, zone: str = "+05:00"
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
-    lines = report.sales_report_lines(*_tables(spark, folder, "customers", "products", "orders", "order_items"))
+    lines = materialize(report.sales_report_lines(*_tables(spark, folder, "customers", "products", "orders",
+                                                           "order_items")))
     path = f"{new_run_dir(spark, 'sales-report')}/weekly_sales_report"
     report.write_sales_report(spark, lines, path)
     return lines

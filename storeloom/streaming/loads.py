@@ -29,12 +29,13 @@ Classifier = Callable[[DataFrame, int, DataFrame | None], DataFrame]
 
 
 def _earlier(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+    if batch_id == 0:
+        return None
     try:
         done = spark.read.parquet(f"{out_dir}/classified")
     except AnalysisException:
         return None
-    earlier = done.where(F.col("batch_id") < batch_id)
-    return None if earlier.isEmpty() else earlier
+    return done.where(F.col("batch_id") < batch_id)
 
 
 def stream_load(batches: DataFrame, table: str, classify: Classifier, rows: Callable[[DataFrame], DataFrame],
@@ -53,21 +54,22 @@ def stream_load(batches: DataFrame, table: str, classify: Classifier, rows: Call
         earlier = _earlier(spark, out_dir, batch_id)
         start = first_id
         if earlier is not None:
-            last = earlier.agg(F.max("line_no").alias("line"), F.max(id_col).alias("id")).first()
-            first_line = batch.agg(F.min("line_no")).first()[0]
-            if first_line is not None and first_line <= last["line"]:
-                raise ValueError(f"batch {batch_id} holds line {first_line}, not after line {last['line']}")
-            issued = earlier.where(F.col("outcome") == loads.INSERTED).agg(F.max(id_col)).first()[0]
-            start = first_id if issued is None else int(issued) + 1
-        classified = classify(batch, start, earlier).withColumn("batch_id", F.lit(batch_id))
+            last = earlier.agg(F.max("line_no").alias("line"),
+                               F.max(F.when(F.col("outcome") == loads.INSERTED, F.col(id_col))).alias("id")).first()
+            if last["line"] is None:
+                earlier = None
+            else:
+                first_line = batch.agg(F.min("line_no")).first()[0]
+                if first_line is not None and first_line <= last["line"]:
+                    raise ValueError(f"batch {batch_id} holds line {first_line}, not after line {last['line']}")
+                start = first_id if last["id"] is None else int(last["id"]) + 1
+        classified = classify(batch, start, earlier)
         path = f"{out_dir}/classified/batch_id={batch_id}"
-        classified.drop("batch_id").write.mode("overwrite").parquet(path)
+        classified.write.mode("overwrite").parquet(path)
         done = spark.read.parquet(path)
         rows(done).write.mode("overwrite").parquet(f"{out_dir}/stored/batch_id={batch_id}")
-        rejected = loads.rejects(done, table, raw_columns)
-        if not rejected.isEmpty():
-            rejected.write.mode("overwrite").options(**CSV_OPTIONS).csv(
-                f"{out_dir}/rejects/batch_id={batch_id}")
+        loads.rejects(done, table, raw_columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(
+            f"{out_dir}/rejects/batch_id={batch_id}")
 
     query = (batches.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint_dir)
