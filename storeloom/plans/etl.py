@@ -48,9 +48,15 @@ class RunResult:
     classified: dict[str, DataFrame] = field(default_factory=dict)
     raw_columns: dict[str, list[str]] = field(default_factory=dict)
     reject_log_path: str | None = None
+    table_counts: dict[str, tuple[int, int, int, int]] = field(default_factory=dict)
 
     def counts(self) -> DataFrame:
         """Per source table: feed rows, inserted, existing and rejected."""
+        if self.table_counts:
+            spark = next(iter(self.classified.values())).sparkSession
+            rows = [(t, *self.table_counts[t]) for t in LOAD_ORDER if t in self.table_counts]
+            return spark.createDataFrame(rows, "source_table string, total_rows bigint, inserted bigint, "
+                                               "existing bigint, rejected bigint")
         parts = [loads.outcome_counts(self.classified[t], t) for t in LOAD_ORDER if t in self.classified]
         out = parts[0]
         for p in parts[1:]:
@@ -142,9 +148,13 @@ def run_etl(spark: SparkSession, feeds: dict[str, DataFrame], layout: dict[str,
 
     def keep(table: str, frame: DataFrame) -> DataFrame:
         written = _materialize(spark, frame, f"{run_dir}/classified/{table}")
-        new_rows = shapers[table](written)
-        _append(spark, layout, table, new_rows, f"{run_dir}/appended/{table}")
-        if table == "order_items" and not new_rows.isEmpty():
+        counted = loads.outcome_counts(written, table).first()
+        result.table_counts[table] = (counted["total_rows"], counted["inserted"], counted["existing"],
+                                      counted["rejected"])
+        if counted["inserted"] == 0:
+            return written
+        _append(spark, layout, table, shapers[table](written), f"{run_dir}/appended/{table}")
+        if table == "order_items":
             recomputed = recompute_order_totals(read_layout(spark, layout, "orders"),
                                                 read_layout(spark, layout, "order_items"))
             path = f"{run_dir}/rewritten/orders"

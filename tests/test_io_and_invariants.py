@@ -148,3 +148,12 @@ def test_stream_load_restarts_without_repeating_lines(spark, small_dir):
         sorted(spark_rows(loads.fates(batch, "customers")), key=str)
     stored_rows = spark.read.parquet(f"{run_dir}/out/stored")
     assert stored_rows.count() == batch.where(F.col("outcome") == "inserted").count()
+
+
+def test_empty_feeds_write_nothing(spark, small_dir):
+    empty = {t: f.limit(0) for t, f in feeds.feeds_from_folder(spark, small_dir).items()}
+    result = etl.run_etl(spark, empty, store_layout(small_dir), new_run_dir(spark, "test-empty"))
+    assert result.layout == store_layout(small_dir)
+    assert result.reject_log_path is None
+    for r in result.counts().collect():
+        assert (r["total_rows"], r["inserted"], r["existing"], r["rejected"]) == (0, 0, 0, 0)
