@@ -388,13 +388,14 @@ def _stream_table(spark: SparkSession, folder: str, table: str, run_dir: str) ->
     return replay.read_staged(spark, f"{run_dir}/arrivals", stored.schema)
 
 
-def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows, name: str) -> DataFrame:
+def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows, name: str,
+                  needs_history: bool = True) -> DataFrame:
     run_dir = new_run_dir(spark, name)
     batches = _stream_feed(spark, folder, table, run_dir)
     stored = read_store_table(spark, folder, table)
     raw = [c for c in batches.columns if c != "line_no"]
     stream_loads.stream_load(batches, table, classifier, rows, next_id(stored), f"{run_dir}/out",
-                             f"{run_dir}/checkpoint", raw)
+                             f"{run_dir}/checkpoint", raw, needs_history)
     return loads.fates(stream_loads.classified_output(spark, f"{run_dir}/out"), table)
 
 
@@ -406,7 +407,7 @@ def stream_load_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
     customer_map = materialize(loads.raw_id_key_map(_classified_customers(spark, folder), "customers"))
     return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
-                         "stream-orders")
+                         "stream-orders", needs_history=False)
 
 
 def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,41 +28,44 @@ from storeloom.sources.csv_io import CSV_OPTIONS
 Classifier = Callable[[DataFrame, int, DataFrame | None], DataFrame]
 
 
-def _earlier(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
+def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if batch_id == 0:
         return None
     try:
-        done = spark.read.parquet(f"{out_dir}/classified")
+        done = spark.read.parquet(path)
     except AnalysisException:
         return None
     return done.where(F.col("batch_id") < batch_id)
 
 
 def stream_load(batches: DataFrame, table: str, classify: Classifier, rows: Callable[[DataFrame], DataFrame],
-                first_id: int, out_dir: str, checkpoint_dir: str, raw_columns: list[str]):
+                first_id: int, out_dir: str, checkpoint_dir: str, raw_columns: list[str],
+                needs_history: bool = True):
     """Run a load over a stream of feed lines until the input available now is consumed.
 
     ``classify(batch, first_id, earlier)`` decides a batch given the
-    classified output of earlier batches (or None); ``rows`` shapes the
-    inserted rows to store. Writes, per batch: classified rows, stored rows
-    and rejects, each under ``<kind>/batch_id=<n>``.
+    classified output of earlier batches (None for the first batch, or when
+    ``needs_history`` is false because the rules look at no earlier line);
+    ``rows`` shapes the inserted rows to store. Writes, per batch: classified
+    rows, stored rows, rejects and a one-row progress record (last line, last
+    id issued), each under ``<kind>/batch_id=<n>``; the next batch reads the
+    progress records, not the history, to continue the ids.
     """
     id_col = loads.ID_COLUMNS[table]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _earlier(spark, out_dir, batch_id)
-        start = first_id
-        if earlier is not None:
-            last = earlier.agg(F.max("line_no").alias("line"),
-                               F.max(F.when(F.col("outcome") == loads.INSERTED, F.col(id_col))).alias("id")).first()
-            if last["line"] is None:
-                earlier = None
-            else:
+        start, earlier = first_id, None
+        progress = _read_before(spark, f"{out_dir}/progress", batch_id)
+        if progress is not None:
+            last = progress.agg(F.max("last_line").alias("line"), F.max("last_id").alias("id")).first()
+            if last["line"] is not None:
                 first_line = batch.agg(F.min("line_no")).first()[0]
                 if first_line is not None and first_line <= last["line"]:
                     raise ValueError(f"batch {batch_id} holds line {first_line}, not after line {last['line']}")
                 start = first_id if last["id"] is None else int(last["id"]) + 1
+                if needs_history:
+                    earlier = _read_before(spark, f"{out_dir}/classified", batch_id)
         classified = classify(batch, start, earlier)
         path = f"{out_dir}/classified/batch_id={batch_id}"
         classified.write.mode("overwrite").parquet(path)
@@ -70,6 +73,11 @@ def stream_load(batches: DataFrame, table: str, classify: Classifier, rows: Call
         rows(done).write.mode("overwrite").parquet(f"{out_dir}/stored/batch_id={batch_id}")
         loads.rejects(done, table, raw_columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(
             f"{out_dir}/rejects/batch_id={batch_id}")
+        issued = F.max(F.when(F.col("outcome") == loads.INSERTED, F.col(id_col)))
+        (done.agg(F.max("line_no").alias("last_line"), issued.alias("last_id"))
+         .select(F.col("last_line").cast("bigint"), F.coalesce(F.col("last_id"), F.lit(start - 1)).cast("bigint")
+                 .alias("last_id"))
+         .write.mode("overwrite").parquet(f"{out_dir}/progress/batch_id={batch_id}"))
 
     query = (batches.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint_dir)
