@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def content_hash(cols: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's content: equal rows hash equal (unequal rows rarely do)."""
+    return F.xxhash64(*[F.col(c) for c in cols])
+
+
 def mark_repeats(df: DataFrame, cols: Sequence[str], order_col: str, out_col: str,
                  earlier: DataFrame | None = None) -> DataFrame:
     """Add boolean ``out_col``: the row equals an earlier row on ``cols`` (NULLs equal).
@@ -23,12 +28,22 @@ def mark_repeats(df: DataFrame, cols: Sequence[str], order_col: str, out_col: st
     must be unique. ``earlier`` optionally holds rows that all precede ``df``
     (for instance the lines of earlier micro-batches); a row equal to one of
     them is a repeat too.
+
+    Only rows whose content hash occurs more than once can repeat, so a narrow
+    pass over ``(hash)`` finds those candidates; the exact comparison of all
+    columns runs on the candidates alone, and the repeat lines are joined back
+    by the unique ``order_col``. A hash collision only adds a candidate.
     """
-    firsts = (df.groupBy(*cols).agg(F.min(order_col).alias(order_col))
-              .select(order_col, F.lit(True).alias("_is_first")))
-    marked = (df.join(firsts, order_col, "left")
-              .withColumn(out_col, F.col("_is_first").isNull())
-              .drop("_is_first"))
+    h = content_hash(cols)
+    shared = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("_h"))
+    candidates = df.withColumn("_h", h).join(shared, "_h", "left_semi").drop("_h")
+    firsts = candidates.groupBy(*cols).agg(F.min(order_col).alias(order_col)).select(order_col)
+    repeat_lines = (candidates.select(order_col).join(firsts, order_col, "left_anti")
+                    .withColumn("_is_repeat", F.lit(True)))
+    marked = (df.join(repeat_lines, order_col, "left")
+              .withColumn(out_col, F.coalesce(F.col("_is_repeat"), F.lit(False)))
+              .drop("_is_repeat"))
     if earlier is None:
         return marked
     seen = earlier.select(*cols).distinct().withColumn("_seen_before", F.lit(True))
@@ -53,9 +68,24 @@ def first_claim(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible
     not_null = F.lit(True)
     for k in key_cols:
         not_null = not_null & F.col(k).isNotNull()
-    candidates = keyed.where(not_null & F.col("_eligible")).select(*key_cols, F.col(order_col).alias("_line"))
     if earlier_claims is not None:
-        candidates = candidates.unionByName(
+        claimants = keyed.where(not_null & F.col("_eligible")).select(*key_cols, F.col(order_col).alias("_line"))
+        claimants = claimants.unionByName(
             earlier_claims.select(*key_cols).withColumn("_line", F.lit(0).cast(df.schema[order_col].dataType)))
-    claims = candidates.groupBy(*key_cols).agg(F.min("_line").alias(out_col))
-    return keyed.drop("_eligible").join(claims, list(key_cols), "left")
+        claims = claimants.groupBy(*key_cols).agg(F.min("_line").alias(out_col))
+        return keyed.drop("_eligible").join(claims, list(key_cols), "left")
+    # A key held by one row only is claimed by that row when it is eligible;
+    # only keys shared by several rows (found by a narrow pass over a key
+    # hash) need the earliest eligible line looked up and joined back.
+    h = content_hash(key_cols)
+    shared = (keyed.where(not_null).select(h.alias("_kh")).groupBy("_kh").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("_kh"))
+    sharing = (keyed.where(not_null).select(*key_cols, order_col, "_eligible", h.alias("_kh"))
+               .join(shared, "_kh", "left_semi"))
+    claims = (sharing.where(F.col("_eligible")).groupBy(*key_cols)
+              .agg(F.min(order_col).alias("_shared_claim")))
+    looked_up = sharing.join(claims, list(key_cols)).select(order_col, "_shared_claim")
+    own = F.when(not_null & F.col("_eligible"), F.col(order_col))
+    return (keyed.join(looked_up, order_col, "left")
+            .withColumn(out_col, F.coalesce(F.col("_shared_claim"), own))
+            .drop("_eligible", "_shared_claim"))

@@ -146,18 +146,21 @@ def feed_quality_profile(feeds: dict[str, DataFrame]) -> DataFrame:
 def repeated_raw_ids(feeds: dict[str, DataFrame]) -> DataFrame:
     """Raw ids on more than one feed line, with the number of distinct row contents among them.
 
-    Two aggregation passes (by id and content, then by id) keep a heavily
-    repeated id from landing its rows in one task.
+    A narrow pass counts lines per trimmed id; only the lines of ids that
+    repeat (a small share) are then compared by content. Both passes are
+    aggregations with a map-side partial step, so a heavily repeated id does
+    not land its rows in one task.
     """
     parts = []
     for table, feed in feeds.items():
         content = [c for c in feed.columns if c != "line_no"]
-        per_content = (feed.withColumn("_raw_id", strip_space(F.col("id")))
-                       .where(F.col("_raw_id").isNotNull())
-                       .groupBy("_raw_id", *content).agg(F.count(F.lit(1)).alias("_lines")))
-        per_id = (per_content.groupBy("_raw_id")
-                  .agg(F.sum("_lines").alias("line_count"), F.count(F.lit(1)).alias("distinct_rows"))
-                  .where(F.col("line_count") > 1))
+        keyed = feed.withColumn("_raw_id", strip_space(F.col("id"))).where(F.col("_raw_id").isNotNull())
+        repeated = (keyed.groupBy("_raw_id").agg(F.count(F.lit(1)).alias("line_count"))
+                    .where(F.col("line_count") > 1))
+        lines = keyed.join(repeated.select("_raw_id"), "_raw_id", "left_semi")
+        contents = (lines.groupBy("_raw_id", *content).agg(F.lit(1).alias("_one"))
+                    .groupBy("_raw_id").agg(F.count(F.lit(1)).alias("distinct_rows")))
+        per_id = repeated.join(contents, "_raw_id")
         parts.append(per_id.select(F.lit(FEED_TABLES[table]).alias("feed"), F.col("_raw_id").alias("raw_id"),
                                    F.col("line_count").cast("bigint"), F.col("distinct_rows").cast("bigint")))
     out = parts[0]
