@@ -41,47 +41,58 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def parse_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer feed row with typed id, normalised email, address validity and UTC creation time."""
     return feeds.parse_customer_feed(read_feed(spark, folder, "customers"))
 
 
 def parse_product_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product feed row with trimmed title, blank brand as NULL, and typed numbers and times."""
     return feeds.parse_product_feed(read_feed(spark, folder, "products"))
 
 
 def parse_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order feed row with integer ids, UTC order date, normalised status and decimal total."""
     return feeds.parse_order_feed(read_feed(spark, folder, "orders"))
 
 
 def parse_order_item_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order-line feed row with integer ids and quantity and decimal price and discount."""
     return feeds.parse_order_item_feed(read_feed(spark, folder, "order_items"))
 
 
 def parse_payment_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment feed row with integer ids, decimal amount, UTC date and normalised method."""
     return feeds.parse_payment_feed(read_feed(spark, folder, "payments"))
 
 
 def feed_address_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The street, city, state, postal code and country of every valid JSON address in the customer feed."""
     return feeds.feed_address_fields(read_feed(spark, folder, "customers"))
 
 
 def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed column: rows, NULLs, blanks and values that do not read as the column's type."""
     return feeds.feed_quality_profile(_feeds(spark, folder))
 
 
 def repeated_raw_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ids on several lines of a feed, with how many distinct row contents share them."""
     return feeds.repeated_raw_ids(_feeds(spark, folder))
 
 
 def feed_email_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised emails shared by several customer feed lines or already stored, before loading."""
     return feeds.feed_email_conflicts(read_feed(spark, folder, "customers"),
                                       read_store_table(spark, folder, "customers"))
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order feed lines dated more than seven days before the latest order date on an earlier line."""
     return feeds.late_order_lines(read_feed(spark, folder, "orders"))
 
 
 def approx_distinct_feed_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct normalised feed emails and how many of them are already stored."""
     return sketches.approx_distinct_feed_emails(read_feed(spark, folder, "customers"),
                                                 read_store_table(spark, folder, "customers"))
 
@@ -106,18 +117,22 @@ def _classified_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every customer feed line: inserted with a new id, existing (stored email) or rejected."""
     return loads.fates(_classified_customers(spark, folder), "customers")
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every product feed line: inserted, existing (stored title) or rejected with a reason."""
     return loads.fates(_classified_products(spark, folder), "products")
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every order feed line, with the stored values of inserted orders."""
     return loads.fates(_classified_orders(spark, folder), "orders")
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every order-line feed line, with the stored values of inserted lines."""
     stored = read_store_table(spark, folder, "order_items")
     order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
     product_map = loads.raw_id_key_map(_classified_products(spark, folder), "products")
@@ -127,6 +142,7 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of every payment feed line, with the stored values of inserted payments."""
     stored = read_store_table(spark, folder, "payments")
     order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
     classified = loads.classify_payments(read_feed(spark, folder, "payments"), order_map, next_id(stored))
@@ -134,14 +150,17 @@ def load_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customer ids of the feed mapped to stored customer ids after the customer load."""
     return loads.raw_id_key_map(_classified_customers(spark, folder), "customers")
 
 
 def product_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw product ids of the feed mapped to stored product ids after the product load."""
     return loads.raw_id_key_map(_classified_products(spark, folder), "products")
 
 
 def order_key_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order ids of the feed mapped to stored order ids after the order load."""
     return loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
 
 
@@ -150,6 +169,7 @@ def _run(spark: SparkSession, folder: str, name: str) -> etl.RunResult:
 
 
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five feeds into a new store version and write the reject log; per-table outcome counts."""
     return _run(spark, folder, "run-etl").counts()
 
 
@@ -167,6 +187,7 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected feed lines of the loads per source table and exact reason."""
     classified = _classified_feeds(spark, folder)
     raw = {t: [c for c in frame.columns if c != "line_no"] for t, frame in _feeds(spark, folder).items()}
     return (etl.reject_log_frame(classified, raw).groupBy("source_table", "rejection_reason")
@@ -174,6 +195,7 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the same feeds a second time onto the store the first load left; the second run's counts."""
     first = _run(spark, folder, "rerun-first")
     second = etl.run_etl(spark, _feeds(spark, folder), first.layout, new_run_dir(spark, "rerun-second"))
     return second.counts()
@@ -183,26 +205,32 @@ def rerun_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per product category over non-cancelled orders, largest first."""
     return sales.revenue_by_category(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stored customers with the highest net spend over non-cancelled orders."""
     return sales.top_customers(*_tables(spark, folder, "customers", "orders", "order_items"))
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per status over all orders, with the coarse status group, most frequent first."""
     return sales.orders_by_status(read_store_table(spark, folder, "orders"))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per UTC month with the previous month's revenue and the change."""
     return sales.monthly_revenue(*_tables(spark, folder, "orders", "order_items"))
 
 
 def monthly_revenue_local(spark: SparkSession, folder: str, zone: str = "+05:00") -> DataFrame:
+    """Month-over-month revenue with months cut in the store's business time zone."""
     return sales.monthly_revenue(*_tables(spark, folder, "orders", "order_items"), zone=zone)
 
 
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four sales reports as one sectioned CSV document, written as one file; its lines."""
     lines = materialize(report.sales_report_lines(*_tables(spark, folder, "customers", "products", "orders",
                                                            "order_items")))
     path = f"{new_run_dir(spark, 'sales-report')}/weekly_sales_report"
@@ -211,18 +239,22 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order id's net total over its stored lines, rounded once."""
     return totals.order_totals(read_store_table(spark, folder, "order_items"))
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order id's invoice-style total: every line rounded, then summed."""
     return totals.invoice_totals(read_store_table(spark, folder, "order_items"))
 
 
 def rounding_mismatch_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose rounded-once total differs from the invoice-style total."""
     return totals.rounding_mismatch_orders(read_store_table(spark, folder, "order_items"))
 
 
 def recompute_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """A new version of the orders table with totals recomputed from the lines, written and returned."""
     orders, items = _tables(spark, folder, "orders", "order_items")
     path = f"{new_run_dir(spark, 'recompute-totals')}/orders"
     totals.recompute_order_totals(orders, items).write.mode("errorifexists").parquet(path)
@@ -230,90 +262,112 @@ def recompute_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_total_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stored total disagrees with the rounded total of their lines."""
     return totals.stored_total_drift(*_tables(spark, folder, "orders", "order_items"))
 
 
 def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with sale lines and net revenue per Monday-to-Sunday UTC week."""
     return sales.weekly_revenue(*_tables(spark, folder, "orders", "order_items"))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with sale lines and net revenue per UTC day."""
     return sales.daily_revenue(*_tables(spark, folder, "orders", "order_items"))
 
 
 def monthly_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, net revenue and average order value per UTC month."""
     return sales.monthly_order_value(*_tables(spark, folder, "orders", "order_items"))
 
 
 def category_monthly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month net revenue change within each product category."""
     return sales.category_monthly_change(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per product category and UTC month."""
     return sales.revenue_by_category_month(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def revenue_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and units per brand, products without a brand as one group."""
     return sales.revenue_by_brand(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's net revenue and its share of all counted revenue."""
     return sales.category_revenue_share(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, order count and first and last order date per stored customer with sales."""
     return sales.customer_spend(*_tables(spark, folder, "customers", "orders", "order_items"))
 
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, distinct orders and net revenue per stored product sold."""
     return sales.product_sales(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest net revenue, ranked."""
     return sales.top_products(*_tables(spark, folder, "products", "orders", "order_items"))
 
 
 def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest-spending customers of each UTC month."""
     return sales.top_customers_per_month(*_tables(spark, folder, "customers", "orders", "order_items"))
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers and revenue by first-purchase month and months since it."""
     return sales.customer_cohorts(*_tables(spark, folder, "orders", "order_items"))
 
 
 def monthly_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per UTC month and status."""
     return sales.monthly_orders_by_status(read_store_table(spark, folder, "orders"))
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and amount per UTC month of payment and method."""
     return sales.payment_method_mix(read_store_table(spark, folder, "payments"))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: rounded line total, amount paid, payment count and balance."""
     return sales.payment_reconciliation(*_tables(spark, folder, "orders", "order_items", "payments"))
 
 
 def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-cancelled orders without a payment, with their line total."""
     return sales.unpaid_orders(*_tables(spark, folder, "orders", "order_items", "payments"))
 
 
 def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that no order line refers to."""
     return sales.orders_without_items(*_tables(spark, folder, "orders", "order_items"))
 
 
 def late_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments made more than seven days after their order."""
     return sales.late_payments(*_tables(spark, folder, "orders", "payments"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buying customers per UTC month."""
     return sketches.approx_distinct_customers_by_month(*_tables(spark, folder, "orders", "order_items"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month: order count and approximate median, 90th and 99th percentile order value."""
     return sketches.approx_order_value_quantiles(*_tables(spark, folder, "orders", "order_items"))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least 1% of all order lines, with their line counts."""
     return sketches.approx_top_products(read_store_table(spark, folder, "order_items"))
 
 
@@ -321,51 +375,62 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_store_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five empty typed store tables and their constraints; their declared columns."""
     return store_ops.create_store_tables(spark, _stored(spark, folder), new_run_dir(spark, "create-tables"))
 
 
 def stored_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of every declared constraint of the five stored tables."""
     return store_ops.stored_constraint_audit(_stored(spark, folder))
 
 
 def deletion_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """For every customer, product and order: rows that forbid deleting it."""
     return store_ops.deletion_blockers(_stored(spark, folder))
 
 
 def purge_cancelled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete old unpaid cancelled orders with their lines as new table versions; each candidate's outcome."""
     orders, items, payments = _tables(spark, folder, "orders", "order_items", "payments")
     return store_ops.purge_cancelled_orders(spark, orders, items, payments, new_run_dir(spark, "purge"))
 
 
 def refresh_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-derived availability of every product next to the stored one."""
     return store_ops.refresh_availability(read_store_table(spark, folder, "products"))
 
 
 def payment_basis_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """All non-cancelled orders and about 30% of cancelled ones, chosen by order-id hash."""
     return store_ops.payment_basis_sample(read_store_table(spark, folder, "orders"))
 
 
 def export_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customers written as a CSV in the raw feed's text form; the text rows."""
     text = store_ops.customers_as_feed_text(read_store_table(spark, folder, "customers"))
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-customers')}/customers_raw")
 
 
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders written as a CSV in the raw feed's text form; the text rows."""
     text = store_ops.orders_as_feed_text(read_store_table(spark, folder, "orders"))
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-orders')}/orders_raw")
 
 
 def export_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored products written as a CSV in the raw feed's text form; the text rows."""
     text = store_ops.as_feed_text(read_store_table(spark, folder, "products"), "products")
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-products')}/products_raw")
 
 
 def export_order_items_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored order lines written as a CSV in the raw feed's text form; the text rows."""
     text = store_ops.as_feed_text(read_store_table(spark, folder, "order_items"), "order_items")
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-order-items')}/order_items_raw")
 
 
 def export_payments_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored payments written as a CSV in the raw feed's text form; the text rows."""
     text = store_ops.as_feed_text(read_store_table(spark, folder, "payments"), "payments")
     return store_ops.export_csv(text, f"{new_run_dir(spark, 'export-payments')}/payments_raw")
 
@@ -400,23 +465,27 @@ def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows
 
 
 def stream_load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the customer feed as a stream of line-ordered batches; every line's fate."""
     classifier = stream_loads.customer_classifier(read_store_table(spark, folder, "customers"))
     return _stream_fates(spark, folder, "customers", classifier, loads.customer_rows, "stream-customers")
 
 
 def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order feed as a stream against the customer key map; every line's fate."""
     customer_map = materialize(loads.raw_id_key_map(_classified_customers(spark, folder), "customers"))
     return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
                          "stream-orders", needs_history=False)
 
 
 def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the payment feed as a stream, repeats of earlier accepted payments rejected; every line's fate."""
     order_map = materialize(loads.raw_id_key_map(_classified_orders(spark, folder), "orders"))
     return _stream_fates(spark, folder, "payments", stream_loads.payment_classifier(order_map),
                          loads.payment_rows, "stream-payments")
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Running net revenue per UTC month as order lines stream in; the final table."""
     run_dir = new_run_dir(spark, "stream-monthly-revenue")
     lines = _stream_table(spark, folder, "order_items", run_dir)
     stream_aggregates.running_monthly_revenue(lines, read_store_table(spark, folder, "orders"),
@@ -425,6 +494,7 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running orders per status as orders stream in; the final table."""
     run_dir = new_run_dir(spark, "stream-status-counts")
     orders = _stream_table(spark, folder, "orders", run_dir)
     stream_aggregates.running_status_counts(orders, f"{run_dir}/out", f"{run_dir}/checkpoint")
