@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around: adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides measured under the threshold) and
 # splits skewed shuffle partitions; Kryo serialises checkpointed rows (the
-# numbering step checkpoints each classified feed); the Spark UI stays off.
+# numbering step checkpoints each classified feed) and checkpoint files are
+# removed once nothing refers to them; the Spark UI stays off.
 DEFAULT_CONF = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
