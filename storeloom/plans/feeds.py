@@ -190,9 +190,10 @@ def late_order_lines(order_feed: DataFrame, late_after_seconds: int = LATE_AFTER
     """Order feed lines dated more than ``late_after_seconds`` before the latest earlier order date."""
     dated = order_feed.select("line_no", parse_timestamp(F.col("order_date")).alias("order_date"))
     with_max = max_before(dated, "line_no", "order_date", "max_seen")
-    lateness = F.unix_seconds(F.col("max_seen")) - F.unix_seconds(F.col("order_date"))
-    return (with_max.where(lateness > late_after_seconds)
-            .select("line_no", "order_date", "max_seen", lateness.cast("bigint").alias("lateness_seconds")))
+    lateness = F.unix_micros(F.col("max_seen")) - F.unix_micros(F.col("order_date"))
+    return (with_max.where(lateness > F.lit(late_after_seconds * 1_000_000).cast("bigint"))
+            .select("line_no", "order_date", "max_seen",
+                    F.floor(lateness / 1_000_000).cast("bigint").alias("lateness_seconds")))
 
 
 def feeds_from_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
