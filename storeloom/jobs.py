@@ -116,29 +116,60 @@ def _classified_orders(spark: SparkSession, folder: str) -> DataFrame:
     return loads.classify_orders(read_feed(spark, folder, "orders"), customer_map, next_id(stored))
 
 
+def _load(spark: SparkSession, folder: str, table: str, classified: DataFrame,
+          rows) -> tuple[DataFrame, str, DataFrame]:
+    """Write one load's outcome into its own run folder.
+
+    The run folder receives the classified lines, the inserted rows in the
+    stored table's schema, the raw-id key map and the rejects as a CSV folder
+    with the raw text and reason. Returns every feed line's fate, the run
+    folder and the appended rows.
+    """
+    run_dir = new_run_dir(spark, f"load-{table}")
+    written = etl.persist_table(spark, classified, f"{run_dir}/classified")
+    appended = etl.persist_table(spark, rows(written), f"{run_dir}/appended/{table}")
+    if table in ("customers", "products", "orders"):
+        loads.raw_id_key_map(written, table).write.mode("errorifexists").parquet(f"{run_dir}/key_map")
+    raw = [c for c in read_feed(spark, folder, table).columns if c != "line_no"]
+    etl.write_reject_log(loads.rejects(written, table, raw), f"{run_dir}/rejected_records")
+    return loads.fates(written, table), run_dir, appended
+
+
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every customer feed line: inserted with a new id, existing (stored email) or rejected."""
-    return loads.fates(_classified_customers(spark, folder), "customers")
+    return _load(spark, folder, "customers", _classified_customers(spark, folder), loads.customer_rows)[0]
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every product feed line: inserted, existing (stored title) or rejected with a reason."""
-    return loads.fates(_classified_products(spark, folder), "products")
+    now = loads.utc_now()
+    return _load(spark, folder, "products", _classified_products(spark, folder),
+                 lambda c: loads.product_rows(c, now))[0]
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every order feed line, with the stored values of inserted orders."""
-    return loads.fates(_classified_orders(spark, folder), "orders")
+    return _load(spark, folder, "orders", _classified_orders(spark, folder), loads.order_rows)[0]
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The fate of every order-line feed line, with the stored values of inserted lines."""
+    """The fate of every order-line feed line, with the stored values of inserted lines.
+
+    Inserted lines are appended to the run's copy of the lines, and every
+    order with lines gets its total recomputed over all stored lines, written
+    as a new version of the orders table.
+    """
     stored = read_store_table(spark, folder, "order_items")
-    order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
+    orders = materialize(_classified_orders(spark, folder))
     product_map = loads.raw_id_key_map(_classified_products(spark, folder), "products")
-    classified = loads.classify_order_items(read_feed(spark, folder, "order_items"), order_map, product_map,
-                                            next_id(stored))
-    return loads.fates(classified, "order_items")
+    classified = loads.classify_order_items(read_feed(spark, folder, "order_items"),
+                                            loads.raw_id_key_map(orders, "orders"), product_map, next_id(stored))
+    fates, run_dir, appended = _load(spark, folder, "order_items", classified, loads.order_item_rows)
+    if not appended.isEmpty():
+        all_orders = read_store_table(spark, folder, "orders").unionByName(loads.order_rows(orders))
+        totals.recompute_order_totals(all_orders, stored.unionByName(appended)).write.mode(
+            "errorifexists").parquet(f"{run_dir}/rewritten/orders")
+    return fates
 
 
 def load_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +177,7 @@ def load_payments(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_store_table(spark, folder, "payments")
     order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
     classified = loads.classify_payments(read_feed(spark, folder, "payments"), order_map, next_id(stored))
-    return loads.fates(classified, "payments")
+    return _load(spark, folder, "payments", classified, loads.payment_rows)[0]
 
 
 def customer_key_map(spark: SparkSession, folder: str) -> DataFrame:

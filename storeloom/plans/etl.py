@@ -87,7 +87,8 @@ def reject_log_frame(classified: dict[str, DataFrame], raw_columns: dict[str, li
     return out.select(*REJECT_LOG_COLUMNS)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at a new ``path`` and read it back (cuts the lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -147,7 +148,7 @@ def run_etl(spark: SparkSession, feeds: dict[str, DataFrame], layout: dict[str,
                "orders": loads.order_rows, "order_items": loads.order_item_rows, "payments": loads.payment_rows}
 
     def keep(table: str, frame: DataFrame) -> DataFrame:
-        written = _materialize(spark, frame, f"{run_dir}/classified/{table}")
+        written = persist_table(spark, frame, f"{run_dir}/classified/{table}")
         counted = loads.outcome_counts(written, table).first()
         result.table_counts[table] = (counted["total_rows"], counted["inserted"], counted["existing"],
                                       counted["rejected"])
