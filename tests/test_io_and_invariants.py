@@ -157,3 +157,20 @@ def test_empty_feeds_write_nothing(spark, small_dir):
     assert result.reject_log_path is None
     for r in result.counts().collect():
         assert (r["total_rows"], r["inserted"], r["existing"], r["rejected"]) == (0, 0, 0, 0)
+
+
+def test_stream_load_refuses_lines_out_of_order(spark, small_dir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    feed = read_feed(spark, small_dir, "orders")
+    run_dir = new_run_dir(spark, "test-stream-order")
+    # later lines are delivered first, then earlier ones
+    feed.where(F.col("line_no") > 500).coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-000000")
+    feed.where(F.col("line_no") <= 500).coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-000001")
+    cmap = spark.createDataFrame([], "raw_id bigint, customer_id bigint")
+    raw = [c for c in feed.columns if c != "line_no"]
+    with pytest.raises(StreamingQueryException, match="not after line"):
+        stream_loads.stream_load(replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema), "orders",
+                                 stream_loads.order_classifier(cmap), loads.order_rows, 1, f"{run_dir}/out",
+                                 f"{run_dir}/checkpoint", raw, needs_history=False)
