@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.llm import (
+    jaccard_join,
     language,
     line_dedup,
     mixing,
@@ -80,3 +81,8 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     embeddings = read_dataset(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.search(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles and the group of similar documents that it belongs to."""
+    return jaccard_join.join_similar(documents(spark, folder))
