@@ -5,11 +5,11 @@ Two documents link if their shingle sets have a Jaccard similarity of at least
 
 Regions. Almost all pairs of documents are equally far apart, so distances to a
 few pivot documents would not divide a corpus. A region is therefore made for
-every shingle that stands among the rarest of two or more nodes: a node that
-keeps 85 percent of its shingles in common with another shares at least one of
-its rarest 15 percent (and one more) with it, so being replicated to those
-regions it meets every partner. Rarity is known from a sample; it shifts the
-cost, never the result.
+every shingle that stands among the rarest of two or more nodes. A node keeps at
+least 85 percent of its shingles in common with a partner, so if it is
+replicated to the regions of its rarest 15 percent and ``k`` more, it meets the
+partner in ``k`` of them; nodes with fewer shared regions have no partner.
+Rarity is known from a sample; it shifts the cost, never the result.
 
 Pivots. The most ordinary node of each region is its pivot. All others are
 compared with it, and links to pivots are merged into components, which settles
@@ -36,14 +36,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeloom.llm.components import connected_components
-from storeloom.llm.tables import compute_columns, save, text_key
+from storeloom.llm.tables import compute_columns, save, saved_for_now, text_key
 from storeloom.llm.words import texts, window_hashes, word_hashes
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 5_000
 FREQUENT_SHINGLES = 500_000
-BITMAP_WORDS = 8
+# One more region for each so many shingles; linked documents then share that many.
+SHINGLES_PER_REGION = 30
+
+# A list of so many texts to fetch, of about 40 bytes each, is sent to all tasks; a longer one is shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingles(data: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -70,8 +74,15 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return found[order], number[order]
 
 
+def parity_bitmap(own: np.ndarray) -> np.ndarray:
+    """Bits that each shingle flips, at least two per shingle, as 64-bit words; their number is a power of two."""
+    size = 64 << max(0, (len(own) - 1) // 32).bit_length()
+    flips = np.bincount(own.view(np.uint64) % np.uint64(size), minlength=size) % 2
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def describe(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: ``n_shingles``, ``node`` (digest of its set), ``rarest`` shingles, ``bitmap``, and ``unusual``,
+    """Per document: ``n_shingles``, ``digest`` (of its set), ``rarest`` shingles, ``bitmap``, and ``unusual``,
     the number of shingles that aren't frequent."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, width))
 
@@ -83,23 +94,34 @@ def describe(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS
             at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
             often = np.where(known[at] == own, number[at], 0) if len(known) else np.zeros(len(own), np.int64)
             needed = -(-percent * len(own) // 100)
-            rarest = own[np.lexsort((own, often))][:len(own) - needed + 1]
-            bits = np.zeros(64 * BITMAP_WORDS, bool)
-            bits[own % len(bits)] = True
+            rarest = own[np.lexsort((own, often))][:len(own) - needed + 1 + len(own) // SHINGLES_PER_REGION]
             rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None, rarest,
-                         np.packbits(bits).view(np.int64), int((often == 0).sum())))
+                         parity_bitmap(own), int((often == 0).sum())))
         columns = zip(*rows) if rows else [()] * 5
         kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())
         return [pa.array(column, kind) for column, kind in zip(columns, kinds)]
 
     source = docs.select("doc_id", text_key().alias("key"), "text")
     return compute_columns(source, ["doc_id", "key"],
-                           "n_shingles long, node binary, rarest array<long>, bitmap array<long>, unusual long", compute)
+                           "n_shingles long, digest binary, rarest array<long>, bitmap array<long>, unusual long", compute)
+
+
+def _halved(bitmap: Column) -> Column:
+    """The bitmap of half the size for the same set."""
+    half = F.shiftright(F.size(bitmap), 1)
+    return F.zip_with(F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half), lambda a, b: a.bitwiseXOR(b))
 
 
 def _apart(a: str, b: str) -> Column:
-    """Bits in which two bitmaps differ: at most as many as the shingles that only one of the sets has."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
+    """Bits in which two bitmaps differ: at most as many as the shingles that only one of the sets has.
+
+    Sets that can link have bitmaps of equal size or of half the size; null for others.
+    """
+    a, b = F.col(a), F.col(b)
+    first = F.when(F.size(a) == 2 * F.size(b), _halved(a)).otherwise(a)
+    second = F.when(F.size(b) == 2 * F.size(a), _halved(b)).otherwise(b)
+    return F.aggregate(F.zip_with(first, second, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                       lambda total, bits: total + bits)
 
 
 def _most_apart(percent: int) -> Column:
@@ -107,65 +129,78 @@ def _most_apart(percent: int) -> Column:
     return (F.col("n") + F.col("other_n")) * F.lit((100 - percent) / (100 + percent)) + 1e-6
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``–``b`` whose sets are similar enough."""
-    common = F.size(F.array_intersect("set", "other_set"))
-    return (pairs.join(sets.select(F.col("node").alias("a"), "set"), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("other_set")), "b")
-            .where(100 * common >= percent * (F.size("set") + F.size("other_set") - common)).select("a", "b").distinct())
-
-
-def _sets(docs: DataFrame, described: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle set of each wanted ``node``, made anew from one of its texts."""
-    source = (described.join(wanted, "node").groupBy("node").agg(F.min(F.struct("doc_id", "key")).alias("source"))
-              .select("node", F.col("source.doc_id").alias("of_doc"), F.col("source.key").alias("of_key")))
+def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs ``a``–``b`` whose sets are similar enough, from whole sets made anew from the nodes' texts."""
+    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    source = save(nodes.join(wanted, "node").select("node", F.col("source.doc_id").alias("of_doc"),
+                                                    F.col("source.key").alias("of_key")), "set-sources")
+    if source.count() <= BROADCAST_ROWS:
+        source = F.broadcast(source)
     rows = docs.select("doc_id", text_key().alias("key"), "text").join(
         source, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))).select("node", "text")
-    return compute_columns(rows, ["node"], "set array<long>", lambda batch: [
-        pa.array([shingles(data, width) for data in texts(batch.column("text"))], pa.list_(pa.int64()))])
+    sets = save(compute_columns(rows, ["node"], "set array<long>", lambda batch: [
+        pa.array([shingles(data, width) for data in texts(batch.column("text"))], pa.list_(pa.int64()))]), "whole-sets")
+    common = F.size(F.array_intersect("set", "other_set"))
+    return save(pairs.join(sets.select(F.col("node").alias("a"), "set"), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("set").alias("other_set")), "b")
+                .where(100 * common >= percent * (F.size("set") + F.size("other_set") - common))
+                .select("a", "b").distinct(), "similar-pairs")
 
 
 def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``key`` (of the text), ``n_shingles`` and ``component``, equal for linked documents; null without shingles."""
-    described = save(describe(docs, percent, width), "shingle-sets")
-    nodes = save(described.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"), F.first("bitmap").alias("bitmap"),
-        F.first("unusual").alias("unusual")), "shingle-nodes")
-    members = nodes.select("node", F.struct("unusual", "node").alias("rank"), F.explode("rarest").alias("region"))
-    regions = (members.groupBy("region").agg(F.min("rank").alias("pivot"), F.count("*").alias("number"))
-               .where("number > 1").select("region", F.col("pivot.node").alias("pivot"), "number"))
-    members = save(members.drop("rank").join(regions, "region"), "region-members")
+    """``doc_id``, ``key`` (of the text), ``n_shingles`` and ``component``.
+
+    Linked documents have the same component; those without shingles have none.
+    """
+    with saved_for_now(describe(docs, percent, width), "shingle-sets") as sets:
+        nodes = save(sets.where("digest IS NOT NULL").groupBy("digest").agg(
+            F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"), F.first("bitmap").alias("bitmap"),
+            F.first("unusual").alias("unusual"), F.min(F.struct("doc_id", "key")).alias("source"))
+            .withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
+        described = save(sets.select("doc_id", "key", "n_shingles", "digest"), "document-digests")
+    placed = nodes.select("node", F.explode("rarest").alias("region"))
+    shared = placed.groupBy("region").agg(F.count("*").alias("number")).where("number > 1").select("region")
+    placed = save(placed.join(shared, "region"), "shared-regions")
+    # A partner may be smaller by the least similarity, and then needs fewer regions.
+    least = 1 + F.floor(F.col("n") * percent / 100 / SHINGLES_PER_REGION)
+    able = placed.groupBy("node").agg(F.count("*").alias("regions")).join(nodes.select("node", "n", "unusual"), "node").where(
+        F.col("regions") >= least).select("node", "unusual")
+    placed = save(placed.join(able, "node"), "region-members")
+    pivots = placed.groupBy("region").agg(F.min(F.struct("unusual", "node")).alias("pivot"), F.count("*").alias("number")).where(
+        "number > 1").select("region", F.col("pivot.node").alias("pivot"), "number")
+    members = save(placed.drop("unusual").join(pivots, "region"), "pivot-members")
 
     traits = nodes.select("node", "n", "bitmap")
     others = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("other_n"), F.col("bitmap").alias("other_bitmap"))
     distances = save(members.where("node != pivot").select("node", "pivot").distinct().join(traits, "node")
-                     .join(others, "pivot").select("node", "pivot", _apart("bitmap", "other_bitmap").alias("distance"),
-                                                   (_most_apart(percent)).alias("most")), "pivot-distances")
+                     .join(others, "pivot").select(
+        "node", "pivot", _apart("bitmap", "other_bitmap").alias("distance"), _most_apart(percent).alias("most"),
+        F.least(F.size("bitmap"), F.size("other_bitmap")).alias("scale")), "pivot-distances")
     to_pivot = distances.where("distance <= most").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    wanted = to_pivot.select(F.col("a").alias("node")).unionByName(to_pivot.select(F.col("b").alias("node"))).distinct()
-    links = save(_links(to_pivot, _sets(docs, described, wanted, width), percent), "pivot-links")
+    links = _links(to_pivot, nodes, docs, percent, width)
     components = connected_components(links)
 
     placed = (members.where("number > 2").join(components, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("region")
-    open_members = save(placed.join(mixed, "region").where("node != pivot").join(traits, "node").join(
-        distances.select("node", "pivot", "distance"), ["node", "pivot"]).select(
-        "region", "node", "component", "n", "bitmap", "distance"), "open-members")
-    partners = open_members.select("region", *(F.col(name).alias(f"other_{name}") for name in (
-        "node", "component", "n", "bitmap", "distance")))
-    close = open_members.join(partners, "region").where(
-        (F.col("component") < F.col("other_component"))
-        & (F.abs(F.col("distance") - F.col("other_distance")) <= _most_apart(percent))
+    traits = ("node", "component", "n", "bitmap", "distance", "scale")
+    open_members = save(placed.join(mixed, "region").where("node != pivot").join(nodes.select("node", "n", "bitmap"), "node")
+                        .join(distances.select("node", "pivot", "distance", "scale"), ["node", "pivot"])
+                        .select("region", *traits), "open-members")
+    partners = open_members.select("region", *(F.col(name).alias(f"other_{name}") for name in traits))
+    # Distances to the pivot compare only if they were taken from bitmaps of one size.
+    in_window = F.coalesce((F.col("scale") != F.col("other_scale"))
+                           | (F.abs(F.col("distance") - F.col("other_distance")) <= _most_apart(percent)), F.lit(True))
+    pairs = save(open_members.join(partners, "region").where(
+        (F.col("component") < F.col("other_component")) & in_window
         & (_apart("bitmap", "other_bitmap") <= _most_apart(percent)))
-    pairs = save(close.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), "window-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    more = _links(pairs, _sets(docs, described, wanted, width), percent)
-    components = save(connected_components(links.unionByName(more)), "similar-components")
-
-    return described.select("doc_id", "key", "n_shingles", "node").join(components, "node", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"))
+        .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), "window-pairs")
+    components = save(connected_components(links.unionByName(_links(pairs, nodes, docs, percent, width))),
+                      "similar-components")
+    names = nodes.select("digest", "node").join(components, "node", "left").select(
+        "digest", F.coalesce("component", "node").alias("component"))
+    return described.join(names, "digest", "left").drop("digest")
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
