@@ -125,6 +125,8 @@ def _hash_grams(grams: list[str]) -> np.ndarray:
 def fit(counts: dict[str, dict[str, int]], order: int = ORDER) -> Model:
     """Models from each language's counts of ``order``-letter strings, not yet calibrated."""
     languages = sorted(counts)
+    if not languages:
+        return Model([], [], np.empty(0), 1.0, np.empty(0))
     # By length: how often a string occurs, or for shorter ones, after how many different letters.
     tables = [{order: counts[language]} for language in languages]
     for table in tables:
