@@ -67,26 +67,21 @@ STRICT_JSON_OPTIONS = {
 }
 
 
-def _has_repeated_keys(c: Column) -> Column:
-    keys = F.json_object_keys(c)
-    return F.coalesce(F.size(keys) > F.size(F.array_distinct(keys)), F.lit(False))
-
-
 def is_json_object(c: Column) -> Column:
-    """Whether the text is a JSON object; NULL when the text is NULL.
+    """Whether the text is one whole JSON object; NULL when the text is NULL.
 
-    ``try_parse_json`` is strict but refuses an object that repeats a key,
-    which is still JSON; such texts are checked again with the strict
-    ``from_json`` reader (only rows the first check refused pay for it).
+    The JSON readers ignore what follows a value. The text is therefore read as
+    the first of two array elements, the second being a hash of the text: only
+    if both come back did the first end where the text ends.
     """
-    as_variant = F.coalesce(F.schema_of_variant(json_value(c)).startswith("OBJECT"), F.lit(False))
-    lenient = F.from_json(c, "_probe string, _corrupt string", STRICT_JSON_OPTIONS)
-    repeated_but_valid = _has_repeated_keys(c) & lenient.isNotNull() & lenient["_corrupt"].isNull()
-    return F.when(c.isNotNull(), as_variant | repeated_but_valid)
+    mark = F.xxhash64(c).cast("string")
+    items = F.from_json(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == mark) & c.rlike(r"^\s*\{")
+    return F.when(c.isNotNull(), F.coalesce(whole, F.lit(False)))
 
 
 def json_string_field(text: Column, key: str) -> Column:
-    """String value of a top-level key of a JSON object text; NULL if absent or not a string.
+    """String value of a top-level key of a text that is a JSON object; NULL if absent or not a string.
 
     Objects that repeat a key are read with ``from_json`` instead of the
     VARIANT path.

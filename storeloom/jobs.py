@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from storeloom.plans import etl, feeds, loads, report, sales, sketches, store_ops, totals
 from storeloom.operators.keys import next_id
 from storeloom.operators.ordering import materialize
-from storeloom.session import new_run_dir
+from storeloom.session import new_run_dir, shared_dir
 from storeloom.streaming import aggregates as stream_aggregates
 from storeloom.streaming import loads as stream_loads
 from storeloom.streaming import replay
-from storeloom.sources.tables import read_feed, read_store_table, store_layout
+from storeloom.sources.tables import STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
 
 
 def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -264,7 +264,7 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four sales reports as one sectioned CSV document, written as one file; its lines."""
     lines = materialize(report.sales_report_lines(*_tables(spark, folder, "customers", "products", "orders",
                                                            "order_items")))
-    path = f"{new_run_dir(spark, 'sales-report')}/weekly_sales_report"
+    path = f"{shared_dir(spark)}/storeloom-reports/weekly_sales_report"
     report.write_sales_report(spark, lines, path)
     return lines
 
@@ -469,19 +469,22 @@ def export_payments_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------------- streams
 
-STREAM_CHUNKS = 4
+# Feed lines in one batch of an ordered stream; the number of batches grows with the feed.
+STREAM_LINES = 250_000
 
 
 def _stream_feed(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
     feed = read_feed(spark, folder, table)
-    replay.stage_in_order(feed, f"{run_dir}/arrivals", STREAM_CHUNKS)
+    replay.stage_in_order(feed, f"{run_dir}/arrivals", -(-feed.count() // STREAM_LINES))
     return replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema)
 
 
-def _stream_table(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
-    stored = read_store_table(spark, folder, table)
-    replay.stage_by_hash(stored, f"{run_dir}/arrivals", STREAM_CHUNKS)
-    return replay.read_staged(spark, f"{run_dir}/arrivals", stored.schema)
+def _stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored table as a file stream; the table is one Parquet file or a folder of them."""
+    stored, path = read_store_table(spark, folder, table), dataset_path(folder, STORE_TABLES[table])
+    one_file = stored.inputFiles()[0].endswith(f"/{STORE_TABLES[table]}.parquet")
+    # A file stream takes a folder or a pattern, not the path of a single file.
+    return spark.readStream.schema(stored.schema).parquet(f"{path[:-1]}*" if one_file else path)
 
 
 def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows, name: str,
@@ -497,12 +500,16 @@ def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows
 
 def stream_load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Load the customer feed as a stream of line-ordered batches; every line's fate."""
+    if read_feed(spark, folder, "customers").isEmpty():
+        return load_customers(spark, folder)
     classifier = stream_loads.customer_classifier(read_store_table(spark, folder, "customers"))
     return _stream_fates(spark, folder, "customers", classifier, loads.customer_rows, "stream-customers")
 
 
 def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order feed as a stream against the customer key map; every line's fate."""
+    if read_feed(spark, folder, "orders").isEmpty():
+        return load_orders(spark, folder)
     customer_map = materialize(loads.raw_id_key_map(_classified_customers(spark, folder), "customers"))
     return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
                          "stream-orders", needs_history=False)
@@ -510,6 +517,8 @@ def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the payment feed as a stream, repeats of earlier accepted payments rejected; every line's fate."""
+    if read_feed(spark, folder, "payments").isEmpty():
+        return load_payments(spark, folder)
     order_map = materialize(loads.raw_id_key_map(_classified_orders(spark, folder), "orders"))
     return _stream_fates(spark, folder, "payments", stream_loads.payment_classifier(order_map),
                          loads.payment_rows, "stream-payments")
@@ -518,7 +527,7 @@ def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running net revenue per UTC month as order lines stream in; the final table."""
     run_dir = new_run_dir(spark, "stream-monthly-revenue")
-    lines = _stream_table(spark, folder, "order_items", run_dir)
+    lines = _stream_table(spark, folder, "order_items")
     stream_aggregates.running_monthly_revenue(lines, read_store_table(spark, folder, "orders"),
                                               f"{run_dir}/out", f"{run_dir}/checkpoint")
     return stream_aggregates.latest_result(spark, f"{run_dir}/out")
@@ -527,6 +536,6 @@ def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def stream_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running orders per status as orders stream in; the final table."""
     run_dir = new_run_dir(spark, "stream-status-counts")
-    orders = _stream_table(spark, folder, "orders", run_dir)
+    orders = _stream_table(spark, folder, "orders")
     stream_aggregates.running_status_counts(orders, f"{run_dir}/out", f"{run_dir}/checkpoint")
     return stream_aggregates.latest_result(spark, f"{run_dir}/out")

@@ -141,7 +141,7 @@ def monthly_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per month: orders with sale lines, revenue and average order value."""
     monthly = (sale_orders(orders, items).groupBy(month_start(F.col("order_date")).alias("month"))
                .agg(F.count(F.lit(1)).alias("order_count"), F.sum("revenue").alias("revenue")))
-    avg = F.col("revenue").cast("decimal(28,6)") / F.col("order_count").cast("decimal(10,0)")
+    avg = F.col("revenue").cast("decimal(28,6)") / F.col("order_count").cast("decimal(20,0)")
     return monthly.select("month", "order_count", round_money(F.col("revenue")).alias("revenue"),
                           round_money(avg).alias("avg_order_value"))
 

@@ -15,18 +15,17 @@ from storeloom.functions.money import round_money
 from storeloom.functions.text import normalize_lower
 from storeloom.plans.sales import sale_orders
 
-# Relative standard errors of the HyperLogLog sketches: the monthly customer
-# counts are reported within 5% and use 2% (2^13 registers); the feed email
-# counts are reported within 3% and use 1% (2^14 registers).
-MONTHLY_DISTINCT_RSD = 0.02
+# Relative standard error of the HyperLogLog sketches. Monthly customer counts
+# are reported within 5% and feed email counts within 3%, which leaves room for
+# the rare error of several standard errors.
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Approximate distinct buying customers per UTC month (relative standard error 2%)."""
+    """Approximate distinct buying customers per UTC month (relative standard error 1%)."""
     return (sale_orders(orders, items).groupBy(month_start(F.col("order_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer_id", MONTHLY_DISTINCT_RSD).cast("bigint").alias("customers")))
+            .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("customers")))
 
 
 def approx_order_value_quantiles(orders: DataFrame, items: DataFrame) -> DataFrame:

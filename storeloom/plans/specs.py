@@ -111,31 +111,37 @@ PAYMENTS = TableSpec(
 
 SPECS = {s.name: s for s in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)}
 
+
 def check_conditions(table: str) -> dict[str, Column]:
     """The CHECK constraints of a table, column -> condition that must hold."""
-    return _CHECKS.get(table, dict)()
+    return {column: F.expr(condition) for column, condition in CHECKS.get(table, {}).items()}
+
+
+def _one_of(column: str, values: tuple[str, ...]) -> str:
+    return f"{column} IN ({', '.join(repr(value) for value in values)})"
 
 
-_CHECKS = {
-    "products": lambda: {
-        "price": F.col("price") >= 0,
-        "discount_percentage": F.col("discount_percentage").between(0, 100),
-        "stock_quantity": F.col("stock_quantity") >= 0,
-        "rating": F.col("rating").between(0, 5),
-        "minimum_order_quantity": F.col("minimum_order_quantity") > 0,
+# Conditions as SQL text, by table and column.
+CHECKS = {
+    "products": {
+        "price": "price >= 0",
+        "discount_percentage": "discount_percentage BETWEEN 0 AND 100",
+        "stock_quantity": "stock_quantity >= 0",
+        "rating": "rating BETWEEN 0 AND 5",
+        "minimum_order_quantity": "minimum_order_quantity > 0",
     },
-    "orders": lambda: {
-        "status": F.col("status").isin(*ORDER_STATUSES),
-        "total_amount": F.col("total_amount") >= 0,
+    "orders": {
+        "status": _one_of("status", ORDER_STATUSES),
+        "total_amount": "total_amount >= 0",
     },
-    "order_items": lambda: {
-        "quantity": F.col("quantity") > 0,
-        "unit_price": F.col("unit_price") >= 0,
-        "discount_percentage": F.col("discount_percentage").between(0, 100),
+    "order_items": {
+        "quantity": "quantity > 0",
+        "unit_price": "unit_price >= 0",
+        "discount_percentage": "discount_percentage BETWEEN 0 AND 100",
     },
-    "payments": lambda: {
-        "amount": F.col("amount") > 0,
-        "method": F.col("method").isin(*PAYMENT_METHODS),
+    "payments": {
+        "amount": "amount > 0",
+        "method": _one_of("method", PAYMENT_METHODS),
     },
 }
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from storeloom.functions.status import availability_status
 from storeloom.operators.keys import assign_ids, next_id
 from storeloom.operators.constraints import column_rule_counts, foreign_key_violations, unique_violations
 from storeloom.operators.mutations import delete_cascade, reference_counts, split_blocked
+from storeloom.operators.ordering import materialize
 from storeloom.operators.sampling import stratified_keep
 from storeloom.plans import specs
 from storeloom.sources.csv_io import write_csv
@@ -43,7 +46,7 @@ def constraint_records(spark: SparkSession) -> DataFrame:
         rows.extend((table, "foreign_key", fk.column, f"{fk.parent}.id on delete {fk.on_delete}")
                     for fk in spec.foreign_keys)
         rows.extend((table, "default", col, str(value)) for col, value in spec.defaults.items())
-        rows.extend((table, "check", col, str(cond)) for col, cond in spec.checks().items())
+        rows.extend((table, "check", col, condition) for col, condition in specs.CHECKS.get(table, {}).items())
         rows.extend((table, "max_length", col, str(n)) for col, n in spec.max_length.items())
     return spark.createDataFrame(rows, "table_name string, kind string, columns string, detail string")
 
@@ -143,6 +146,23 @@ def insert_rows(rows: DataFrame, stored: DataFrame, table: str, now: datetime, o
     return specs.conform(numbered, spec)
 
 
+def append_rows(rows: DataFrame, stored: DataFrame, table: str, now: datetime, order_col: str, out_dir: str) -> DataFrame:
+    """The table with literal ``rows`` appended; they are written to ``out_dir``, and none if one breaks a constraint."""
+    spec = specs.SPECS[table]
+    new = materialize(insert_rows(rows, stored, table, now, order_col))
+    broken = [F.col(name).isNull() for name in spec.not_null()]
+    broken += [F.char_length(name) > length for name, length in spec.max_length.items()]
+    broken += [~condition for condition in spec.checks().values()]
+    if new.where(reduce(or_, (F.coalesce(condition, F.lit(False)) for condition in broken))).count():
+        raise ValueError(f"new rows of {table} break its constraints")
+    for columns in spec.unique:
+        keys = new.select(*columns)
+        if keys.distinct().count() < keys.count() or not stored.join(keys, list(columns), "left_semi").isEmpty():
+            raise ValueError(f"new rows of {table} repeat {', '.join(columns)}")
+    new.write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+    return stored.select(new.columns).unionByName(stored.sparkSession.read.schema(new.schema).parquet(f"{out_dir}/{table}"))
+
+
 def refresh_availability(products: DataFrame) -> DataFrame:
     """Stock-derived availability next to the stored one; NULL stored status counts as changed."""
     derived = availability_status(F.col("stock_quantity"))

@@ -3,8 +3,7 @@
 A delivered feed is cut into chunks that are written one after another, each
 as one file in its own folder; a file stream source reading one file per
 trigger then delivers the chunks as micro-batches in the order they were
-written. For a feed the chunks follow ``line_no``; for other tables any
-split works.
+written, following ``line_no``.
 """
 
 from __future__ import annotations
@@ -26,14 +25,6 @@ def stage_in_order(df: DataFrame, stage_dir: str, chunks: int, order_col: str =
     return chunks
 
 
-def stage_by_hash(df: DataFrame, stage_dir: str, chunks: int, key_col: str = "id", seed: int = 7) -> int:
-    """Write ``df`` as ``chunks`` files split by a hash of ``key_col`` (an arbitrary arrival order)."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key_col)), F.lit(chunks))
-    for k in range(chunks):
-        df.where(bucket == k).coalesce(1).write.mode("errorifexists").parquet(f"{stage_dir}/chunk-{k:06d}")
-    return chunks
-
-
 def read_staged(spark: SparkSession, stage_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame over staged chunks, ``files_per_trigger`` chunks per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)

@@ -88,3 +88,10 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert out["brand"] is None and out["rating"] is None
     assert out["created_at"] == datetime(2025, 5, 5, 12, 0)
     assert specs.apply_defaults(rows, specs.PRODUCTS, now).columns[:5] == rows.columns
+
+
+def test_text_after_a_json_object_makes_it_invalid(spark):
+    texts = {'{"a":1}': True, '{"a":1} x': False, '{"a":1}}': False, '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False,
+             '{"a":1,"a":2}': True, "{'a':1}": False, ' {"a":"]"} ': True, "[1]": False, "": False}
+    found = one_col(spark, list(texts)).select("s", is_json_object(F.col("s")).alias("ok")).collect()
+    assert {row.s: row.ok for row in found} == texts

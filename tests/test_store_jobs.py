@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeloom import jobs
@@ -104,3 +106,25 @@ def test_payment_basis_sample(spark, sf_dir):
     assert abs(kept_cancelled - 0.3 * cancelled) <= 4 * math.sqrt(0.21 * cancelled)
     again = store_ops.payment_basis_sample(orders.repartition(7))
     assert sorted(spark_rows(again)) == sorted(spark_rows(sample))
+
+
+def test_appended_rows_keep_the_constraints(spark, small_dir, tmp_path):
+    """The customers are made up for the test."""
+    stored = read_store_table(spark, small_dir, "customers")
+    schema = "position int, name string, email string, phone string, address string"
+    now = datetime(2027, 1, 1, tzinfo=timezone.utc)
+
+    def append(rows, name):
+        return store_ops.append_rows(spark.createDataFrame(rows, schema), stored, "customers", now, "position",
+                                     str(tmp_path / name))
+
+    after = append([(2, "B", "b@new.example", None, None), (1, "A", "a@new.example", "1", "{}")], "good")
+    last = stored.agg(F.max("id")).first()[0]
+    assert [(r.id, r.name, r.phone) for r in after.where(F.col("id") > last).orderBy("id").collect()] == [
+        (last + 1, "A", "1"), (last + 2, "B", None)]
+    known = stored.first().email
+    for rows in ([(1, "A", known, None, None)], [(1, None, "c@new.example", None, None)],
+                 [(1, "A", "d@new.example", None, None), (2, "B", "d@new.example", None, None)]):
+        with pytest.raises(ValueError):
+            append(rows, "bad")
+    assert not (tmp_path / "bad").exists()
