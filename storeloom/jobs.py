@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.plans import etl, feeds, loads, report, sales, sketches, store_ops, totals
+from storeloom.plans import etl, feeds, loads, report, sales, sketches, specs, store_ops, totals
 from storeloom.operators.keys import next_id
 from storeloom.operators.ordering import materialize
 from storeloom.session import new_run_dir, shared_dir
 from storeloom.streaming import aggregates as stream_aggregates
 from storeloom.streaming import loads as stream_loads
 from storeloom.streaming import replay
+from storeloom.sources.csv_io import read_csv_feed
 from storeloom.sources.tables import STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
 
 
@@ -116,8 +117,7 @@ def _classified_orders(spark: SparkSession, folder: str) -> DataFrame:
     return loads.classify_orders(read_feed(spark, folder, "orders"), customer_map, next_id(stored))
 
 
-def _load(spark: SparkSession, folder: str, table: str, classified: DataFrame,
-          rows) -> tuple[DataFrame, str, DataFrame]:
+def _load(feed: DataFrame, table: str, classified: DataFrame, rows) -> tuple[DataFrame, str, DataFrame]:
     """Write one load's outcome into its own run folder.
 
     The run folder receives the classified lines, the inserted rows in the
@@ -125,31 +125,44 @@ def _load(spark: SparkSession, folder: str, table: str, classified: DataFrame,
     with the raw text and reason. Returns every feed line's fate, the run
     folder and the appended rows.
     """
+    spark = feed.sparkSession
     run_dir = new_run_dir(spark, f"load-{table}")
     written = etl.persist_table(spark, classified, f"{run_dir}/classified")
     appended = etl.persist_table(spark, rows(written), f"{run_dir}/appended/{table}")
     if table in ("customers", "products", "orders"):
         loads.raw_id_key_map(written, table).write.mode("errorifexists").parquet(f"{run_dir}/key_map")
-    raw = [c for c in read_feed(spark, folder, table).columns if c != "line_no"]
+    raw = [c for c in feed.columns if c != "line_no"]
     etl.write_reject_log(loads.rejects(written, table, raw), f"{run_dir}/rejected_records")
     return loads.fates(written, table), run_dir, appended
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every customer feed line: inserted with a new id, existing (stored email) or rejected."""
-    return _load(spark, folder, "customers", _classified_customers(spark, folder), loads.customer_rows)[0]
+    return _load(read_feed(spark, folder, "customers"), "customers", _classified_customers(spark, folder),
+                 loads.customer_rows)[0]
+
+
+def load_customers_csv(spark: SparkSession, path: str, stored: DataFrame) -> DataFrame:
+    """Load customers delivered as headered CSV files into ``stored``; the fate of every line.
+
+    The text is read once and kept as Parquet, so line breaks inside quoted
+    fields and the order of the files are settled before the rules run.
+    """
+    delivered = read_csv_feed(spark, path, specs.CUSTOMERS.schema.names, multi_line=True)
+    feed = etl.persist_table(spark, delivered, f"{new_run_dir(spark, 'customers-csv')}/feed")
+    return _load(feed, "customers", loads.classify_customers(feed, stored, next_id(stored)), loads.customer_rows)[0]
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every product feed line: inserted, existing (stored title) or rejected with a reason."""
     now = loads.utc_now()
-    return _load(spark, folder, "products", _classified_products(spark, folder),
+    return _load(read_feed(spark, folder, "products"), "products", _classified_products(spark, folder),
                  lambda c: loads.product_rows(c, now))[0]
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every order feed line, with the stored values of inserted orders."""
-    return _load(spark, folder, "orders", _classified_orders(spark, folder), loads.order_rows)[0]
+    return _load(read_feed(spark, folder, "orders"), "orders", _classified_orders(spark, folder), loads.order_rows)[0]
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +177,7 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
     product_map = loads.raw_id_key_map(_classified_products(spark, folder), "products")
     classified = loads.classify_order_items(read_feed(spark, folder, "order_items"),
                                             loads.raw_id_key_map(orders, "orders"), product_map, next_id(stored))
-    fates, run_dir, appended = _load(spark, folder, "order_items", classified, loads.order_item_rows)
+    fates, run_dir, appended = _load(read_feed(spark, folder, "order_items"), "order_items", classified, loads.order_item_rows)
     if not appended.isEmpty():
         all_orders = read_store_table(spark, folder, "orders").unionByName(loads.order_rows(orders))
         totals.recompute_order_totals(all_orders, stored.unionByName(appended)).write.mode(
@@ -177,7 +190,7 @@ def load_payments(spark: SparkSession, folder: str) -> DataFrame:
     stored = read_store_table(spark, folder, "payments")
     order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
     classified = loads.classify_payments(read_feed(spark, folder, "payments"), order_map, next_id(stored))
-    return _load(spark, folder, "payments", classified, loads.payment_rows)[0]
+    return _load(read_feed(spark, folder, "payments"), "payments", classified, loads.payment_rows)[0]
 
 
 def customer_key_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +218,10 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return etl.classify_feeds(spark, _feeds(spark, folder), _stored(spark, folder))
+    """The five classified feeds, each written before the feeds that refer to it are decided."""
+    run_dir = new_run_dir(spark, "classify-feeds")
+    return etl.classify_feeds(spark, _feeds(spark, folder), _stored(spark, folder),
+                              lambda table, frame: etl.persist_table(spark, frame, f"{run_dir}/{table}"))
 
 
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +244,8 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rerun_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Load the same feeds a second time onto the store the first load left; the second run's counts."""
     first = _run(spark, folder, "rerun-first")
-    second = etl.run_etl(spark, _feeds(spark, folder), first.layout, new_run_dir(spark, "rerun-second"))
+    second = etl.run_etl(spark, _feeds(spark, folder), etl.load_layout(spark, first.run_dir),
+                         new_run_dir(spark, "rerun-second"))
     return second.counts()
 
 

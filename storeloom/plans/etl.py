@@ -11,14 +11,15 @@ reject log of all tables is written even when a later step fails, and not at
 all when nothing was rejected.
 
 A store is described by a *layout*: for each table, the list of Parquet paths
-whose union is the table. A run never writes over a path it reads; it returns
-the layout after the run, which a later run can take as its input.
+whose union is the table. A run never writes over a path it reads. It saves the
+layout in its run folder after every change, so a later run, in this process
+or another, can start from what was loaded (``load_layout``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,24 @@ def _append(spark: SparkSession, layout: dict[str, list[str]], table: str, rows:
     layout[table] = [*layout[table], path]
 
 
+def save_layout(spark: SparkSession, layout: dict[str, list[str]], run_dir: str) -> None:
+    """Add ``layout`` to the run folder as its newest version; earlier versions stay."""
+    saved_at = datetime.now(timezone.utc).timestamp()
+    rows = [(saved_at, table, place, path) for table, paths in layout.items() for place, path in enumerate(paths)]
+    (spark.createDataFrame(rows, "saved_at double, table string, place int, path string")
+     .coalesce(1).write.mode("append").parquet(f"{run_dir}/layout"))
+
+
+def load_layout(spark: SparkSession, run_dir: str) -> dict[str, list[str]]:
+    """The store as the run in ``run_dir`` left it, also after a failure; a later run can start from it."""
+    versions = spark.read.parquet(f"{run_dir}/layout")
+    newest = versions.agg(F.max("saved_at")).first()[0]
+    layout: dict[str, list[str]] = {table: [] for table in LOAD_ORDER}
+    for row in versions.where(F.col("saved_at") == newest).orderBy("table", "place").collect():
+        layout[row["table"]].append(row["path"])
+    return layout
+
+
 def classify_feeds(spark: SparkSession, feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
                    keep=None, classified: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Classify the five feeds in load order, children through their parents' key maps of this run.
@@ -149,20 +168,25 @@ def run_etl(spark: SparkSession, feeds: dict[str, DataFrame], layout: dict[str,
 
     def keep(table: str, frame: DataFrame) -> DataFrame:
         written = persist_table(spark, frame, f"{run_dir}/classified/{table}")
+        # Known from here on, so the reject log covers this table even if its append fails.
+        result.classified[table] = written
         counted = loads.outcome_counts(written, table).first()
         result.table_counts[table] = (counted["total_rows"], counted["inserted"], counted["existing"],
                                       counted["rejected"])
         if counted["inserted"] == 0:
             return written
         _append(spark, layout, table, shapers[table](written), f"{run_dir}/appended/{table}")
+        save_layout(spark, layout, run_dir)
         if table == "order_items":
             recomputed = recompute_order_totals(read_layout(spark, layout, "orders"),
                                                 read_layout(spark, layout, "order_items"))
             path = f"{run_dir}/rewritten/orders"
             recomputed.write.mode("errorifexists").parquet(path)
             layout["orders"] = [path]
+            save_layout(spark, layout, run_dir)
         return written
 
+    save_layout(spark, layout, run_dir)
     try:
         classify_feeds(spark, feeds, stored, keep, result.classified)
     finally:

@@ -8,7 +8,7 @@ output is written in parallel rather than through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,20 +18,29 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_feed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def _file_order(path: Column) -> Column:
+    """A sort key that takes the numbers in a path as numbers: ``part-2`` comes before ``part-10``."""
+    parts = F.regexp_extract_all(path, F.lit("([0-9]+|[^0-9]+)"), F.lit(1))
+    return F.transform(parts, lambda part: F.when(part.rlike("^[0-9]"), F.lpad(part, 255, "0")).otherwise(part))
+
+
+def read_csv_feed(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
     """A headered CSV feed as text columns plus ``line_no`` (1-based position over the files).
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    read by one task, so deliver such feeds in files of moderate size.
+
     The position is ``(file, split, row within split)``: each split's rows
     are counted, a running sum over the small per-split table gives each
     split's first line, and rows are numbered inside their split.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows = (spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    rows = (spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema).csv(path)
             .select("*", F.col("_metadata.file_path").alias("_file"),
                     F.col("_metadata.file_block_start").alias("_block"),
                     F.monotonically_increasing_id().alias("_row")))
     splits = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
-    ahead = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.orderBy(_file_order(F.col("_file")), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_block", "_first_row",
                            F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_lines_before"))
     numbered = rows.join(splits, ["_file", "_block"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from storeloom import jobs
@@ -111,6 +111,33 @@ def test_csv_feed_lines_follow_the_files(spark, tmp_path):
     assert read[0]["name"] == 'Name "0", x'
 
 
+def test_csv_feed_takes_numbered_files_and_quoted_line_breaks_in_order(spark, tmp_path):
+    for i in range(1, 13):
+        (tmp_path / f"part-{i}.csv").write_text(f'id,name\n{i},"first\nsecond {i}"\n', encoding="utf-8")
+    read = read_csv_feed(spark, str(tmp_path), ["id", "name"], multi_line=True).orderBy("line_no").collect()
+    assert [tuple(row) for row in read] == [(i, str(i), f"first\nsecond {i}") for i in range(1, 13)]
+
+
+def test_failed_run_keeps_its_rejects_and_its_store(spark, small_dir, monkeypatch):
+    def fail(*tables):
+        raise RuntimeError("totals can't be written")
+
+    monkeypatch.setattr(etl, "recompute_order_totals", fail)
+    run_dir, feed = new_run_dir(spark, "test-failed"), feeds.feeds_from_folder(spark, small_dir)
+    with pytest.raises(RuntimeError, match="totals"):
+        etl.run_etl(spark, feed, store_layout(small_dir), run_dir)
+    logged = read_csv_text(spark, f"{run_dir}/rejected_records", list(etl.REJECT_LOG_COLUMNS))
+    assert {row[0] for row in logged.select("source_table").distinct().collect()} == {
+        "customers", "products", "orders", "order_items"}
+    layout = etl.load_layout(spark, run_dir)
+    assert {table: len(paths) for table, paths in layout.items()} == {
+        "customers": 2, "products": 2, "orders": 2, "order_items": 2, "payments": 1}
+    monkeypatch.undo()
+    later = etl.run_etl(spark, feed, layout, new_run_dir(spark, "test-after-failure"))
+    assert later.table_counts["customers"][1] == 0
+    assert etl.load_layout(spark, later.run_dir) == later.layout
+
+
 def test_purge_writes_new_versions(spark, small_dir):
     orders, items, payments = (read_store_table(spark, small_dir, t) for t in ("orders", "order_items", "payments"))
     out = new_run_dir(spark, "test-purge")
