@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeloom.llm.components import connected_components
@@ -124,9 +124,9 @@ def _apart(a: str, b: str) -> Column:
                        lambda total, bits: total + bits)
 
 
-def _most_apart(percent: int) -> Column:
+def _most_apart(percent: int, n: str, other_n: str) -> Column:
     """How many shingles only one of two linked sets of ``n`` and ``other_n`` shingles can have."""
-    return (F.col("n") + F.col("other_n")) * F.lit((100 - percent) / (100 + percent)) + 1e-6
+    return (F.col(n) + F.col(other_n)) * F.lit((100 - percent) / (100 + percent)) + 1e-6
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
@@ -163,9 +163,10 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
     placed = save(placed.join(shared, "region"), "shared-regions")
     # A partner may be smaller by the least similarity, and then needs fewer regions.
     least = 1 + F.floor(F.col("n") * percent / 100 / SHINGLES_PER_REGION)
-    able = placed.groupBy("node").agg(F.count("*").alias("regions")).join(nodes.select("node", "n", "unusual"), "node").where(
-        F.col("regions") >= least).select("node", "unusual")
-    placed = save(placed.join(able, "node"), "region-members")
+    # Counting in a window deals the placements by node once, for the count and the join.
+    placed = save(placed.withColumn("regions", F.count("*").over(Window.partitionBy("node")))
+                  .join(nodes.select("node", "n", "unusual"), "node").where(F.col("regions") >= least)
+                  .select("node", "region", "unusual"), "region-members")
     pivots = placed.groupBy("region").agg(F.min(F.struct("unusual", "node")).alias("pivot"), F.count("*").alias("number")).where(
         "number > 1").select("region", F.col("pivot.node").alias("pivot"), "number")
     members = save(placed.drop("unusual").join(pivots, "region"), "pivot-members")
@@ -174,7 +175,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
     others = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("other_n"), F.col("bitmap").alias("other_bitmap"))
     distances = save(members.where("node != pivot").select("node", "pivot").distinct().join(traits, "node")
                      .join(others, "pivot").select(
-        "node", "pivot", _apart("bitmap", "other_bitmap").alias("distance"), _most_apart(percent).alias("most"),
+        "node", "pivot", _apart("bitmap", "other_bitmap").alias("distance"), _most_apart(percent, "n", "other_n").alias("most"),
         F.least(F.size("bitmap"), F.size("other_bitmap")).alias("scale")), "pivot-distances")
     to_pivot = distances.where("distance <= most").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = _links(to_pivot, nodes, docs, percent, width)
@@ -184,18 +185,18 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("region")
-    traits = ("node", "component", "n", "bitmap", "distance", "scale")
     open_members = save(placed.join(mixed, "region").where("node != pivot").join(nodes.select("node", "n", "bitmap"), "node")
                         .join(distances.select("node", "pivot", "distance", "scale"), ["node", "pivot"])
-                        .select("region", *traits), "open-members")
-    partners = open_members.select("region", *(F.col(name).alias(f"other_{name}") for name in traits))
+                        .select("region", "node", "component", "n", "bitmap", "distance", "scale"), "open-members")
+    most = _most_apart(percent, "one.n", "two.n")
     # Distances to the pivot compare only if they were taken from bitmaps of one size.
-    in_window = F.coalesce((F.col("scale") != F.col("other_scale"))
-                           | (F.abs(F.col("distance") - F.col("other_distance")) <= _most_apart(percent)), F.lit(True))
-    pairs = save(open_members.join(partners, "region").where(
-        (F.col("component") < F.col("other_component")) & in_window
-        & (_apart("bitmap", "other_bitmap") <= _most_apart(percent)))
-        .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct(), "window-pairs")
+    in_window = F.coalesce((F.col("one.scale") != F.col("two.scale"))
+                           | (F.abs(F.col("one.distance") - F.col("two.distance")) <= most), F.lit(True))
+    # Both sides keep their column names, so that Spark deals them by region once and reads them twice.
+    pairs = save(open_members.alias("one").join(open_members.alias("two"), (F.col("one.region") == F.col("two.region"))
+                                                & (F.col("one.component") < F.col("two.component")) & in_window
+                                                & (_apart("one.bitmap", "two.bitmap") <= most))
+                 .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct(), "window-pairs")
     components = save(connected_components(links.unionByName(_links(pairs, nodes, docs, percent, width))),
                       "similar-components")
     names = nodes.select("digest", "node").join(components, "node", "left").select(
