@@ -75,8 +75,8 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parity_bitmap(own: np.ndarray) -> np.ndarray:
-    """Bits that each shingle flips, at least two per shingle, as 64-bit words; their number is a power of two."""
-    size = 64 << max(0, (len(own) - 1) // 32).bit_length()
+    """Bits that each shingle flips, at least one per shingle, as 64-bit words; their number is a power of two."""
+    size = 64 << max(0, (len(own) - 1) // 64).bit_length()
     flips = np.bincount(own.view(np.uint64) % np.uint64(size), minlength=size) % 2
     return np.packbits(flips.astype(bool)).view(np.int64)
 
@@ -140,10 +140,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, wi
         source, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))).select("node", "text")
     sets = save(compute_columns(rows, ["node"], "set array<long>", lambda batch: [
         pa.array([shingles(data, width) for data in texts(batch.column("text"))], pa.list_(pa.int64()))]), "whole-sets")
-    common = F.size(F.array_intersect("set", "other_set"))
-    return save(pairs.join(sets.select(F.col("node").alias("a"), "set"), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("set").alias("other_set")), "b")
-                .where(100 * common >= percent * (F.size("set") + F.size("other_set") - common))
+    common = F.size(F.array_intersect("one.set", "two.set"))
+    # Both sides keep their column names, so that Spark deals the sets by node once and reads them twice.
+    return save(pairs.join(sets.alias("one"), F.col("a") == F.col("one.node"))
+                .join(sets.alias("two"), F.col("b") == F.col("two.node"))
+                .where(100 * common >= percent * (F.size("one.set") + F.size("two.set") - common))
                 .select("a", "b").distinct(), "similar-pairs")
 
 
@@ -153,14 +154,16 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
     Linked documents have the same component; those without shingles have none.
     """
     with saved_for_now(describe(docs, percent, width), "shingle-sets") as sets:
-        nodes = save(sets.where("digest IS NOT NULL").groupBy("digest").agg(
-            F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"), F.first("bitmap").alias("bitmap"),
-            F.first("unusual").alias("unusual"), F.min(F.struct("doc_id", "key")).alias("source"))
-            .withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
         described = save(sets.select("doc_id", "key", "n_shingles", "digest"), "document-digests")
-    placed = nodes.select("node", F.explode("rarest").alias("region"))
-    shared = placed.groupBy("region").agg(F.count("*").alias("number")).where("number > 1").select("region")
-    placed = save(placed.join(shared, "region"), "shared-regions")
+        distinct_sets = sets.where("digest IS NOT NULL").groupBy("digest").agg(
+            F.first("n_shingles").alias("n"), F.first("rarest").alias("rarest"), F.first("bitmap").alias("bitmap"),
+            F.first("unusual").alias("unusual"), F.min(F.struct("doc_id", "key")).alias("source")).withColumn(
+            "node", F.monotonically_increasing_id())
+        with saved_for_now(distinct_sets, "distinct-sets") as with_regions:
+            nodes = save(with_regions.drop("rarest"), "shingle-nodes")
+            placed = with_regions.select("node", F.explode("rarest").alias("region"))
+            shared = placed.groupBy("region").agg(F.count("*").alias("number")).where("number > 1").select("region")
+            placed = save(placed.join(shared, "region"), "shared-regions")
     # A partner may be smaller by the least similarity, and then needs fewer regions.
     least = 1 + F.floor(F.col("n") * percent / 100 / SHINGLES_PER_REGION)
     # Counting in a window deals the placements by node once, for the count and the join.
@@ -172,11 +175,12 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
     members = save(placed.drop("unusual").join(pivots, "region"), "pivot-members")
 
     traits = nodes.select("node", "n", "bitmap")
-    others = nodes.select(F.col("node").alias("pivot"), F.col("n").alias("other_n"), F.col("bitmap").alias("other_bitmap"))
-    distances = save(members.where("node != pivot").select("node", "pivot").distinct().join(traits, "node")
-                     .join(others, "pivot").select(
-        "node", "pivot", _apart("bitmap", "other_bitmap").alias("distance"), _most_apart(percent, "n", "other_n").alias("most"),
-        F.least(F.size("bitmap"), F.size("other_bitmap")).alias("scale")), "pivot-distances")
+    to_measure = members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    distances = save(to_measure.join(traits.alias("one"), F.col("a") == F.col("one.node"))
+                     .join(traits.alias("two"), F.col("b") == F.col("two.node")).select(
+        F.col("a").alias("node"), F.col("b").alias("pivot"), _apart("one.bitmap", "two.bitmap").alias("distance"),
+        _most_apart(percent, "one.n", "two.n").alias("most"),
+        F.least(F.size("one.bitmap"), F.size("two.bitmap")).alias("scale")), "pivot-distances")
     to_pivot = distances.where("distance <= most").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     links = _links(to_pivot, nodes, docs, percent, width)
     components = connected_components(links)
@@ -185,8 +189,9 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("region")
-    open_members = save(placed.join(mixed, "region").where("node != pivot").join(nodes.select("node", "n", "bitmap"), "node")
-                        .join(distances.select("node", "pivot", "distance", "scale"), ["node", "pivot"])
+    # Bitmaps come last: the joins before them then move narrow rows.
+    open_members = save(placed.join(mixed, "region").where("node != pivot")
+                        .join(distances.select("node", "pivot", "distance", "scale"), ["node", "pivot"]).join(traits, "node")
                         .select("region", "node", "component", "n", "bitmap", "distance", "scale"), "open-members")
     most = _most_apart(percent, "one.n", "two.n")
     # Distances to the pivot compare only if they were taken from bitmaps of one size.
