@@ -154,7 +154,9 @@ def build_shards(vectors: DataFrame, nearest: int = NEAREST, shard_vectors: int
 
     dealt = distinct.select(F.size("embedding").alias("size"), F.pmod(F.xxhash64("embedding"), F.lit(shards))
                             .cast("int").alias("shard"), "embedding", "ids")
-    return save(dealt.groupBy("shard", "size").applyInArrow(build, _GRAPH), "vector-graphs")
+    # Graphs take long to build. By ranges each shard gets a task of its own; hashing would deal several to one task.
+    by_shard = dealt.repartitionByRange(2 * shards, "shard")
+    return save(by_shard.groupBy("shard", "size").applyInArrow(build, _GRAPH), "vector-graphs")
 
 
 def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
