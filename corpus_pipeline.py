@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The tokenised documents' pieces and their places in training sequences."""
+    """The tokenised documents' pieces with their token ids and places in training sequences."""
     return packing.pack(docs)
 
 

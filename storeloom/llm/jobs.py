@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of every tokenised document and their places in sequences of 2048 tokens."""
-    return packing.pack(documents(spark, folder))
+    """Pieces of every tokenised document, a digest of their ids, and their places in sequences of 2048 tokens."""
+    return packing.pack(documents(spark, folder)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ number of pieces of each length: a table of at most ``CAPACITY`` rows, whatever
 the corpus' size. Bin completion works on it: the longest open length gets the
 filling that wastes least, found by branch and bound over the shorter lengths
 with best fit as the first incumbent, and that filling repeats as often as its
-lengths last. Pieces then take their places by their rank among equals.
+lengths last. Pieces then take their places by their rank among equals, and
+carry their token ids along.
 
 Defined results: a null or empty text is one piece holding only the end token;
 repeated rows are packed each by itself; an empty table gives no pieces; other
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
@@ -40,7 +40,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Ranks of up to so many tasks and lengths are sent to all executors, so that token ids aren't shuffled.
+MOST_SENT_RANKS = 1_000_000
+
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
 @cache
@@ -74,14 +77,13 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) ->
             for doc_id, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
                 ids = encode(ranks, data)
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[start:start + length]), part,
+                    rows.append((doc_id, piece, start, length, ids[start:start + length].tobytes(), part,
                                  int(seen[length])))
                     seen[length] += 1
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32", "part",
-                                                        "nth"])
+                                                 names=["doc_id", "piece", "start", "length", "ids", "part", "nth"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"{_PIECE}, part int, nth long")
 
@@ -149,18 +151,22 @@ def _places(plan: list[tuple[int, dict[int, int]]]) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece with its place: ``sequence_id`` and ``offset`` in that sequence.
+    """Every piece with its token ids and its place: ``sequence_id`` and ``offset`` in that sequence.
 
+    ``ids`` holds ``length`` little-endian 32-bit integers; the ids of a sequence are those of its pieces by ``offset``.
     ``tokenizer_dir`` holds the vocabulary and defaults to ``$TOKENIZER_DIR``.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         ranks = file.read()
     pieces = save(tokenised_pieces(docs, ranks, capacity), "token-pieces")
     per_task = pieces.groupBy("part", "length").agg(F.count("*").alias("number"))
-    counts = {row.length: row.number for row in per_task.groupBy("length").agg(F.sum("number").alias("number")).collect()}
+    totals = per_task.groupBy("length").agg(F.sum("number").alias("number"), F.count("*").alias("tasks")).collect()
+    counts = {row.length: row.number for row in totals}
     places = _places(plan_sequences(counts, capacity))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("part", "length", F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("before"))
+    if sum(row.tasks for row in totals) <= MOST_SENT_RANKS:
+        before = F.broadcast(before)
     ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
 
     def place(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -169,5 +175,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
         _, first, number, sequence, offset = places[slot].T
         return [pa.array(sequence + (rank - first) // number), pa.array(offset + (rank - first) % number * length)]
 
-    return compute_columns(ranked, ["doc_id", "piece", "start", "length", "ids_crc32"],
+    return compute_columns(ranked, ["doc_id", "piece", "start", "length", "ids"],
                            "sequence_id long, offset long", place)

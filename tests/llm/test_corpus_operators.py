@@ -5,6 +5,7 @@ All texts, credentials and personal data here are invented for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -115,10 +116,27 @@ def test_packing_keeps_every_token_once(docs, rows):
     assert len(by_sequence) == -(-sum(lengths.values()) // 64)
     assert lengths[0] == lengths[1] == 1
     single = next(piece for piece in pieces if piece.doc_id == 0)
-    assert single.ids_crc32 == zlib.crc32(np.zeros(1, "<u4").tobytes())
+    assert zlib.crc32(single.ids) == zlib.crc32(np.zeros(1, "<u4").tobytes())
     assert packing.cut(150, 64) == [(0, 22), (22, 64), (86, 64)]
 
 
+def test_packed_ids_spell_the_texts(docs, rows, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), "rb") as file:
+        ranks = file.read()
+    expected = {i: packing.encode(ranks, text.encode()).tobytes() for i, text in distinct(rows).items() if i != 6}
+
+    def found():
+        ids = {}
+        for piece in sorted(packing.pack(docs, capacity=64).collect(), key=lambda piece: piece.start):
+            assert len(piece.ids) == 4 * piece.length
+            ids[piece.doc_id] = ids.get(piece.doc_id, b"") + piece.ids
+        return {i: ids[i] for i in expected}
+
+    assert found() == expected
+    monkeypatch.setattr(packing, "MOST_SENT_RANKS", 0)
+    assert found() == expected
+
+
 def test_mix_comes_near_its_targets(spark):
     texts = [(i, passage(i, 5 + i % 40), "abc"[min(2, i % 7)]) for i in range(600)]
     plan = mixing.plan_mix(make(spark, [*texts, (600, None, None)])).collect()
