@@ -3,9 +3,8 @@
 Documents of equal length are interchangeable, so the plan needs only the
 number of pieces of each length: a table of at most ``CAPACITY`` rows, whatever
 the corpus' size. Bin completion works on it: the longest open length gets the
-filling that wastes least, found by branch and bound over the shorter lengths
-with best fit as the first incumbent, and that filling repeats as often as its
-lengths last. Pieces then take their places by their rank among equals, and
+filling that wastes least, found by branch and bound over the shorter lengths,
+and that filling repeats as often as its lengths last. Pieces then take their places by their rank among equals, and
 carry their token ids along.
 
 Defined results: a null or empty text is one piece holding only the end token;
@@ -33,7 +32,6 @@ from storeloom.llm.words import texts
 
 CAPACITY = 2048
 END_TOKEN = 0
-SEARCH_STEPS = 2000
 
 # The vocabulary's rank file, its special token, and the pattern that splits text before merging.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -88,34 +86,42 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) ->
     return docs.select("doc_id", "text").mapInArrow(run, f"{_PIECE}, part int, nth long")
 
 
-def best_filling(room: int, counts: dict[int, int], lengths: list[int], steps: int = SEARCH_STEPS) -> dict[int, int]:
+def best_filling(room: int, counts: dict[int, int], lengths: list[int]) -> dict[int, int]:
     """The pieces that leave least of ``room`` empty, as a number for each length.
 
     Branches take the longest piece that fits, as often as it fits, first; the
-    first branch is therefore best fit. A branch ends once it can't beat the
-    least waste so far, and the search once nothing is wasted or after ``steps``.
+    first branch is therefore best fit. If that leaves room, every branch gets a
+    bound: the totals that its shorter pieces can reach. Only branches that can
+    still reach the least waste are entered. A filling in which one longer piece
+    could stand for some of the pieces is dominated, and never taken, as the
+    branch with the longer piece comes first and wastes no more.
     """
-    best, least, left = {}, room, steps
-
-    def grow(room: int, below: int, chosen: dict[int, int]) -> None:
-        nonlocal best, least, left
-        if room < least:
-            best, least = dict(chosen), room
-        at = bisect_right(lengths, room, 0, below)
-        while at and least and left > 0:
-            at -= 1
-            length = lengths[at]
-            # All that is shorter together can't fill the room any better than it does now.
-            for number in range(min(counts[length], room // length), 0, -1):
-                left -= 1
-                chosen[length] = number
-                grow(room - number * length, at, chosen)
-                del chosen[length]
-                if not least or left <= 0:
-                    return
-
-    grow(room, len(lengths), {})
-    return best
+    lengths = lengths[:bisect_right(lengths, room)]
+    filling, left = {}, room
+    for length in reversed(lengths):
+        if number := min(counts[length], left // length):
+            filling[length] = number
+            left -= number * length
+            if not left:
+                return filling
+    # Bit t of reachable[i] is set if pieces of the first i lengths can total t.
+    reachable, within = [1], (1 << room + 1) - 1
+    for length in lengths:
+        totals, number, step = reachable[-1], min(counts[length], room // length), 1
+        while number:
+            step = min(step, number)
+            totals |= totals << step * length
+            number, step = number - step, 2 * step
+        reachable.append(totals & within)
+    filling, total = {}, reachable[-1].bit_length() - 1
+    for length, shorter in zip(reversed(lengths), reversed(reachable[:-1])):
+        number = min(counts[length], total // length)
+        while not shorter >> total - number * length & 1:
+            number -= 1
+        if number:
+            filling[length] = number
+            total -= number * length
+    return filling
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:

@@ -137,6 +137,20 @@ def test_packed_ids_spell_the_texts(docs, rows, monkeypatch):
     assert found() == expected
 
 
+def test_fillings_waste_least():
+    counts = dict.fromkeys([*range(1, 12), 400, 600, 700], 1)
+    assert packing.best_filling(1000, counts, sorted(counts)) == {600: 1, 400: 1}
+    for seed in range(200):
+        pick = random.Random(seed)
+        counts = {length: pick.randint(1, 2) for length in sorted(pick.sample(range(3, 40), 6))}
+        totals = {0}
+        for length, number in counts.items():
+            totals = {total + length * k for total in totals for k in range(number + 1)}
+        filling, room = packing.best_filling(60, counts, list(counts)), 60
+        assert all(0 < number <= counts[length] for length, number in filling.items())
+        assert sum(length * number for length, number in filling.items()) == max(t for t in totals if t <= room)
+
+
 def test_mix_comes_near_its_targets(spark):
     texts = [(i, passage(i, 5 + i % 40), "abc"[min(2, i % 7)]) for i in range(600)]
     plan = mixing.plan_mix(make(spark, [*texts, (600, None, None)])).collect()
