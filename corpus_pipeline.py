@@ -20,7 +20,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines of three-line passages that occur earlier."""
+    """All documents, without the lines of three-line passages, or of whole shorter texts, that occur earlier."""
     cleaned = line_dedup.remove_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

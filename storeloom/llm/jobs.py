@@ -54,7 +54,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines of three-line passages that occur earlier."""
+    """Every document without the lines of three-line passages, or of whole shorter texts, that occur earlier."""
     return line_dedup.remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
 
 

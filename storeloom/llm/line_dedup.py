@@ -3,14 +3,15 @@
 Single lines repeat by chance, three in a row hardly do. Every run of three
 consecutive lines is hashed, windows that occur more than once in the corpus
 are found by one aggregation, and all occurrences but the first give up their
-lines; overlapping windows merge by the line positions that they cover.
+lines; overlapping windows merge by the line positions that they cover. A text
+of fewer than three lines is one window, equal only to texts of the same lines.
 
 Lines are compared without surrounding spaces. Defined results: a null text
-stays null; texts of fewer than three lines stay as they are; windows of blank
-lines never count as repeated; rows with the same ``doc_id`` and text are one
-document and get the same result; the order of documents is by ``doc_id``,
-null first, then by a hash of the text. Other columns are carried along; input
-columns named like a result column are replaced by it.
+stays null; windows of blank lines never count as repeated; rows with the same
+``doc_id`` and text are one document and get the same result; the order of
+documents is by ``doc_id``, null first, then by a hash of the text. Other
+columns are carried along; input columns named like a result column are
+replaced by it.
 """
 
 from __future__ import annotations
@@ -34,23 +35,28 @@ def _windows(docs: DataFrame) -> DataFrame:
 
     def window(first: Column) -> Column:
         def combined(name: str) -> Column:
-            return F.xxhash64(*(F.coalesce(F.get(name, first + i), F.lit(0)) for i in range(WINDOW)))
+            # A blank line counts as 0, a line that a short text doesn't have as -1.
+            return F.xxhash64(*(F.coalesce(F.get(name, first + i), F.when(F.size(name) > i, 0).otherwise(-1).cast("long"))
+                                for i in range(WINDOW)))
 
         filled = F.coalesce(*(F.get("hash", first + i) for i in range(WINDOW))).isNotNull()
         return F.struct(first.alias("first"), combined("hash").alias("hash"), combined("check").alias("check"),
                         filled.alias("filled"))
 
-    lines = docs.select("doc_id", text_key().alias("key"), F.transform(_lines(), F.trim).alias("lines"))
-    hashed = lines.where(F.size("lines") >= WINDOW).select("doc_id", "key", hashes(0).alias("hash"),
-                                                           hashes(1).alias("check"))
+    lines = docs.select("doc_id", text_key().alias("key"), F.transform(
+        _lines(), lambda line: F.trim(line)).alias("lines")).where("lines IS NOT NULL")
+    hashed = lines.select("doc_id", "key", hashes(0).alias("hash"), hashes(1).alias("check"))
     return (hashed.select("doc_id", "key", F.explode(F.transform(
-        F.sequence(F.lit(0), F.size("hash") - WINDOW), window)).alias("window"))
+        F.sequence(F.lit(0), F.greatest(F.size("hash") - WINDOW, F.lit(0))), window)).alias("window"))
         .where("window.filled")
         .select("window.hash", "window.check", F.struct("doc_id", "key", "window.first").alias("place")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that each document loses: ``doc_id``, ``key`` (of the text) and their positions in ``covered``."""
+    """The lines that each document loses: ``doc_id``, ``key`` (of the text) and their positions in ``covered``.
+
+    Of a text shorter than a window, the positions go past its end.
+    """
     windows = _windows(docs)
     repeated = (windows.groupBy("hash", "check").agg(F.min("place").alias("origin"), F.count("*").alias("number"))
                 .where("number > 1").drop("number"))
@@ -68,6 +74,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         *(name for name in docs.columns if name.lower() not in counts)).alias("row"))
     joined = rows.join(covered, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key")), "left")
     places = F.sequence(F.lit(0), F.size(_lines()) - 1)
+    joined = joined.withColumn("covered", F.when(F.col("covered").isNotNull(), F.array_intersect("covered", places)))
     kept = F.array_join(F.transform(F.array_except(places, "covered"), lambda i: F.get(_lines(), i)), "\n")
     return joined.select(
         F.col("row").withField("text", F.when(F.col("covered").isNull(), F.col("text")).otherwise(kept)).alias("row"),

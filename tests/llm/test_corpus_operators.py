@@ -84,6 +84,13 @@ def test_repeated_three_line_windows_go(docs, rows):
     assert found[11].text == "\n\n\n\n" and found[0].text is None and found[8].n_words == "own"
 
 
+def test_copies_of_short_texts_go(spark):
+    texts = ["one long line", "first\nsecond", "one long line ", "first\nsecond", "first", "one long line\n\n", "", "", "first\n"]
+    found = line_dedup.remove_repeated_lines(make(spark, [(i, text, "s") for i, text in enumerate(texts)])).collect()
+    found = {row.doc_id: (row.text, row.n_removed_lines) for row in found}
+    assert found == {i: (text, 0) for i, text in enumerate(texts)} | {2: ("", 1), 3: ("", 2)}
+
+
 def test_similar_documents_share_a_component(docs, rows):
     sets = {i: set(jaccard_join.shingles(text.encode()).tolist()) for i, text in distinct(rows).items()}
     component = {i: i for i in sets}
