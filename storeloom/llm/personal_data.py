@@ -5,8 +5,11 @@ have none, but stand in the same places: after "call me on" or "member no:".
 The known ones are seeds. The two words before a seed form a lexical pattern;
 patterns and the identifiers that follow them form a graph. Scores go back and
 forth over it: a pattern is as good as the identifiers that it introduces, an
-identifier as good as the patterns that introduce it. Identifiers of unknown
-form whose score passes ``LEAST_SCORE`` are reported as kind ``other``.
+identifier as good as the patterns that introduce it, until no score changes by
+more than ``SETTLED``. Identifiers of unknown form whose score passes
+``LEAST_SCORE`` are reported as kind ``other``, and count as known from then on.
+A pattern that introduces fewer known than unknown identifiers is judged by the
+known ones alone, so that guesses can't confirm each other.
 
 Defined results: a null text is empty and holds nothing; rows with the same
 ``doc_id`` and text get equal results; an empty table gives an empty result;
@@ -23,7 +26,8 @@ from storeloom.llm.tables import save, text_key
 
 LEAST_SCORE = 0.8
 LEAST_SEEDS = 3.0
-STEPS = 2
+LEAST_SHARE = 0.5
+SETTLED = 0.001
 CONTEXT = 40
 
 # Possessive repeats and the look-behind keep matching linear in the text's length.
@@ -78,25 +82,29 @@ def _pattern(before: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(before), r"(?:^|\s)(\S+\s+\S+\s*)$", 1), F.lit(""))
 
 
-def score_identifiers(edges: DataFrame, steps: int = STEPS) -> DataFrame:
+def score_identifiers(edges: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Scores of the identifiers in ``edges`` (``pattern``, ``identifier``, ``seed`` 1 or 0), seeds left out."""
     edges = save(edges.groupBy("pattern", "identifier").agg(F.max("seed").cast("double").alias("score"),
                                                             F.max("seed").alias("seed")), "pattern-graph")
-    scored = edges
-    for _ in range(steps):
+    known = F.col("score") >= least_score
+    support = F.when(F.avg(known.cast("int")) >= LEAST_SHARE, F.sum("score")).otherwise(
+        F.sum(F.when(known, F.col("score")).otherwise(0.0)))
+    scored, change = edges, 1.0
+    # Scores only ever rise and stay below 1, so they settle.
+    while change > SETTLED:
         # One more identifier of score 0 keeps rare patterns from a perfect score.
-        patterns = (scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"),
-                                                  F.sum("score").alias("seeds"))
+        patterns = (scored.groupBy("pattern").agg((support / (F.count("*") + 1)).alias("trust"), support.alias("seeds"))
                     .where(F.col("seeds") >= LEAST_SEEDS).select("pattern", "trust"))
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
         identifiers = edges.where("seed = 0").join(patterns, "pattern").groupBy("identifier").agg((1 - doubt).alias("found"))
-        scored = save(edges.join(identifiers, "identifier", "left").select(
-            "pattern", "identifier", "seed", F.when(F.col("seed") == 1, 1.0).otherwise(
-                F.coalesce("found", F.lit(0.0))).alias("score")), "pattern-scores")
+        score = F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
+        scored = save(scored.join(identifiers, "identifier", "left").select(
+            "pattern", "identifier", "seed", score.alias("score"), (score - F.col("score")).alias("change")), "pattern-scores")
+        change = scored.agg(F.max("change")).first()[0] or 0.0
     return scored.where("seed = 0").groupBy("identifier").agg(F.max("score").alias("score"))
 
 
-def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE, steps: int = STEPS) -> DataFrame:
+def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``doc_id`` and a column of spans for each base kind and for ``other`` identifiers."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text_key().alias("key"), *(column.alias(kind) for kind, column in _known(text).items()),
@@ -109,7 +117,7 @@ def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE, steps:
             _pattern(F.col("span.before")).alias("pattern"), F.col("span.text").alias("identifier"),
             F.lit(seed).alias("seed")).where("pattern IS NOT NULL")
 
-    accepted = score_identifiers(edges(known, 1).unionByName(edges(F.col("unknown"), 0)), steps).where(
+    accepted = score_identifiers(edges(known, 1).unionByName(edges(F.col("unknown"), 0)), least_score).where(
         F.col("score") >= least_score).select("identifier")
     others = (found.select(F.col("doc_id").alias("of_doc"), F.col("key").alias("of_key"), F.explode("unknown").alias("span"))
               .join(accepted, F.col("span.text") == F.col("identifier"))

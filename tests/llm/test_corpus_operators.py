@@ -231,6 +231,17 @@ def test_personal_data_teaches_its_contexts(spark):
     assert all(len(found[i].email) == 1 for i in range(12)) and found[16].email == []
 
 
+def test_identifier_scores_settle(spark):
+    # Made-up identifiers: half of context a is known; b and c are reached over it; few of d are known.
+    edges = [("a", f"seed{i}", 1) for i in range(100)] + [("a", f"new{i}", 0) for i in range(100)]
+    edges += [("b", f"new{i}", 0) for i in range(50)] + [("b", f"far{i}", 0) for i in range(5)]
+    edges += [("c", f"far{i}", 0) for i in range(5)] + [("c", "farthest", 0)]
+    edges += [("d", f"seed{i}", 1) for i in range(10)] + [("d", f"other{i}", 0) for i in range(40)]
+    scores = personal_data.score_identifiers(spark.createDataFrame(edges, "pattern string, identifier string, seed int"))
+    found = {row.identifier for row in scores.where("score >= 0.8").collect()}
+    assert found == {f"new{i}" for i in range(100)} | {f"far{i}" for i in range(5)} | {"farthest"}
+
+
 def test_quality_rules(spark):
     good = passage(1, 60)
     texts = [good, good.upper(), " ".join(word + "$$$" for word in good.split()), passage(2, 8) + (" again and" * 30), None,
