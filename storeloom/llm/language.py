@@ -5,10 +5,11 @@ before it; the language whose model finds a text least surprising per letter
 wins. Models of all languages share sorted arrays of n-gram hashes, each with a
 row of log probabilities, so one binary search serves every language.
 
-Models are trained on about ``TRAINING_TEXTS`` labelled texts for each of the
-``MOST_LANGUAGES`` most frequent labels.
+Models are trained on about ``TRAINING_TEXTS`` labelled texts for each label.
 Part of them is held back to calibrate the score and to learn how surprising a
-text of each language may be before its label is not ``accepted``.
+text of each language may be before its label is not ``accepted``. A language
+with fewer than ``LEAST_TEXTS`` texts needs them all for its model; its label is
+always accepted.
 
 Defined results: a null text, or one without letters, is ``und`` with score 0;
 so is every text if nothing is labelled. Rows without a label or ``doc_id`` are
@@ -32,7 +33,7 @@ from storeloom.llm.words import mix, texts, window_hashes
 
 ORDER = 4
 TRAINING_TEXTS = 1000
-MOST_LANGUAGES = 1000
+LEAST_TEXTS = 50
 UNKNOWN = "und"
 SPACE = 32
 
@@ -182,10 +183,10 @@ def train(labelled: DataFrame, order: int = ORDER, training_texts: int = TRAININ
     """Learn from ``text`` and ``lang``, using about ``training_texts`` texts per language, drawn by ``doc_id``."""
     labelled = labelled.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").select(
         "doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("texts") < F.lit(1_000_000 * training_texts)
     sample = labelled.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text", (
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("held_back"))
+        (F.col("texts") >= LEAST_TEXTS) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0)).alias("held_back"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter] = defaultdict(Counter)

@@ -207,6 +207,12 @@ def test_language_is_found_in_held_out_texts(spark):
     assert language.train(table.limit(0)).predict(b"text")[0] == "und"
 
 
+def test_rare_languages_are_learnt(spark):
+    texts = [(i, f"{chr(0x4e00 + i) * 9} {chr(0x4e00 + i) * 7}", f"l{i}") for i in range(40)]
+    model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert [model.predict(text.encode())[0] for _, text, _ in texts] == [own for _, _, own in texts]
+
+
 def test_secrets_are_found_where_they_stand(spark):
     texts = ["é password = 'hunter2secret' x", "token:abc", "AKIA" + "A1" * 9, "id " + "0f" * 14, None, "plain",
              "ghp_" + "a1B2" * 10, "API_KEY: token=token:abcdefgh"]
