@@ -26,6 +26,11 @@ MOST_STRINGS = 12
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# A key reaches to its END line or, if that is missing, to the end of its base64 text. Line ends may be escaped.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+               r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               r"|(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{20,}+)*+(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]++)?+)")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -48,7 +53,7 @@ PREFIX_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 RULES = BASE_RULES + PREFIX_RULES
 

@@ -213,6 +213,18 @@ def test_rare_languages_are_learnt(spark):
     assert [model.predict(text.encode())[0] for _, text, _ in texts] == [own for _, _, own in texts]
 
 
+def test_private_keys_are_covered_whole(spark):
+    # Made-up keys, for the test only.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MIIEfake" * 8] * 3 + ["fake+/=="])
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\n{end}", f"{begin}\n{body}",
+            f"{begin}\n{body}\n{end}".replace("\n", "\\n")]
+    texts = [f"é {key}{after}" for key, after in zip(keys, (" then text", " then text", ". Then text", "' then"))]
+    found = secrets.find_secrets(make(spark, [(i, text, "s") for i, text in enumerate([*texts, " ".join(texts)])])).collect()
+    found = {row.doc_id: [span.text for span in row.private_key] for row in found}
+    assert found == {**{i: [key] for i, key in enumerate(keys)}, 4: keys}
+
+
 def test_secrets_are_found_where_they_stand(spark):
     texts = ["é password = 'hunter2secret' x", "token:abc", "AKIA" + "A1" * 9, "id " + "0f" * 14, None, "plain",
              "ghp_" + "a1B2" * 10, "API_KEY: token=token:abcdefgh"]
