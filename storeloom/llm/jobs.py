@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.llm import (
+    decontamination,
     jaccard_join,
     language,
+    lexical_search,
     line_dedup,
     mixing,
     neighbours,
     packing,
+    periodic_runs,
     personal_data,
     quality,
     secrets,
@@ -87,3 +90,33 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and the group of similar documents that it belongs to."""
     return jaccard_join.join_similar(documents(spark, folder))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(documents(spark, folder), read_dataset(spark, folder, "benchmark"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages of benchmark items, and a digest of those items' ids."""
+    found = decontamination.find_leaks(documents(spark, folder), read_dataset(spark, folder, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    names = F.array_sort(F.transform("item_ids", lambda item: item.cast("string")))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its run of most periods, and digests of all runs and of the collapsed text."""
+    def more_periods(best: Column, run: Column) -> Column:
+        # Runs come by start and period, so the first of equal ones stays.
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    run = "struct<start:bigint,length:bigint,period:bigint>"
+    found = periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.aggregate("runs", F.lit(None).cast(run), more_periods).alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "best.*", F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")

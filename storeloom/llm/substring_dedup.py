@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeloom.llm.tables import compute_columns, text_key
-from storeloom.llm.words import mix, texts, window_hashes, word_hashes
+from storeloom.llm.words import mix, sliding_minimum, texts, window_hashes, word_hashes
 
 WINDOW = 20
 MINIMISER = 4
@@ -40,15 +40,6 @@ BUCKETS_PER_PARTITION = 4
 _PACKED = "bucket int, id array<long>, key array<long>, start array<int>, n_words array<int>, packed binary"
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    span = 1
-    while 2 * span <= width:
-        values = np.minimum(values[:-span], values[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(values[:-rest], values[rest:]) if rest else values
-
-
 class Windows:
     """Columns describing windows: two hashes, and the document and word at which each begins."""
 
@@ -131,7 +122,7 @@ def _pack(rows: list[tuple[int, int, list[bytes]]], buckets: int, width: int) ->
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(count) % buckets, pa.int32()), *runs,
                                           pa.nulls(count, pa.binary())],
                                          names=["bucket", "id", "key", "start", "n_words", "packed"])
-    smallest = _sliding_minimum(window_hashes(hashes, MINIMISER), width - MINIMISER + 1)[places]
+    smallest = sliding_minimum(window_hashes(hashes, MINIMISER), width - MINIMISER + 1)[places]
     fresh = np.flatnonzero(~later)
     breaks = np.ones(len(fresh), bool)
     breaks[1:] = (np.diff(places[fresh]) != 1) | (np.diff(smallest[fresh]) != 0)

@@ -15,6 +15,9 @@ import xxhash
 
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
+# What each byte of a text becomes before it is split into terms: A-Z in lower case, other ASCII signs a space.
+_TERM_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+
 
 def texts(column: pa.Array) -> Iterator[bytes]:
     """Each text of an Arrow string column as UTF-8 bytes; a null text is empty."""
@@ -22,6 +25,11 @@ def texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def terms(data: bytes) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters, with A to Z in lower case."""
+    return data.translate(_TERM_BYTES).split()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same on every machine."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -46,6 +54,16 @@ def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return mix(total)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values; there must be as many."""
+    span = 1
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
 def covered_words(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:
     """Which of ``n_words`` words lie in a window of ``width`` words that begins at one of ``starts``."""
     edges = np.zeros(n_words + 1, np.int64)
