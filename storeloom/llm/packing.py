@@ -4,21 +4,23 @@ Documents of equal length are interchangeable, so the plan needs only the
 number of pieces of each length: a table of at most ``CAPACITY`` rows, whatever
 the corpus' size. Bin completion works on it: the longest open length gets the
 filling that wastes least, found by branch and bound over the shorter lengths,
-and that filling repeats as often as its lengths last. Pieces then take their places by their rank among equals, and
-carry their token ids along.
+and that filling repeats as often as its lengths last. Pieces then take their
+places by their rank among equals, and carry their token ids along.
 
 Defined results: a null or empty text is one piece holding only the end token;
 repeated rows are packed each by itself; an empty table gives no pieces; other
-input columns are ignored.
+input columns are ignored. Very long texts are encoded whole, then cut.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
+from tokenizers import Tokenizer
 
 from storeloom.llm.tables import compute_columns, save
 from storeloom.llm.words import texts
@@ -33,30 +36,54 @@ from storeloom.llm.words import texts
 CAPACITY = 2048
 END_TOKEN = 0
 
-# The vocabulary's rank file, its special token, and the pattern that splits text before merging.
-VOCABULARY = "byte_bpe_50k.tiktoken"
+# The tokenizer's definition, its rank file for the faster encoder, and the special token and splitting pattern that
+# the latter needs.
+DEFINITION, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The faster encoder fails on some hundred thousand white-space characters in a row.
+LONG_SPACE = re.compile(r"\s{50000}")
+
 # Ranks of up to so many tasks and lengths are sent to all executors, so that token ids aren't shuffled.
 MOST_SENT_RANKS = 1_000_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
+class Vocabulary(NamedTuple):
+    """The contents of a tokenizer's two files."""
+
+    definition: str
+    ranks: bytes
+
+    @classmethod
+    def read(cls, folder: str) -> Vocabulary:
+        with open(os.path.join(folder, DEFINITION), encoding="utf-8") as file, open(os.path.join(folder, RANKS), "rb") as ranks:
+            return cls(file.read(), ranks.read())
+
+
 @cache
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
-def encode(ranks: bytes, data: bytes) -> np.ndarray:
+@cache
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def encode(vocabulary: Vocabulary, data: bytes) -> np.ndarray:
     """Token ids of a text, closed by the end token; a special token's text becomes that token."""
-    encoding, text = _encoding(ranks), data.decode()
-    special = any(token in text for token in SPECIAL_TOKENS)
-    ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
-    ids.append(END_TOKEN)
-    return np.array(ids, "<u4")
+    encoding, text = _encoding(vocabulary.ranks), data.decode()
+    if LONG_SPACE.search(text):
+        ids = _tokenizer(vocabulary.definition).encode(text, add_special_tokens=False).ids
+    elif any(token in text for token in SPECIAL_TOKENS):
+        ids = encoding.encode(text, allowed_special="all")
+    else:
+        ids = encoding.encode_ordinary(text)
+    return np.array([*ids, END_TOKEN], "<u4")
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
@@ -65,15 +92,16 @@ def cut(length: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of all documents, numbered within each task and length (``part``, ``nth``)."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, data in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-                ids = encode(ranks, data)
+                ids = encode(shared.value, data)
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append((doc_id, piece, start, length, ids[start:start + length].tobytes(), part,
                                  int(seen[length])))
@@ -162,9 +190,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
     ``ids`` holds ``length`` little-endian 32-bit integers; the ids of a sequence are those of its pieces by ``offset``.
     ``tokenizer_dir`` holds the vocabulary and defaults to ``$TOKENIZER_DIR``.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        ranks = file.read()
-    pieces = save(tokenised_pieces(docs, ranks, capacity), "token-pieces")
+    vocabulary = Vocabulary.read(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    pieces = save(tokenised_pieces(docs, vocabulary, capacity), "token-pieces")
     per_task = pieces.groupBy("part", "length").agg(F.count("*").alias("number"))
     totals = per_task.groupBy("length").agg(F.sum("number").alias("number"), F.count("*").alias("tasks")).collect()
     counts = {row.length: row.number for row in totals}

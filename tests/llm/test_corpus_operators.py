@@ -128,9 +128,8 @@ def test_packing_keeps_every_token_once(docs, rows):
 
 
 def test_packed_ids_spell_the_texts(docs, rows, monkeypatch):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), "rb") as file:
-        ranks = file.read()
-    expected = {i: packing.encode(ranks, text.encode()).tobytes() for i, text in distinct(rows).items() if i != 6}
+    vocabulary = packing.Vocabulary.read(os.environ["TOKENIZER_DIR"])
+    expected = {i: packing.encode(vocabulary, text.encode()).tobytes() for i, text in distinct(rows).items() if i != 6}
 
     def found():
         ids = {}
@@ -244,7 +243,7 @@ def test_personal_data_teaches_its_contexts(spark):
     found = {row.doc_id: row for row in personal_data.find_personal_data(
         make(spark, [(i, text, "s") for i, text in enumerate(texts)])).collect()}
     assert [span.text for span in found[12].other] == ["QX-448812"]
-    assert [(span.start, span.end) for span in found[13].card] == [(0, 19)] or found[13].card == []
+    assert [(span.start, span.end) for span in found[13].card] == [(0, 19)]
     assert [span.text for span in found[14].ip] == ["10.0.0.30"] and [span.start for span in found[15].phone] == [2]
     assert all(len(found[i].email) == 1 for i in range(12)) and found[16].email == []
 
