@@ -73,8 +73,26 @@ def _unknown(text: Column) -> Column:
     return F.filter(spans.find(text, IDENTIFIER, CONTEXT), lambda span: F.length(_digits(span["text"])) >= 4)
 
 
-def _apart(span: Column, others: Column) -> Column:
-    return ~F.exists(others, lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
+def _apart(unknown: Column, known: Column) -> Column:
+    """The ``unknown`` spans that overlap no ``known`` one, by going through both in order once."""
+    def listed(found: Column, is_known: bool) -> Column:
+        return F.transform(found, lambda span: F.struct(
+            span["start"].alias("start"), F.lit(not is_known).alias("open"), span["end"].alias("end"), span.alias("span")))
+
+    def alone(in_order: Column) -> Column:
+        known_ends = F.transform(in_order, lambda row: F.when(row["open"], 0).otherwise(row["end"]))
+
+        def kept(ends: Column) -> Column:
+            def is_alone(row: Column, i: Column) -> Column:
+                # Unknown spans don't overlap each other, so only the next row can begin inside this one.
+                behind = F.get(in_order, i + 1)
+                return row["open"] & (F.get(ends, i) <= row["start"]) & F.coalesce(behind["start"] >= row["end"], F.lit(True))
+
+            return F.transform(F.filter(in_order, is_alone), lambda row: row["span"])
+
+        return spans.with_value(spans.running(known_ends, F.greatest), kept)
+
+    return spans.with_value(F.array_sort(F.concat(listed(known, True), listed(unknown, False))), alone)
 
 
 def _pattern(before: Column) -> Column:
@@ -110,7 +128,7 @@ def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
     found = docs.select("doc_id", text_key().alias("key"), *(column.alias(kind) for kind, column in _known(text).items()),
                         _unknown(text).alias("unknown"))
     known = F.concat(*BASE_KINDS)
-    found = save(found.withColumn("unknown", F.filter("unknown", lambda span: _apart(span, known))), "known-identifiers")
+    found = save(found.withColumn("unknown", _apart(F.col("unknown"), known)), "known-identifiers")
 
     def edges(column: Column, seed: int) -> DataFrame:
         return found.select(F.explode(column).alias("span")).select(

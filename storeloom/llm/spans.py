@@ -6,31 +6,62 @@ ones that don't overlap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Elements that are added up one after another before results are put together.
+BLOCK = 64
+
 _SPAN = "struct<start:int,end:int,text:string,before:string>"
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it, also inside a loop."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """0, followed by each element combined with all before it."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda done, value: F.concat(
+        done, F.array(combine(F.element_at(done, -1), value))))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each whole number of an array combined with 0 and all before it.
+
+    SQL functions copy an array to add to it. So blocks are done first, then the blocks' results, and long arrays cost
+    little more than in proportion.
+    """
+    def add_blocks(blocks: Column) -> Column:
+        earlier = _scan(F.transform(blocks, lambda block: F.element_at(block, -1)), combine)
+        return F.flatten(F.zip_with(blocks, F.slice(earlier, 1, F.size(blocks)), lambda block, before: F.transform(
+            F.slice(block, 2, BLOCK), lambda value: combine(before, value))))
+
+    def in_blocks(own: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(own) - 1) / BLOCK).cast("int"))
+        return with_value(F.transform(numbers, lambda number: _scan(F.slice(own, number * BLOCK + 1, BLOCK), combine)), add_blocks)
+
+    return with_value(values, lambda own: F.when(F.size(own) > 0, in_blocks(own)).otherwise(own))
+
+
 def find(text: Column, pattern: str, context: int = 0) -> Column:
     """All matches as an array of ``start``, ``end``, ``text`` and up to ``context`` characters ``before``.
 
     The texts between the matches come from splitting at the same pattern, so
     adding up lengths gives each match its place.
     """
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.char_length(piece["gap"])
-        end = start + F.char_length(piece["match"])
-        before = F.right(piece["gap"], F.lit(context)) if context else F.lit("")
-        span = F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("text"), before.alias("before"))
-        return F.when(piece["match"].isNull(), done).otherwise(F.struct(
-            end.alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
-
-    return F.when(text.rlike(pattern), F.aggregate(pieces, nothing, add)["found"]).otherwise(no_spans())
+    def place(gaps: Column, matches: Column) -> Column:
+        lengths = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.char_length(gap) + F.char_length(match))
+        before = (lambda i: F.right(F.get(gaps, i), F.lit(context))) if context else (lambda i: F.lit(""))
+        return with_value(running(lengths, lambda a, b: a + b), lambda ends: F.transform(matches, lambda match, i: F.struct(
+            (F.get(ends, i) - F.char_length(match)).alias("start"), F.get(ends, i).alias("end"), match.alias("text"),
+            before(i).alias("before"))))
+
+    found = with_value(F.split(text, pattern, -1), lambda gaps: with_value(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda matches: place(gaps, matches)))
+    return F.when(text.rlike(pattern), found).otherwise(no_spans()).cast(f"array<{_SPAN}>")
 
 
 def no_spans() -> Column:
