@@ -11,7 +11,7 @@ stays null; windows of blank lines never count as repeated; rows with the same
 ``doc_id`` and text are one document and get the same result; the order of
 documents is by ``doc_id``, null first, then by a hash of the text. Other
 columns are carried along; input columns named like a result column are
-replaced by it.
+replaced by it. Very long texts are split once, in time in proportion to their lines.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeloom.llm.spans import with_value
 from storeloom.llm.tables import text_key
 
 WINDOW = 3
@@ -28,28 +29,31 @@ def _lines() -> Column:
     return F.split("text", "\n", -1)
 
 
-def _windows(docs: DataFrame) -> DataFrame:
-    """One row per window: two hashes of its lines, and ``place``: document, text and first line."""
+def _text_windows(lines: Column) -> Column:
+    """Every window of a text: its first line, two hashes, and whether any of its lines is filled."""
     def hashes(seed: int) -> Column:
-        return F.transform(F.col("lines"), lambda line: F.when(line != "", F.xxhash64(F.lit(seed), line)))
+        return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(F.lit(seed), line)))
 
-    def window(first: Column) -> Column:
-        def combined(name: str) -> Column:
+    def windows(one: Column, two: Column) -> Column:
+        def combined(own: Column, first: Column) -> Column:
             # A blank line counts as 0, a line that a short text doesn't have as -1.
-            return F.xxhash64(*(F.coalesce(F.get(name, first + i), F.when(F.size(name) > i, 0).otherwise(-1).cast("long"))
+            return F.xxhash64(*(F.coalesce(F.get(own, first + i), F.when(F.size(own) > i, 0).otherwise(-1).cast("long"))
                                 for i in range(WINDOW)))
 
-        filled = F.coalesce(*(F.get("hash", first + i) for i in range(WINDOW))).isNotNull()
-        return F.struct(first.alias("first"), combined("hash").alias("hash"), combined("check").alias("check"),
-                        filled.alias("filled"))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(one) - WINDOW, F.lit(0))), lambda first: F.struct(
+            first.alias("first"), combined(one, first).alias("hash"), combined(two, first).alias("check"),
+            F.coalesce(*(F.get(one, first + i) for i in range(WINDOW))).isNotNull().alias("filled")))
+
+    return with_value(hashes(0), lambda one: with_value(hashes(1), lambda two: windows(one, two)))
 
-    lines = docs.select("doc_id", text_key().alias("key"), F.transform(
-        _lines(), lambda line: F.trim(line)).alias("lines")).where("lines IS NOT NULL")
-    hashed = lines.select("doc_id", "key", hashes(0).alias("hash"), hashes(1).alias("check"))
-    return (hashed.select("doc_id", "key", F.explode(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("hash") - WINDOW, F.lit(0))), window)).alias("window"))
-        .where("window.filled")
-        .select("window.hash", "window.check", F.struct("doc_id", "key", "window.first").alias("place")))
+
+def _windows(docs: DataFrame) -> DataFrame:
+    """One row per window: two hashes of its lines, and ``place``: document, text and first line."""
+    lines = F.transform(_lines(), lambda line: F.trim(line))
+    return (docs.where("text IS NOT NULL")
+            .select("doc_id", text_key().alias("key"), F.explode(with_value(lines, _text_windows)).alias("window"))
+            .where("window.filled")
+            .select("window.hash", "window.check", F.struct("doc_id", "key", "window.first").alias("place")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -75,7 +79,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = rows.join(covered, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key")), "left")
     places = F.sequence(F.lit(0), F.size(_lines()) - 1)
     joined = joined.withColumn("covered", F.when(F.col("covered").isNotNull(), F.array_intersect("covered", places)))
-    kept = F.array_join(F.transform(F.array_except(places, "covered"), lambda i: F.get(_lines(), i)), "\n")
+    kept = with_value(_lines(), lambda own: F.array_join(
+        F.transform(F.array_except(places, "covered"), lambda i: F.get(own, i)), "\n"))
     return joined.select(
         F.col("row").withField("text", F.when(F.col("covered").isNull(), F.col("text")).otherwise(kept)).alias("row"),
         F.coalesce(F.size(_lines()), F.lit(0)).cast("long").alias(counts[0]),
