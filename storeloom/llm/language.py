@@ -37,6 +37,9 @@ LEAST_TEXTS = 50
 UNKNOWN = "und"
 SPACE = 32
 
+# Letters of a text that are judged at once.
+PIECE_LETTERS = 100_000
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -79,8 +82,16 @@ class Model:
         if not len(codes):
             return None
         hashes = mix(codes.astype(np.uint64) + np.uint64(1))
+        # Each piece begins with the letters that the last one ended with, as contexts.
+        pieces = range(1, len(codes), PIECE_LETTERS)
+        total = sum(self._surprise(hashes[max(0, start - len(self.levels) + 1):start + PIECE_LETTERS],
+                                   min(start, len(self.levels) - 1)) for start in pieces)
+        return total / (len(codes) - 1)
+
+    def _surprise(self, hashes: np.ndarray, start: int) -> np.ndarray:
+        """Nats of the letters from ``start`` on under each language's model."""
         total = np.zeros(len(self.languages))
-        ends = np.arange(1, len(codes))
+        ends = np.arange(start, len(hashes))
         weight = np.zeros((len(ends), len(self.languages)))
         for length in range(len(self.levels), 0, -1):
             level, long_enough = self.levels[length - 1], ends >= length - 1
@@ -95,8 +106,7 @@ class Model:
                 known = _find(level.contexts, contexts[ends[missed] - length + 1])
                 weight[np.flatnonzero(missed)[known >= 0]] += level.log_weight[known[known >= 0]]
             ends, weight = ends[~found], weight[~found]
-        total += weight.sum(0) + len(ends) * self.log_unseen
-        return -total / (len(codes) - 1)
+        return -(total + weight.sum(0) + len(ends) * self.log_unseen)
 
     def predict(self, data: bytes) -> tuple[str, float, bool]:
         """Language, score, and whether the text is as predictable as that language's texts are."""
