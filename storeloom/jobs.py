@@ -15,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.plans import etl, feeds, loads, report, sales, sketches, specs, store_ops, totals
+from storeloom.plans import etl, feeds, loads, product_updates, report, sales, sketches, store_ops, totals
 from storeloom.operators.keys import next_id
 from storeloom.operators.ordering import materialize
 from storeloom.session import new_run_dir, shared_dir
 from storeloom.streaming import aggregates as stream_aggregates
 from storeloom.streaming import loads as stream_loads
 from storeloom.streaming import replay
-from storeloom.sources.csv_io import read_csv_feed
-from storeloom.sources.tables import STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
+from storeloom.sources.store import Store
+from storeloom.sources.tables import LOADED_WITH, STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
 
 
 def _stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -101,23 +101,15 @@ def approx_distinct_feed_emails(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------------- loads
 
 
-def _classified_customers(spark: SparkSession, folder: str) -> DataFrame:
-    stored = read_store_table(spark, folder, "customers")
-    return loads.classify_customers(read_feed(spark, folder, "customers"), stored, next_id(stored))
+def _classified(spark: SparkSession, folder: str, table: str, run_dir: str | None = None) -> DataFrame:
+    """A feed's lines with their fates; in ``run_dir``, these and those of the feeds that decide them are written once."""
+    def decide(name: str, classify) -> DataFrame:
+        return etl.persist_table(spark, classify(), f"{run_dir}/classified/{name}") if run_dir else classify()
 
+    return etl.classify_feeds(_feeds(spark, folder), _stored(spark, folder), decide, LOADED_WITH[table])[table]
 
-def _classified_products(spark: SparkSession, folder: str) -> DataFrame:
-    stored = read_store_table(spark, folder, "products")
-    return loads.classify_products(read_feed(spark, folder, "products"), stored, next_id(stored))
 
-
-def _classified_orders(spark: SparkSession, folder: str) -> DataFrame:
-    stored = read_store_table(spark, folder, "orders")
-    customer_map = loads.raw_id_key_map(_classified_customers(spark, folder), "customers")
-    return loads.classify_orders(read_feed(spark, folder, "orders"), customer_map, next_id(stored))
-
-
-def _load(feed: DataFrame, table: str, classified: DataFrame, rows) -> tuple[DataFrame, str, DataFrame]:
+def _load(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str, DataFrame]:
     """Write one load's outcome into its own run folder.
 
     The run folder receives the classified lines, the inserted rows in the
@@ -125,44 +117,29 @@ def _load(feed: DataFrame, table: str, classified: DataFrame, rows) -> tuple[Dat
     with the raw text and reason. Returns every feed line's fate, the run
     folder and the appended rows.
     """
-    spark = feed.sparkSession
     run_dir = new_run_dir(spark, f"load-{table}")
-    written = etl.persist_table(spark, classified, f"{run_dir}/classified")
-    appended = etl.persist_table(spark, rows(written), f"{run_dir}/appended/{table}")
+    written = _classified(spark, folder, table, run_dir)
+    appended = etl.persist_table(spark, etl.stored_rows(written, table), f"{run_dir}/appended/{table}")
     if table in ("customers", "products", "orders"):
         loads.raw_id_key_map(written, table).write.mode("errorifexists").parquet(f"{run_dir}/key_map")
-    raw = [c for c in feed.columns if c != "line_no"]
+    raw = [c for c in read_feed(spark, folder, table).columns if c != "line_no"]
     etl.write_reject_log(loads.rejects(written, table, raw), f"{run_dir}/rejected_records")
     return loads.fates(written, table), run_dir, appended
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every customer feed line: inserted with a new id, existing (stored email) or rejected."""
-    return _load(read_feed(spark, folder, "customers"), "customers", _classified_customers(spark, folder),
-                 loads.customer_rows)[0]
-
-
-def load_customers_csv(spark: SparkSession, path: str, stored: DataFrame) -> DataFrame:
-    """Load customers delivered as headered CSV files into ``stored``; the fate of every line.
-
-    The text is read once and kept as Parquet, so line breaks inside quoted
-    fields and the order of the files are settled before the rules run.
-    """
-    delivered = read_csv_feed(spark, path, specs.CUSTOMERS.schema.names, multi_line=True)
-    feed = etl.persist_table(spark, delivered, f"{new_run_dir(spark, 'customers-csv')}/feed")
-    return _load(feed, "customers", loads.classify_customers(feed, stored, next_id(stored)), loads.customer_rows)[0]
+    return _load(spark, folder, "customers")[0]
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every product feed line: inserted, existing (stored title) or rejected with a reason."""
-    now = loads.utc_now()
-    return _load(read_feed(spark, folder, "products"), "products", _classified_products(spark, folder),
-                 lambda c: loads.product_rows(c, now))[0]
+    return _load(spark, folder, "products")[0]
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every order feed line, with the stored values of inserted orders."""
-    return _load(read_feed(spark, folder, "orders"), "orders", _classified_orders(spark, folder), loads.order_rows)[0]
+    return _load(spark, folder, "orders")[0]
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,56 +149,50 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
     order with lines gets its total recomputed over all stored lines, written
     as a new version of the orders table.
     """
-    stored = read_store_table(spark, folder, "order_items")
-    orders = materialize(_classified_orders(spark, folder))
-    product_map = loads.raw_id_key_map(_classified_products(spark, folder), "products")
-    classified = loads.classify_order_items(read_feed(spark, folder, "order_items"),
-                                            loads.raw_id_key_map(orders, "orders"), product_map, next_id(stored))
-    fates, run_dir, appended = _load(read_feed(spark, folder, "order_items"), "order_items", classified, loads.order_item_rows)
+    fates, run_dir, appended = _load(spark, folder, "order_items")
     if not appended.isEmpty():
-        all_orders = read_store_table(spark, folder, "orders").unionByName(loads.order_rows(orders))
-        totals.recompute_order_totals(all_orders, stored.unionByName(appended)).write.mode(
+        orders, items = _tables(spark, folder, "orders", "order_items")
+        new_orders = loads.order_rows(spark.read.parquet(f"{run_dir}/classified/orders"))
+        totals.recompute_order_totals(orders.unionByName(new_orders), items.unionByName(appended)).write.mode(
             "errorifexists").parquet(f"{run_dir}/rewritten/orders")
     return fates
 
 
 def load_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every payment feed line, with the stored values of inserted payments."""
-    stored = read_store_table(spark, folder, "payments")
-    order_map = loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
-    classified = loads.classify_payments(read_feed(spark, folder, "payments"), order_map, next_id(stored))
-    return _load(read_feed(spark, folder, "payments"), "payments", classified, loads.payment_rows)[0]
+    return _load(spark, folder, "payments")[0]
 
 
 def customer_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customer ids of the feed mapped to stored customer ids after the customer load."""
-    return loads.raw_id_key_map(_classified_customers(spark, folder), "customers")
+    return loads.raw_id_key_map(_classified(spark, folder, "customers"), "customers")
 
 
 def product_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Raw product ids of the feed mapped to stored product ids after the product load."""
-    return loads.raw_id_key_map(_classified_products(spark, folder), "products")
+    return loads.raw_id_key_map(_classified(spark, folder, "products"), "products")
 
 
 def order_key_map(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order ids of the feed mapped to stored order ids after the order load."""
-    return loads.raw_id_key_map(_classified_orders(spark, folder), "orders")
+    return loads.raw_id_key_map(_classified(spark, folder, "orders"), "orders")
 
 
-def _run(spark: SparkSession, folder: str, name: str) -> etl.RunResult:
-    return etl.run_etl(spark, _feeds(spark, folder), store_layout(folder), new_run_dir(spark, name))
+def new_store(spark: SparkSession, folder: str, name: str) -> Store:
+    """A store of its own for one run of a job, beginning with the folder's stored tables."""
+    return Store.create(spark, new_run_dir(spark, name), store_layout(folder))
 
 
 def run_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all five feeds into a new store version and write the reject log; per-table outcome counts."""
-    return _run(spark, folder, "run-etl").counts()
+    """Load all five feeds into a store and write the reject log; per-table outcome counts."""
+    return etl.run_etl(_feeds(spark, folder), new_store(spark, folder, "run-etl")).counts()
 
 
 def _classified_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five classified feeds, each written before the feeds that refer to it are decided."""
     run_dir = new_run_dir(spark, "classify-feeds")
-    return etl.classify_feeds(spark, _feeds(spark, folder), _stored(spark, folder),
-                              lambda table, frame: etl.persist_table(spark, frame, f"{run_dir}/{table}"))
+    return etl.classify_feeds(_feeds(spark, folder), _stored(spark, folder),
+                              lambda table, classify: etl.persist_table(spark, classify(), f"{run_dir}/{table}"))
 
 
 def reject_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,11 +213,31 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the same feeds a second time onto the store the first load left; the second run's counts."""
-    first = _run(spark, folder, "rerun-first")
-    second = etl.run_etl(spark, _feeds(spark, folder), etl.load_layout(spark, first.run_dir),
-                         new_run_dir(spark, "rerun-second"))
-    return second.counts()
+    """Load the same feeds a second time into the store that the first load left; the second run's counts."""
+    store = new_store(spark, folder, "rerun-etl")
+    etl.run_etl(_feeds(spark, folder), store)
+    return etl.run_etl(_feeds(spark, folder), store).counts()
+
+
+def retry_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five feeds, then the rejected children whose parents can be found by now; every such child's new fate."""
+    store = new_store(spark, folder, "retry-orphans")
+    etl.run_etl(_feeds(spark, folder), store)
+    return etl.retry_orphans(_feeds(spark, folder), store)
+
+
+def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five feeds into a store, then write the sales report from that store; the document's lines."""
+    store = new_store(spark, folder, "load-and-report")
+    etl.run_etl(_feeds(spark, folder), store)
+    return report_store(spark, store.place)
+
+
+def update_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored products up to date from the product feed; the products after the update."""
+    store = new_store(spark, folder, "update-products")
+    product_updates.update_products(read_feed(spark, folder, "products"), store)
+    return store.read("products")
 
 
 # --------------------------------------------------------------------------------- reports
@@ -277,13 +268,24 @@ def monthly_revenue_local(spark: SparkSession, folder: str, zone: str = "+05:00"
     return sales.monthly_revenue(*_tables(spark, folder, "orders", "order_items"), zone=zone)
 
 
+def _write_report(tables: list[DataFrame], path: str) -> DataFrame:
+    lines = materialize(report.sales_report_lines(*tables))
+    report.write_sales_report(lines.sparkSession, lines, path)
+    return lines
+
+
 def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four sales reports as one sectioned CSV document, written as one file; its lines."""
-    lines = materialize(report.sales_report_lines(*_tables(spark, folder, "customers", "products", "orders",
-                                                           "order_items")))
-    path = f"{shared_dir(spark)}/storeloom-reports/weekly_sales_report"
-    report.write_sales_report(spark, lines, path)
-    return lines
+    return _write_report(_tables(spark, folder, "customers", "products", "orders", "order_items"),
+                         f"{shared_dir(spark)}/storeloom-reports/weekly_sales_report.csv")
+
+
+def report_store(spark: SparkSession, place: str) -> DataFrame:
+    """The sales report over the store at ``place``, written there as ``reports/weekly_sales_report.csv``; its lines."""
+    store = Store(spark, place)
+    version = store.latest()
+    return _write_report([store.read(table, version) for table in ("customers", "products", "orders", "order_items")],
+                         f"{place}/reports/weekly_sales_report.csv")
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:

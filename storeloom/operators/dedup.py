@@ -1,10 +1,11 @@
 """Order-dependent deduplication.
 
-Both operators aggregate first and join back, instead of ranking inside a
-window partitioned by the key: a key (or group of identical rows) that holds a
-large share of all rows collapses in the map-side partial aggregation, and
-the join back is either on the unique ordering column or leaves skew handling
-to adaptive execution.
+Both operators aggregate once and join the few keys that several rows share back
+to the rows. A key (or group of identical rows) that holds a large share of all
+rows collapses in the map-side partial aggregation, and adaptive execution sends
+the shared keys to all tasks if they are few, or splits hot ones if not. The
+input is read twice, so pass rows that are cheap to read: an ordering column and
+keys, not whole records.
 """
 
 from __future__ import annotations
@@ -14,44 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CONTENT = ("_content", "_content_check")
 
-def content_hash(cols: Sequence[str]) -> Column:
-    """A 64-bit hash of a row's content: equal rows hash equal (unequal rows rarely do)."""
-    return F.xxhash64(*[F.col(c) for c in cols])
 
+def content_keys(cols: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's content, NULLs included: rows are equal if both are."""
+    # Spark's hash passes over NULLs, so it also gets where they stand.
+    parts = [*(F.col(c).isNull() for c in cols), *(F.col(c) for c in cols)]
+    return [F.xxhash64(F.lit(seed), *parts).alias(name) for seed, name in enumerate(CONTENT)]
 
-def mark_repeats(df: DataFrame, cols: Sequence[str], order_col: str, out_col: str,
-                 earlier: DataFrame | None = None) -> DataFrame:
-    """Add boolean ``out_col``: the row equals an earlier row on ``cols`` (NULLs equal).
 
-    The earliest row of each group of equal rows is not a repeat. ``order_col``
-    must be unique. ``earlier`` optionally holds rows that all precede ``df``
-    (for instance the lines of earlier micro-batches); a row equal to one of
-    them is a repeat too.
+def mark_repeats(df: DataFrame, order_col: str, out_col: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``out_col``: a row with the same ``CONTENT`` keys comes earlier.
 
-    Only rows whose content hash occurs more than once can repeat, so a narrow
-    pass over ``(hash)`` finds those candidates; the exact comparison of all
-    columns runs on the candidates alone, and the repeat lines are joined back
-    by the unique ``order_col``. A hash collision only adds a candidate.
+    ``order_col`` must be unique. ``earlier`` optionally holds the content keys of
+    rows that all precede ``df``.
     """
-    h = content_hash(cols)
-    shared = (df.select(h.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select("_h"))
-    candidates = df.withColumn("_h", h).join(shared, "_h", "left_semi").drop("_h")
-    firsts = candidates.groupBy(*cols).agg(F.min(order_col).alias(order_col)).select(order_col)
-    repeat_lines = (candidates.select(order_col).join(firsts, order_col, "left_anti")
-                    .withColumn("_is_repeat", F.lit(True)))
-    marked = (df.join(repeat_lines, order_col, "left")
-              .withColumn(out_col, F.coalesce(F.col("_is_repeat"), F.lit(False)))
-              .drop("_is_repeat"))
-    if earlier is None:
-        return marked
-    seen = earlier.select(*cols).distinct().withColumn("_seen_before", F.lit(True))
-    on = [marked[c].eqNullSafe(seen[c]) for c in cols]
-    return (marked.join(seen, on, "left")
-            .select(*[marked[c] for c in marked.columns], F.col("_seen_before"))
-            .withColumn(out_col, F.col(out_col) | F.coalesce(F.col("_seen_before"), F.lit(False)))
-            .drop("_seen_before"))
+    places = df.select(*CONTENT, F.col(order_col).alias("_first"))
+    if earlier is not None:
+        places = places.unionByName(earlier.select(*CONTENT, F.lit(None).cast("bigint").alias("_first")))
+    shared = (places.groupBy(*CONTENT).agg(F.min("_first").alias("_first"), F.count("*").alias("_rows"),
+                                           F.count_if(F.col("_first").isNull()).alias("_before")).where("_rows > 1"))
+    repeats = (F.col("_before") > 0) | (F.col("_first") < F.col(order_col))
+    return (df.join(shared, list(CONTENT), "left").withColumn(out_col, F.coalesce(repeats, F.lit(False)))
+            .drop("_first", "_rows", "_before"))
 
 
 def first_claim(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible: Column,
@@ -64,28 +51,13 @@ def first_claim(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible
     optionally lists keys already claimed before every row of ``df``; their
     claim is reported as ``order_col`` value 0.
     """
-    keyed = df.withColumn("_eligible", eligible)
-    not_null = F.lit(True)
-    for k in key_cols:
-        not_null = not_null & F.col(k).isNotNull()
+    claims = df.select(*key_cols, F.when(eligible, F.col(order_col)).alias("_line"))
     if earlier_claims is not None:
-        claimants = keyed.where(not_null & F.col("_eligible")).select(*key_cols, F.col(order_col).alias("_line"))
-        claimants = claimants.unionByName(
-            earlier_claims.select(*key_cols).withColumn("_line", F.lit(0).cast(df.schema[order_col].dataType)))
-        claims = claimants.groupBy(*key_cols).agg(F.min("_line").alias(out_col))
-        return keyed.drop("_eligible").join(claims, list(key_cols), "left")
-    # A key held by one row only is claimed by that row when it is eligible;
-    # only keys shared by several rows (found by a narrow pass over a key
-    # hash) need the earliest eligible line looked up and joined back.
-    h = content_hash(key_cols)
-    shared = (keyed.where(not_null).select(h.alias("_kh")).groupBy("_kh").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select("_kh"))
-    sharing = (keyed.where(not_null).select(*key_cols, order_col, "_eligible", h.alias("_kh"))
-               .join(shared, "_kh", "left_semi"))
-    claims = (sharing.where(F.col("_eligible")).groupBy(*key_cols)
-              .agg(F.min(order_col).alias("_shared_claim")))
-    looked_up = sharing.join(claims, list(key_cols)).select(order_col, "_shared_claim")
-    own = F.when(not_null & F.col("_eligible"), F.col(order_col))
-    return (keyed.join(looked_up, order_col, "left")
-            .withColumn(out_col, F.coalesce(F.col("_shared_claim"), own))
-            .drop("_eligible", "_shared_claim"))
+        claims = claims.unionByName(earlier_claims.select(*key_cols, F.lit(0).cast("bigint").alias("_line")))
+    shared = (claims.dropna(subset=list(key_cols)).groupBy(*key_cols)
+              .agg(F.min("_line").alias("_shared_claim"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
+    # A key that only one row holds is claimed by that row if it is eligible.
+    complete = ~F.greatest(*(F.col(key).isNull() for key in key_cols), F.lit(False))
+    return (df.join(shared, list(key_cols), "left")
+            .withColumn(out_col, F.coalesce("_shared_claim", F.when(complete & eligible, F.col(order_col))))
+            .drop("_shared_claim"))

@@ -1,14 +1,15 @@
 """Operators over rows in a global order, without a single-partition window.
 
 Rows carry a unique numeric ordering column (``line_no``: the position in the
-delivered file). The order is cut into fixed-width buckets of that column, so
-each bucket holds at most ``bucket_width`` rows; per-bucket summaries form a
-small table (one row per bucket) over which the global prefix is taken, and the
-rows of each bucket are then ranked or scanned inside their own bucket.
+delivered file). The order is cut into fixed-width buckets of that column, and
+the buckets into blocks of as many buckets. Prefixes are taken over the blocks,
+over the buckets of each block, and over the rows of each bucket, so no window
+sorts more than ``bucket_width`` rows until there are more blocks than that.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,17 @@ def _bucket(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width))
 
 
+def _before(per_bucket: DataFrame, value: str, total: Callable[[str], Column], combine: Callable[[str, str], Column],
+            out_col: str, width: int) -> DataFrame:
+    """``_bucket`` and the ``total`` of ``value`` over all earlier buckets, NULL where there are none."""
+    blocks = per_bucket.withColumn("_block", _bucket("_bucket", width))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = blocks.groupBy("_block").agg(total(value).alias(value)).select("_block", total(value).over(earlier).alias("_outside"))
+    in_block = Window.partitionBy("_block").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    both = blocks.withColumn("_inside", total(value).over(in_block)).join(per_block, "_block")
+    return both.select("_bucket", combine("_outside", "_inside").alias(out_col))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
@@ -38,14 +50,14 @@ def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: st
 
     Only rows where ``where`` holds are numbered (the others get NULL), so the
     numbering is dense over the selected rows. The input is read twice (bucket
-    counts, then ranks), so it is materialised first rather than computed twice.
+    counts, then ranks), so it is materialised first rather than computed twice;
+    pass only the columns that are needed.
     """
     selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
                 .withColumn("_selected", selected.cast("int")))
     counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    offsets = _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
     in_bucket = (Window.partitionBy("_bucket").orderBy(order_col)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = bucketed.withColumn("_rank", F.sum("_selected").over(in_bucket))
@@ -64,8 +76,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """
     bucketed = df.withColumn("_bucket", _bucket(order_col, bucket_width))
     per_bucket = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bucket_max"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select("_bucket", F.max("_bucket_max").over(before).alias("_prior_max"))
+    prior = _before(per_bucket, "_bucket_max", F.max, F.greatest, "_prior_max", bucket_width)
     in_bucket = (Window.partitionBy("_bucket").orderBy(order_col)
                  .rowsBetween(Window.unboundedPreceding, -1))
     scanned = bucketed.withColumn("_local_max", F.max(value_col).over(in_bucket))

@@ -1,34 +1,35 @@
-"""The full load run: five feeds into the store, one reject log.
+"""Loading the five feeds into a store, with one reject log.
 
 ``run_etl`` loads customers, products, orders, order lines and payments in
-that order. Each child resolves its parents through the key maps of this run
-only. Every classified feed is written once to the run folder, which fixes its
-ids and cuts the lineage the next load builds on. Accepted rows are appended
-table by table, each append one Spark write job that commits whole or not at
-all. When any order line is loaded, every order's total is recomputed over
-all stored lines and the orders table is written as a new version. The
-reject log of all tables is written even when a later step fails, and not at
-all when nothing was rejected.
-
-A store is described by a *layout*: for each table, the list of Parquet paths
-whose union is the table. A run never writes over a path it reads. It saves the
-layout in its run folder after every change, so a later run, in this process
-or another, can start from what was loaded (``load_layout``).
+that order. Each child resolves its parents through the key maps of this load
+only. A feed's decided lines are written once, which fixes its ids and is what its
+children build on. The rows to store are written next, and one commit adds them to
+the store together with the fates of their lines. When any order line is loaded,
+every order's total is recomputed over all stored lines, as a commit of its own.
+The reject log covers every feed that was decided, also when a later step fails,
+and is not written when nothing was rejected.
+
+Because the store knows which feeds were decided, ``resume_etl`` finishes a load
+that stopped anywhere, and ``retry_orphans`` loads rejected children once their
+parents can be found, without storing any line twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.operators.keys import next_id
 from storeloom.plans import loads
 from storeloom.plans.totals import recompute_order_totals
 from storeloom.sources.csv_io import write_csv
-from storeloom.sources.tables import LOAD_ORDER, read_layout
+from storeloom.sources.store import Ledger, Store, Version
+from storeloom.sources.tables import LOAD_ORDER
 
 # Columns of the reject log, in order: feed columns first seen over the five
 # feeds in load order, between the source table / line and the reason.
@@ -40,41 +41,31 @@ REJECT_LOG_COLUMNS = (
 )
 
 
+OUTCOME_COUNTS = "source_table string, total_rows bigint, inserted bigint, existing bigint, rejected bigint"
+
+
 @dataclass
 class RunResult:
-    """What one load run produced; every frame here reads the run's written output."""
+    """What one run over a store produced; every frame here reads the run's written output."""
 
-    run_dir: str
-    layout: dict[str, list[str]]
+    store: Store
     classified: dict[str, DataFrame] = field(default_factory=dict)
     raw_columns: dict[str, list[str]] = field(default_factory=dict)
-    reject_log_path: str | None = None
+    decided_now: list[str] = field(default_factory=list)
     table_counts: dict[str, tuple[int, int, int, int]] = field(default_factory=dict)
+    reject_log_path: str | None = None
 
     def counts(self) -> DataFrame:
         """Per source table: feed rows, inserted, existing and rejected."""
-        if self.table_counts:
-            spark = next(iter(self.classified.values())).sparkSession
-            rows = [(t, *self.table_counts[t]) for t in LOAD_ORDER if t in self.table_counts]
-            return spark.createDataFrame(rows, "source_table string, total_rows bigint, inserted bigint, "
-                                               "existing bigint, rejected bigint")
-        parts = [loads.outcome_counts(self.classified[t], t) for t in LOAD_ORDER if t in self.classified]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.store.spark.createDataFrame([(t, *self.table_counts[t]) for t in LOAD_ORDER], OUTCOME_COUNTS)
 
     def rejects(self) -> DataFrame:
         """The reject log's rows."""
-        return reject_log_frame(self.classified, self.raw_columns)
+        return reject_log_frame({t: self.classified[t] for t in self.decided_now}, self.raw_columns)
 
     def fates(self, table: str) -> DataFrame:
         return loads.fates(self.classified[table], table)
 
-    def reason_counts(self) -> DataFrame:
-        return (self.rejects().groupBy("source_table", "rejection_reason")
-                .agg(F.count(F.lit(1)).alias("rejected")))
-
 
 def reject_log_frame(classified: dict[str, DataFrame], raw_columns: dict[str, list[str]]) -> DataFrame:
     """Rejected rows of all tables, stacked by column name, NULL where a feed lacks a column."""
@@ -94,51 +85,28 @@ def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _append(spark: SparkSession, layout: dict[str, list[str]], table: str, rows: DataFrame, path: str) -> None:
-    rows.write.mode("errorifexists").parquet(path)
-    layout[table] = [*layout[table], path]
-
-
-def save_layout(spark: SparkSession, layout: dict[str, list[str]], run_dir: str) -> None:
-    """Add ``layout`` to the run folder as its newest version; earlier versions stay."""
-    saved_at = datetime.now(timezone.utc).timestamp()
-    rows = [(saved_at, table, place, path) for table, paths in layout.items() for place, path in enumerate(paths)]
-    (spark.createDataFrame(rows, "saved_at double, table string, place int, path string")
-     .coalesce(1).write.mode("append").parquet(f"{run_dir}/layout"))
-
+def classify_feeds(feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
+                   decide: Callable[[str, Callable[[], DataFrame]], DataFrame] = lambda table, classify: classify(),
+                   tables: tuple[str, ...] = LOAD_ORDER) -> dict[str, DataFrame]:
+    """Classify the feeds of ``tables`` in load order, children through their parents' key maps of this load.
 
-def load_layout(spark: SparkSession, run_dir: str) -> dict[str, list[str]]:
-    """The store as the run in ``run_dir`` left it, also after a failure; a later run can start from it."""
-    versions = spark.read.parquet(f"{run_dir}/layout")
-    newest = versions.agg(F.max("saved_at")).first()[0]
-    layout: dict[str, list[str]] = {table: [] for table in LOAD_ORDER}
-    for row in versions.where(F.col("saved_at") == newest).orderBy("table", "place").collect():
-        layout[row["table"]].append(row["path"])
-    return layout
-
-
-def classify_feeds(spark: SparkSession, feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
-                   keep=None, classified: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Classify the five feeds in load order, children through their parents' key maps of this run.
-
-    ``keep(table, frame)`` may persist each classified frame (and return the
-    persisted one) before its children use it; ``classified`` receives each
-    table as soon as it is decided, so a caller still sees the finished tables
-    when a later one fails.
+    ``decide(table, classify)`` returns a table's classified rows. It may write what ``classify()`` gives before
+    children use it, or return what was decided before.
     """
-    keep = keep or (lambda table, frame: frame)
-    out = {} if classified is None else classified
-    first = {t: next_id(stored[t]) for t in LOAD_ORDER}
-    out["customers"] = keep("customers", loads.classify_customers(feeds["customers"], stored["customers"],
-                                                                   first["customers"]))
-    out["products"] = keep("products", loads.classify_products(feeds["products"], stored["products"],
-                                                                first["products"]))
-    out["orders"] = keep("orders", loads.classify_orders(
-        feeds["orders"], loads.raw_id_key_map(out["customers"], "customers"), first["orders"]))
-    order_map = loads.raw_id_key_map(out["orders"], "orders")
-    out["order_items"] = keep("order_items", loads.classify_order_items(
-        feeds["order_items"], order_map, loads.raw_id_key_map(out["products"], "products"), first["order_items"]))
-    out["payments"] = keep("payments", loads.classify_payments(feeds["payments"], order_map, first["payments"]))
+    out: dict[str, DataFrame] = {}
+
+    def key_map(table: str) -> DataFrame:
+        return loads.raw_id_key_map(out[table], table)
+
+    steps = {
+        "customers": lambda first: loads.classify_customers(feeds["customers"], stored["customers"], first),
+        "products": lambda first: loads.classify_products(feeds["products"], stored["products"], first),
+        "orders": lambda first: loads.classify_orders(feeds["orders"], key_map("customers"), first),
+        "order_items": lambda first: loads.classify_order_items(feeds["order_items"], key_map("orders"), key_map("products"), first),
+        "payments": lambda first: loads.classify_payments(feeds["payments"], key_map("orders"), first),
+    }
+    for table in tables:
+        out[table] = decide(table, lambda: steps[table](next_id(stored[table])))
     return out
 
 
@@ -150,48 +118,155 @@ def write_reject_log(log: DataFrame, path: str) -> bool:
     return True
 
 
-def run_etl(spark: SparkSession, feeds: dict[str, DataFrame], layout: dict[str, list[str]], run_dir: str,
-            now: datetime | None = None) -> RunResult:
-    """Load the five feeds into the store described by ``layout``; write outputs under ``run_dir``.
-
-    Each table's classified rows are written once, then its accepted rows are
-    appended before the next table is decided; loading any order line
-    rewrites the orders table with recomputed totals.
-    """
-    now = now or loads.utc_now()
-    layout = {t: list(paths) for t, paths in layout.items()}
-    stored = {t: read_layout(spark, layout, t) for t in LOAD_ORDER}
-    result = RunResult(run_dir=run_dir, layout=layout,
-                       raw_columns={t: [c for c in feeds[t].columns if c != "line_no"] for t in LOAD_ORDER})
-    shapers = {"customers": loads.customer_rows, "products": lambda c: loads.product_rows(c, now),
-               "orders": loads.order_rows, "order_items": loads.order_item_rows, "payments": loads.payment_rows}
-
-    def keep(table: str, frame: DataFrame) -> DataFrame:
-        written = persist_table(spark, frame, f"{run_dir}/classified/{table}")
-        # Known from here on, so the reject log covers this table even if its append fails.
-        result.classified[table] = written
-        counted = loads.outcome_counts(written, table).first()
-        result.table_counts[table] = (counted["total_rows"], counted["inserted"], counted["existing"],
-                                      counted["rejected"])
-        if counted["inserted"] == 0:
-            return written
-        _append(spark, layout, table, shapers[table](written), f"{run_dir}/appended/{table}")
-        save_layout(spark, layout, run_dir)
+def _counted(frame: DataFrame, path: str) -> tuple[DataFrame, tuple[int, int, int, int]]:
+    """Write classified rows and count their outcomes on the way: all rows, inserted, existing and rejected."""
+    seen = Observation()
+    outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (loads.INSERTED, loads.EXISTING, loads.REJECTED)]
+    written = persist_table(frame.sparkSession, frame.observe(seen, F.count(F.lit(1)).alias("rows"), *outcomes), path)
+    found = seen.get
+    return written, (found["rows"], found[loads.INSERTED], found[loads.EXISTING], found[loads.REJECTED])
+
+
+def stored_rows(classified: DataFrame, table: str, now: datetime | None = None) -> DataFrame:
+    """The inserted rows of a classified feed as rows of the stored table."""
+    if table == "products":
+        return loads.product_rows(classified, now or loads.utc_now())
+    return {"customers": loads.customer_rows, "orders": loads.order_rows, "order_items": loads.order_item_rows,
+            "payments": loads.payment_rows}[table](classified)
+
+
+class _Load:
+    """Enters decided feeds into a store, one commit for each, and keeps the totals of orders up to date."""
+
+    def __init__(self, store: Store, version: Version, ledger: Ledger, now: datetime | None):
+        self.store, self.version, self.ledger, self.now = store, version, ledger, now
+
+    def _commit(self, tables: dict[str, list[str]], ledger: Ledger) -> None:
+        self.version = self.store.commit(self.version, tables, ledger)
+        self.ledger = ledger
+
+    def enter(self, table: str, classified: DataFrame) -> tuple[DataFrame, tuple[int, int, int, int]]:
+        """Store a feed's inserted rows and its lines' fates; the written classified rows and their counts."""
+        path = self.store.new_folder(f"loads/{table}")
+        written, counts = _counted(classified, f"{path}/classified")
+        added = {}
+        if counts[1]:
+            stored_rows(written, table, self.now).write.mode("errorifexists").parquet(f"{path}/stored")
+            added = {table: [*self.version.tables[table], f"{path}/stored"]}
+        self._commit(added, self.ledger.enter(table, f"{path}/classified", totals_due=table == "order_items" and counts[1] > 0))
+        return written, counts
+
+    def update_totals(self) -> None:
+        """Give every order with lines its recomputed total, if lines were stored since this was last done."""
+        if self.ledger.totals_due:
+            path = self.store.new_folder("orders")
+            orders, items = (self.store.read(table, self.version) for table in ("orders", "order_items"))
+            recompute_order_totals(orders, items).write.mode("errorifexists").parquet(path)
+            self._commit({"orders": [path]}, Ledger(self.ledger.decided))
+
+
+def decided_lines(store: Store, ledger: Ledger, table: str) -> DataFrame:
+    """Every line of a loaded feed with its latest fate."""
+    first, *later = (store.spark.read.parquet(path) for path in ledger.decided[table])
+    for lines in later:
+        first = first.join(lines.select("line_no"), "line_no", "left_anti").unionByName(lines)
+    return first
+
+
+def _run(feeds: dict[str, DataFrame], store: Store, version: Version, ledger: Ledger, now: datetime | None) -> RunResult:
+    stored = {t: store.read(t, version) for t in LOAD_ORDER}
+    result = RunResult(store, raw_columns={t: [c for c in feeds[t].columns if c != "line_no"] for t in LOAD_ORDER})
+    load = _Load(store, version, ledger, now)
+
+    def decide(table: str, classify: Callable[[], DataFrame]) -> DataFrame:
+        if table in ledger.decided:
+            lines = decided_lines(store, ledger, table)
+            counted = loads.outcome_counts(lines, table).first()
+            result.classified[table], result.table_counts[table] = lines, tuple(counted)[1:]
+        else:
+            result.classified[table], result.table_counts[table] = load.enter(table, classify())
+            result.decided_now.append(table)
         if table == "order_items":
-            recomputed = recompute_order_totals(read_layout(spark, layout, "orders"),
-                                                read_layout(spark, layout, "order_items"))
-            path = f"{run_dir}/rewritten/orders"
-            recomputed.write.mode("errorifexists").parquet(path)
-            layout["orders"] = [path]
-            save_layout(spark, layout, run_dir)
-        return written
-
-    save_layout(spark, layout, run_dir)
+            load.update_totals()
+        return result.classified[table]
+
     try:
-        classify_feeds(spark, feeds, stored, keep, result.classified)
+        classify_feeds(feeds, stored, decide)
     finally:
-        if result.classified:
-            path = f"{run_dir}/rejected_records"
+        if result.decided_now:
+            path = store.new_folder("loads/rejected_records")
             if write_reject_log(result.rejects(), path):
                 result.reject_log_path = path
     return result
+
+
+def run_etl(feeds: dict[str, DataFrame], store: Store, now: datetime | None = None) -> RunResult:
+    """Load the five feeds into the store."""
+    return _run(feeds, store, store.latest(), Ledger(), now)
+
+
+def resume_etl(feeds: dict[str, DataFrame], store: Store, now: datetime | None = None) -> RunResult:
+    """Finish the store's latest load, which stopped somewhere, over the same feeds.
+
+    Feeds that it had decided keep their ids and fates. Over a finished load this adds nothing.
+    """
+    version = store.latest()
+    return _run(feeds, store, version, version.ledger or Ledger(), now)
+
+
+ORPHAN = "%(orphan FK)"
+
+
+def _extended(known: DataFrame, more: DataFrame) -> DataFrame:
+    """A key map with the raw ids that only another one has."""
+    return known.unionByName(more.join(known.select("raw_id"), "raw_id", "left_anti"))
+
+
+def retry_orphans(feeds: dict[str, DataFrame], store: Store) -> DataFrame:
+    """Load the orders, lines and payments that the latest load rejected as orphans, where their parents are now found.
+
+    A parent counts as found if its own feed row maps to a stored row by now, as customers do by email and products
+    by title, or if it is an order loaded by this retry. Lines stored before count as earlier ones. Returns every
+    orphan with its new fate: ``source_table``, ``line_no``, ``outcome``, ``stored_id`` and ``rejection_reason``.
+    """
+    version = store.latest()
+    ledger = version.ledger
+    lines = {t: decided_lines(store, ledger, t) for t in LOAD_ORDER}
+    raw = {t: [c for c in feeds[t].columns if c != "line_no"] for t in LOAD_ORDER}
+    orphans = {t: lines[t].where(F.col("rejection_reason").like(ORPHAN)).select("line_no", *raw[t])
+               for t in ("orders", "order_items", "payments")}
+    stored = {t: store.read(t, version) for t in LOAD_ORDER}
+    maps = {t: loads.raw_id_key_map(lines[t], t) for t in ("customers", "products")}
+    now_found = classify_feeds(feeds, stored, tables=("customers", "products"))
+    for table in maps:
+        known = now_found[table].where(F.col("outcome") == loads.EXISTING)
+        maps[table] = _extended(maps[table], loads.raw_id_key_map(known, table))
+    # Of orders with the same raw id, those of the first attempt keep it.
+    for path in ledger.decided["orders"]:
+        attempt = loads.raw_id_key_map(store.spark.read.parquet(path), "orders")
+        maps["orders"] = _extended(maps["orders"], attempt) if "orders" in maps else attempt
+
+    load, decided = _Load(store, version, ledger, None), {}
+    inserted = {t: lines[t].where(F.col("outcome") == loads.INSERTED) for t in orphans}
+    try:
+        decided["orders"] = load.enter("orders", loads.classify_orders(
+            orphans["orders"], maps["customers"], next_id(stored["orders"])))[0]
+        maps["orders"] = _extended(maps["orders"], loads.raw_id_key_map(decided["orders"], "orders"))
+        decided["order_items"] = load.enter("order_items", loads.classify_order_items(
+            orphans["order_items"], maps["orders"], maps["products"], next_id(stored["order_items"]),
+            inserted["order_items"].select("_order_id", "_product_id")))[0]
+        load.update_totals()
+        decided["payments"] = load.enter("payments", loads.classify_payments(
+            orphans["payments"], maps["orders"], next_id(stored["payments"]), inserted["payments"].select(*loads.PAYMENT_KEY)))[0]
+    finally:
+        if decided:
+            write_reject_log(reject_log_frame(decided, raw), store.new_folder("loads/rejected_records"))
+    return feed_fates(decided)
+
+
+def feed_fates(classified: dict[str, DataFrame]) -> DataFrame:
+    """Every line of several feeds: ``source_table``, ``line_no``, ``outcome``, ``stored_id`` and ``rejection_reason``."""
+    parts = [loads.fates(classified[t], t).select(
+        F.lit(t).alias("source_table"), "line_no", "outcome", F.col(loads.ID_COLUMNS[t]).alias("stored_id"), "rejection_reason")
+        for t in LOAD_ORDER if t in classified]
+    return reduce(DataFrame.unionByName, parts)

@@ -2,15 +2,15 @@
 
 Every load follows the same plan:
 
-1. read the feed's text with its line order and derive typed values;
-2. resolve natural keys against the store (emails, titles) and foreign keys
-   against the parents' key maps of the same run;
-3. apply the table's rules in order; the first rule that holds names the
-   rejection reason. "First valid row wins" rules (one row per email, per
-   payment, per ``(order, product)``) are decided by an aggregate of the
-   earliest eligible line per key joined back to the rows;
-4. number the inserted rows consecutively after the highest stored id, in
-   line order.
+1. From the feed take only what decides a row's fate: its line number, its keys,
+   and whether its own values are sound. Natural keys are looked up in the store
+   (emails, titles) and foreign keys in the parents' key maps of the same run.
+2. "First valid row wins" rules (one row per email, per payment, per
+   ``(order, product)``) are decided among these narrow rows, and those to insert
+   are numbered consecutively after the highest stored id, in line order.
+3. The feed is read once more and gets the decisions by line number. Only here do
+   whole rows move. The table's rules, applied in order, name the first reason
+   that holds.
 
 The result of a load is a *classified* frame holding every feed row with its
 outcome (``inserted``, ``existing`` or ``rejected``), the stored id, the
@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from storeloom.functions.parse import is_json_object, parse_decimal, parse_integer, parse_timestamp
 from storeloom.functions.status import ORDER_STATUSES, PAYMENT_METHODS, availability_status
 from storeloom.functions.text import is_blank, normalize_lower, quoted_reason, shown, strip_space
-from storeloom.operators.dedup import first_claim, mark_repeats
+from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
 from storeloom.operators.keys import assign_ids, key_map, lookup_existing, resolve
+from storeloom.operators.ordering import materialize
 from storeloom.operators.rules import first_failure
 from storeloom.plans import specs
 
@@ -80,8 +81,13 @@ def _decide(df: DataFrame, branches: list[tuple[Column, str, Column | None]]) ->
             .withColumn("rejection_reason", reason))
 
 
-def _number(df: DataFrame, first_id: int, id_col: str) -> DataFrame:
-    return assign_ids(df, "line_no", first_id, id_col, where=F.col("outcome") == INSERTED)
+def _is_first(claim: str) -> Column:
+    return F.col(claim).isNull() | (F.col(claim) >= F.col("line_no"))
+
+
+def _sound(*rules: Column) -> Column:
+    """Whether none of the columns names a reason."""
+    return F.coalesce(*rules).isNull()
 
 
 # ---------------------------------------------------------------------------------------------
@@ -97,41 +103,43 @@ def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: i
     claimed by an earlier inserted row; phone over 20 characters; name over
     100 characters, address not a JSON object, created_at not a timestamp.
 
-    When the feed arrives in parts, ``earlier_lines`` holds the raw lines of
-    the earlier parts and ``earlier_emails`` (column ``_email``) the emails
+    When the feed arrives in parts, ``earlier_lines`` holds the content keys of
+    the earlier parts' lines and ``earlier_emails`` (column ``_email``) the emails
     their inserted rows claimed; ``first_id`` then continues after the ids
     those parts issued.
     """
-    raw = _raw_columns(feed)
-    f = feed.select("line_no", *raw,
-                    normalize_lower(F.col("email")).alias("_email"),
-                    parse_integer(F.col("id")).alias("_raw_id"),
-                    parse_timestamp(F.col("created_at")).alias("_created_at"))
-    f = mark_repeats(f, raw, "line_no", "_repeat", earlier_lines)
-    f = lookup_existing(f, "_email", stored_customers, normalize_lower(F.col("email")), "id", "_existing_id")
-    f = f.withColumn("_pre", first_failure([
-        (F.col("_repeat"), EXACT_DUPLICATE),
+    typed = feed.select("*", normalize_lower(F.col("email")).alias("_email"),
+                        parse_timestamp(F.col("created_at")).alias("_created_at"))
+    required = first_failure([
         (is_blank(F.col("name")), "missing required field: name"),
         (is_blank(F.col("email")), "missing required field: email"),
         (~F.col("_email").contains("@"), "invalid email format"),
-    ])).withColumn("_local", first_failure([
+    ])
+    own = first_failure([
         (F.length("phone") > specs.CUSTOMERS.max_length["phone"],
          F.concat(F.lit("phone exceeds VARCHAR(20) limit: '"), F.col("phone"), F.lit("'"))),
         (F.length("name") > specs.CUSTOMERS.max_length["name"], _violated("name")),
         (F.col("address").isNotNull() & ~is_json_object(F.col("address")), _violated("address")),
         (F.col("_created_at").isNull(), _violated("created_at")),
-    ]))
-    eligible = F.col("_pre").isNull() & F.col("_existing_id").isNull() & F.col("_local").isNull()
-    f = first_claim(f, ["_email"], "line_no", eligible, "_claim", earlier_emails)
+    ])
+    keys = typed.select("line_no", *content_keys(_raw_columns(feed)), F.when(required.isNull(), F.col("_email")).alias("_email"),
+                        _sound(required, own).alias("_sound"))
+    keys = materialize(lookup_existing(keys, "_email", stored_customers, normalize_lower(F.col("email")), "id", "_existing_id"))
+    # Repeats of a sound row are sound too, but never the first to claim its email.
+    eligible = F.col("_sound") & F.col("_existing_id").isNull()
+    decided = first_claim(mark_repeats(keys, "line_no", "_repeat", earlier_lines), ["_email"], "line_no", eligible, "_claim",
+                          earlier_emails)
+    decided = assign_ids(decided.select("line_no", "_existing_id", "_repeat", "_claim", eligible.alias("_eligible")), "line_no",
+                         first_id, "_new_id", where=F.col("_eligible") & ~F.col("_repeat") & _is_first("_claim"))
+    f = typed.withColumn("_required", required).withColumn("_own", own).join(decided.drop("_eligible"), "line_no")
     f = _decide(f, [
-        (F.col("_pre").isNotNull(), REJECTED, F.col("_pre")),
+        (F.col("_repeat"), REJECTED, F.lit(EXACT_DUPLICATE)),
+        (F.col("_required").isNotNull(), REJECTED, F.col("_required")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_EMAIL)),
-        (F.col("_local").isNotNull(), REJECTED, F.col("_local")),
+        (F.col("_own").isNotNull(), REJECTED, F.col("_own")),
     ])
-    f = _number(f, first_id, "_new_id")
-    return f.withColumn("customer_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING,
-                                                                     F.col("_existing_id"))))
+    return f.withColumn("customer_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING, F.col("_existing_id"))))
 
 
 def customer_rows(classified: DataFrame) -> DataFrame:
@@ -154,18 +162,14 @@ def classify_products(feed: DataFrame, stored_products: DataFrame, first_id: int
     price; then the first failing column constraint. Repeated new titles are
     all inserted.
     """
-    raw = _raw_columns(feed)
-    f = feed.select("line_no", *raw,
-                    strip_space(F.col("title")).alias("_title"),
-                    parse_integer(F.col("id")).alias("_raw_id"),
-                    parse_decimal(F.col("price"), 10, 2).alias("_price"),
-                    parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"),
-                    parse_integer(F.col("stock_quantity"), "int").alias("_stock"),
-                    parse_decimal(F.col("rating"), 3, 2).alias("_rating"),
-                    parse_integer(F.col("minimum_order_quantity"), "int").alias("_min_qty"),
-                    parse_timestamp(F.col("created_at")).alias("_created_at"))
-    f = lookup_existing(f, "_title", stored_products, strip_space(F.col("title")), "id", "_existing_id")
-    local = first_failure([
+    typed = feed.select("*", strip_space(F.col("title")).alias("_title"),
+                        parse_decimal(F.col("price"), 10, 2).alias("_price"),
+                        parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"),
+                        parse_integer(F.col("stock_quantity"), "int").alias("_stock"),
+                        parse_decimal(F.col("rating"), 3, 2).alias("_rating"),
+                        parse_integer(F.col("minimum_order_quantity"), "int").alias("_min_qty"),
+                        parse_timestamp(F.col("created_at")).alias("_created_at"))
+    own = first_failure([
         (F.col("_price").isNull(), quoted_reason("price missing or non-numeric (raw: '", F.col("price"), "')")),
         (F.col("_price") < 0, NEGATIVE_PRICE),
         (F.length("_title") > specs.PRODUCTS.max_length["title"], _violated("title")),
@@ -178,14 +182,16 @@ def classify_products(feed: DataFrame, stored_products: DataFrame, first_id: int
          _violated("minimum_order_quantity")),
         (F.col("_created_at").isNull(), _violated("created_at")),
     ])
-    f = _decide(f.withColumn("_local", local), [
+    keys = typed.select("line_no", "_title", (_sound(own) & ~is_blank(F.col("title"))).alias("_sound"))
+    found = lookup_existing(keys, "_title", stored_products, strip_space(F.col("title")), "id", "_existing_id")
+    decided = assign_ids(found.select("line_no", "_existing_id", "_sound"), "line_no", first_id, "_new_id",
+                         where=F.col("_sound") & F.col("_existing_id").isNull())
+    f = _decide(typed.withColumn("_own", own).join(decided.drop("_sound"), "line_no"), [
         (is_blank(F.col("title")), REJECTED, F.lit("missing required field: title")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
-        (F.col("_local").isNotNull(), REJECTED, F.col("_local")),
+        (F.col("_own").isNotNull(), REJECTED, F.col("_own")),
     ])
-    f = _number(f, first_id, "_new_id")
-    return f.withColumn("product_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING,
-                                                                    F.col("_existing_id"))))
+    return f.withColumn("product_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING, F.col("_existing_id"))))
 
 
 def product_rows(classified: DataFrame, now: datetime) -> DataFrame:
@@ -211,24 +217,26 @@ def classify_orders(feed: DataFrame, customer_map: DataFrame, first_id: int) ->
     customer not in this run's key map; order date not a timestamp. Inserted
     orders get the mapped customer, the normalised status and a zero total.
     """
-    raw = _raw_columns(feed)
-    f = feed.select("line_no", *raw,
-                    parse_integer(F.col("id")).alias("_raw_id"),
-                    parse_integer(F.col("customer_id")).alias("_customer_raw"),
-                    normalize_lower(F.col("status")).alias("_status"),
-                    parse_timestamp(F.col("order_date")).alias("_order_date"))
-    f = resolve(f, "_customer_raw", customer_map, "raw_id", "customer_id", "_customer_id")
-    reason = first_failure([
+    typed = feed.select("*", parse_integer(F.col("customer_id")).alias("_customer_raw"),
+                        normalize_lower(F.col("status")).alias("_status"), parse_timestamp(F.col("order_date")).alias("_order_date"))
+    first = first_failure([
         (is_blank(F.col("customer_id")), "missing required field: customer_id"),
         (F.col("_customer_raw").isNull(),
          F.concat(F.lit("customer_id not numeric:'"), F.col("customer_id"), F.lit("'"))),
         (~F.coalesce(F.col("_status").isin(*ORDER_STATUSES), F.lit(False)),
          quoted_reason("invalid status value: '", F.col("_status"))),
-        (F.col("_customer_id").isNull(), _orphan("customer_id", F.col("_customer_raw").cast("string"))),
-        (F.col("_order_date").isNull(), _violated("order_date")),
     ])
-    f = _decide(f.withColumn("_reason", reason), [(F.col("_reason").isNotNull(), REJECTED, F.col("_reason"))])
-    return _number(f, first_id, "order_id")
+    last = first_failure([(F.col("_order_date").isNull(), _violated("order_date"))])
+    keys = resolve(typed.select("line_no", "_customer_raw", _sound(first, last).alias("_sound")), "_customer_raw", customer_map,
+                   "raw_id", "customer_id", "_customer_id")
+    decided = assign_ids(keys.select("line_no", "_customer_id", "_sound"), "line_no", first_id, "order_id",
+                         where=F.col("_sound") & F.col("_customer_id").isNotNull())
+    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
+    return _decide(f, [
+        (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
+        (F.col("_customer_id").isNull(), REJECTED, _orphan("customer_id", F.col("_customer_raw").cast("string"))),
+        (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
+    ])
 
 
 def order_fates(classified: DataFrame) -> DataFrame:
@@ -254,40 +262,47 @@ def order_rows(classified: DataFrame) -> DataFrame:
 
 
 def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: DataFrame,
-                         first_id: int) -> DataFrame:
+                         first_id: int, earlier_pairs: DataFrame | None = None) -> DataFrame:
     """Every order-line feed row with its outcome, ``order_item_id`` and reason.
 
     Rules: quantity not an integer; quantity not positive; an id present but
     not an integer; order not mapped; product not mapped; unit price not a
     number >= 0; discount outside 0..100; the same mapped (order, product) as
     an earlier inserted line.
+
+    When the feed arrives in parts, ``earlier_pairs`` holds the stored orders and
+    products (``_order_id``, ``_product_id``) of lines inserted from earlier parts.
     """
-    raw = _raw_columns(feed)
-    f = feed.select("line_no", *raw,
-                    parse_integer(F.col("quantity"), "int").alias("_quantity"),
-                    parse_integer(F.col("order_id")).alias("_order_raw"),
-                    parse_integer(F.col("product_id")).alias("_product_raw"),
-                    parse_decimal(F.col("unit_price"), 10, 2).alias("_unit_price"),
-                    parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"))
-    f = resolve(f, "_order_raw", order_map, "raw_id", "order_id", "_order_id")
-    f = resolve(f, "_product_raw", product_map, "raw_id", "product_id", "_product_id")
-    local = first_failure([
+    typed = feed.select("*", parse_integer(F.col("quantity"), "int").alias("_quantity"),
+                        parse_integer(F.col("order_id")).alias("_order_raw"),
+                        parse_integer(F.col("product_id")).alias("_product_raw"),
+                        parse_decimal(F.col("unit_price"), 10, 2).alias("_unit_price"),
+                        parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"))
+    first = first_failure([
         (F.col("_quantity").isNull(), quoted_reason("quantity not an integer: '", F.col("quantity"))),
         (F.col("_quantity") <= 0, QUANTITY_NOT_POSITIVE),
         ((F.col("order_id").isNotNull() & F.col("_order_raw").isNull())
          | (F.col("product_id").isNotNull() & F.col("_product_raw").isNull()), IDS_NOT_NUMERIC),
-        (F.col("_order_id").isNull(), _orphan("order_id", shown(F.col("order_id")))),
-        (F.col("_product_id").isNull(), _orphan("product_id", shown(F.col("product_id")))),
+    ])
+    last = first_failure([
         (F.col("_unit_price").isNull() | (F.col("_unit_price") < 0), _violated("unit_price")),
         (F.col("_discount").isNull() | ~F.col("_discount").between(0, 100), _violated("discount_percentage")),
     ])
-    f = f.withColumn("_local", local)
-    f = first_claim(f, ["_order_id", "_product_id"], "line_no", F.col("_local").isNull(), "_claim")
-    f = _decide(f, [
-        (F.col("_local").isNotNull(), REJECTED, F.col("_local")),
+    keys = typed.select("line_no", "_order_raw", "_product_raw", _sound(first, last).alias("_sound"))
+    keys = resolve(keys, "_order_raw", order_map, "raw_id", "order_id", "_order_id")
+    keys = materialize(resolve(keys, "_product_raw", product_map, "raw_id", "product_id", "_product_id")
+                       .select("line_no", "_order_id", "_product_id", "_sound"))
+    eligible = F.col("_sound") & F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull()
+    decided = assign_ids(first_claim(keys, ["_order_id", "_product_id"], "line_no", eligible, "_claim", earlier_pairs),
+                         "line_no", first_id, "order_item_id", where=eligible & _is_first("_claim"))
+    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
+    return _decide(f, [
+        (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
+        (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
+        (F.col("_product_id").isNull(), REJECTED, _orphan("product_id", shown(F.col("product_id")))),
+        (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_ORDER_PRODUCT)),
     ])
-    return _number(f, first_id, "order_item_id")
 
 
 def order_item_fates(classified: DataFrame) -> DataFrame:
@@ -325,30 +340,32 @@ def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int,
     When the feed arrives in parts, ``earlier_payments`` holds the
     ``PAYMENT_KEY`` columns of payments inserted from earlier parts.
     """
-    raw = _raw_columns(feed)
-    f = feed.select("line_no", *raw,
-                    parse_decimal(F.col("amount"), 10, 2).alias("_amount"),
-                    normalize_lower(F.col("method")).alias("_method"),
-                    parse_integer(F.col("order_id")).alias("_order_raw"),
-                    parse_timestamp(F.col("payment_date")).alias("_paid_at"))
-    f = resolve(f, "_order_raw", order_map, "raw_id", "order_id", "_order_id")
-    local = first_failure([
+    typed = feed.select("*", parse_decimal(F.col("amount"), 10, 2).alias("_amount"),
+                        normalize_lower(F.col("method")).alias("_method"),
+                        parse_integer(F.col("order_id")).alias("_order_raw"),
+                        parse_timestamp(F.col("payment_date")).alias("_paid_at"))
+    first = first_failure([
         (F.col("_amount").isNull(), quoted_reason("amount missing or non-numeric (raw: '", F.col("amount"), "')")),
         (F.col("_amount") <= 0, AMOUNT_NOT_POSITIVE),
         (~F.coalesce(F.col("_method").isin(*PAYMENT_METHODS), F.lit(False)),
          quoted_reason("invalid payment method: '", F.col("_method"))),
         (F.col("order_id").isNotNull() & F.col("_order_raw").isNull(),
          F.concat(F.lit("order_id not numeric:'"), F.col("order_id"), F.lit("'"))),
-        (F.col("_order_id").isNull(), _orphan("order_id", shown(F.col("order_id")))),
-        (F.col("_paid_at").isNull(), _violated("payment_date")),
     ])
-    f = f.withColumn("_local", local)
-    f = first_claim(f, list(PAYMENT_KEY), "line_no", F.col("_local").isNull(), "_claim", earlier_payments)
-    f = _decide(f, [
+    last = first_failure([(F.col("_paid_at").isNull(), _violated("payment_date"))])
+    keys = materialize(resolve(typed.select("line_no", *PAYMENT_KEY, _sound(first, last).alias("_sound")), "_order_raw", order_map,
+                               "raw_id", "order_id", "_order_id"))
+    eligible = F.col("_sound") & F.col("_order_id").isNotNull()
+    decided = first_claim(keys, PAYMENT_KEY, "line_no", eligible, "_claim", earlier_payments)
+    decided = assign_ids(decided.select("line_no", "_order_id", "_claim", "_sound"), "line_no", first_id, "payment_id",
+                         where=eligible & _is_first("_claim"))
+    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
+    return _decide(f, [
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_PAYMENT)),
-        (F.col("_local").isNotNull(), REJECTED, F.col("_local")),
+        (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
+        (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
+        (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
     ])
-    return _number(f, first_id, "payment_id")
 
 
 def payment_fates(classified: DataFrame) -> DataFrame:

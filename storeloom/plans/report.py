@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeloom.plans import sales
+from storeloom.sources.files import write_file
 
 SECTION_TITLES = ("Revenue by Category", "Top 5 Customers by Spend", "Orders by Status",
                   "Month-over-Month Revenue")
 
+# Position of a section's closing empty line, behind all others.
+LAST = 2 ** 31 - 1
+
 CSV_FIELD_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -36,15 +40,12 @@ def _field(df: DataFrame, name: str) -> Column:
 def section_lines(section: int, title: str, report: DataFrame, order: list[Column]) -> DataFrame:
     """``(section, position, text)`` lines of one section; rows keep the report's order."""
     spark = report.sparkSession
-    head = spark.createDataFrame([(section, 1, f"# {title}"), (section, 2, ",".join(report.columns))],
+    head = spark.createDataFrame([(section, 1, f"# {title}"), (section, 2, ",".join(report.columns)), (section, LAST, "")],
                                  "section int, position int, text string")
     body = report.select(F.row_number().over(Window.orderBy(*order)).alias("_pos"),
                          _csv_line([_field(report, c) for c in report.columns]).alias("text"))
     body = body.select(F.lit(section).alias("section"), (F.col("_pos") + 2).cast("int").alias("position"), "text")
-    tail = body.agg(F.max("position").alias("p")).select(
-        F.lit(section).alias("section"), (F.coalesce(F.col("p"), F.lit(2)) + 1).cast("int").alias("position"),
-        F.lit("").alias("text"))
-    return head.unionByName(body).unionByName(tail)
+    return head.unionByName(body)
 
 
 def sales_report_lines(customers: DataFrame, products: DataFrame, orders: DataFrame,
@@ -66,5 +67,6 @@ def sales_report_lines(customers: DataFrame, products: DataFrame, orders: DataFr
 
 
 def write_sales_report(spark: SparkSession, lines: DataFrame, path: str) -> None:
-    """Write the document as one UTF-8 text file in ``path``, replacing an earlier one."""
-    lines.orderBy("line").coalesce(1).select("text").write.mode("overwrite").text(path)
+    """Write the document as one UTF-8 file at ``path``, replacing an earlier one whole."""
+    texts = [row.text for row in lines.orderBy("line").toLocalIterator()]
+    write_file(spark, path, "".join(f"{text}\n" for text in texts), replace=True)

@@ -41,9 +41,13 @@ def rounding_mismatch_orders(items: DataFrame) -> DataFrame:
 def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders table with ``total_amount`` replaced by the rounded line total where lines exist.
 
-    Orders without lines keep their stored total; the row count is unchanged.
+    Orders without lines keep their stored total; the row count is unchanged. A
+    total too large for the column is an error that names the order.
     """
-    totals = order_totals(items)
+    too_large = F.concat(F.lit("total of order "), F.col("order_id"), F.lit(" is too large: "), F.col("order_total"))
+    totals = order_totals(items).withColumn("order_total", F.when(
+        F.col("order_total") >= 10 ** (specs.MONEY.precision - specs.MONEY.scale), F.raise_error(too_large).cast("decimal(38,2)"))
+        .otherwise(F.col("order_total")))
     joined = orders.join(totals, orders["id"] == totals["order_id"], "left")
     updated = joined.withColumn("total_amount", F.coalesce(F.col("order_total"), F.col("total_amount")))
     return specs.conform(updated, specs.ORDERS)

@@ -30,6 +30,15 @@ STORE_TABLES = {
 # Load order: parents before children.
 LOAD_ORDER = ("customers", "products", "orders", "order_items", "payments")
 
+# The feeds that decide the fates of a feed's lines, in load order and with itself.
+LOADED_WITH = {
+    "customers": ("customers",),
+    "products": ("products",),
+    "orders": ("customers", "orders"),
+    "order_items": ("customers", "products", "orders", "order_items"),
+    "payments": ("customers", "orders", "payments"),
+}
+
 
 def dataset_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -51,10 +60,5 @@ def read_store_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def store_layout(folder: str) -> dict[str, list[str]]:
-    """Paths of the five stored tables in a folder, as a store layout."""
+    """Paths of the five stored tables in a folder, to make a store of."""
     return {table: [dataset_path(folder, name)] for table, name in STORE_TABLES.items()}
-
-
-def read_layout(spark: SparkSession, layout: dict[str, list[str]], table: str) -> DataFrame:
-    """Read a stored table from a store layout (a list of Parquet paths per table)."""
-    return spark.read.parquet(*layout[table])

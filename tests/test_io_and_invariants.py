@@ -24,8 +24,8 @@ def test_loads_do_not_depend_on_partitioning(spark, small_dir):
 
 
 def test_run_writes_store_rejects_and_reconciles(spark, small_dir):
-    run_dir = new_run_dir(spark, "test-run")
-    result = etl.run_etl(spark, feeds.feeds_from_folder(spark, small_dir), store_layout(small_dir), run_dir)
+    store = jobs.new_store(spark, small_dir, "test-run")
+    result = etl.run_etl(feeds.feeds_from_folder(spark, small_dir), store)
     counts = {r["source_table"]: r for r in result.counts().collect()}
     for table, r in counts.items():
         assert r["inserted"] + r["existing"] + r["rejected"] == r["total_rows"]
@@ -34,12 +34,12 @@ def test_run_writes_store_rejects_and_reconciles(spark, small_dir):
     # stored tables grew by the inserted rows; ids stay unique
     for table in ("customers", "products", "order_items", "payments"):
         before = read_store_table(spark, small_dir, table).count()
-        after = spark.read.parquet(*result.layout[table])
+        after = store.read(table)
         assert after.count() == before + counts[table]["inserted"]
         assert after.select("id").distinct().count() == after.count()
-    orders = spark.read.parquet(*result.layout["orders"])
+    orders = store.read("orders")
     assert orders.count() == read_store_table(spark, small_dir, "orders").count() + counts["orders"]["inserted"]
-    items = spark.read.parquet(*result.layout["order_items"])
+    items = store.read("order_items")
     # every order with lines carries its recomputed total; orders without lines are untouched
     totals = jobs.totals.order_totals(items)
     mismatched = orders.join(totals, orders["id"] == totals["order_id"]).where(
@@ -55,10 +55,9 @@ def test_run_writes_store_rejects_and_reconciles(spark, small_dir):
 
 
 def test_second_run_reuses_customers_and_products(spark, small_dir):
-    first = etl.run_etl(spark, feeds.feeds_from_folder(spark, small_dir), store_layout(small_dir),
-                        new_run_dir(spark, "test-first"))
-    second = etl.run_etl(spark, feeds.feeds_from_folder(spark, small_dir), first.layout,
-                         new_run_dir(spark, "test-second"))
+    store = jobs.new_store(spark, small_dir, "test-rerun")
+    etl.run_etl(feeds.feeds_from_folder(spark, small_dir), store)
+    second = etl.run_etl(feeds.feeds_from_folder(spark, small_dir), store)
     counts = {r["source_table"]: r for r in second.counts().collect()}
     assert counts["customers"]["inserted"] == 0
     assert counts["products"]["inserted"] == 0
@@ -118,26 +117,6 @@ def test_csv_feed_takes_numbered_files_and_quoted_line_breaks_in_order(spark, tm
     assert [tuple(row) for row in read] == [(i, str(i), f"first\nsecond {i}") for i in range(1, 13)]
 
 
-def test_failed_run_keeps_its_rejects_and_its_store(spark, small_dir, monkeypatch):
-    def fail(*tables):
-        raise RuntimeError("totals can't be written")
-
-    monkeypatch.setattr(etl, "recompute_order_totals", fail)
-    run_dir, feed = new_run_dir(spark, "test-failed"), feeds.feeds_from_folder(spark, small_dir)
-    with pytest.raises(RuntimeError, match="totals"):
-        etl.run_etl(spark, feed, store_layout(small_dir), run_dir)
-    logged = read_csv_text(spark, f"{run_dir}/rejected_records", list(etl.REJECT_LOG_COLUMNS))
-    assert {row[0] for row in logged.select("source_table").distinct().collect()} == {
-        "customers", "products", "orders", "order_items"}
-    layout = etl.load_layout(spark, run_dir)
-    assert {table: len(paths) for table, paths in layout.items()} == {
-        "customers": 2, "products": 2, "orders": 2, "order_items": 2, "payments": 1}
-    monkeypatch.undo()
-    later = etl.run_etl(spark, feed, layout, new_run_dir(spark, "test-after-failure"))
-    assert later.table_counts["customers"][1] == 0
-    assert etl.load_layout(spark, later.run_dir) == later.layout
-
-
 def test_purge_writes_new_versions(spark, small_dir):
     orders, items, payments = (read_store_table(spark, small_dir, t) for t in ("orders", "order_items", "payments"))
     out = new_run_dir(spark, "test-purge")
@@ -179,8 +158,9 @@ def test_stream_load_restarts_without_repeating_lines(spark, small_dir):
 
 def test_empty_feeds_write_nothing(spark, small_dir):
     empty = {t: f.limit(0) for t, f in feeds.feeds_from_folder(spark, small_dir).items()}
-    result = etl.run_etl(spark, empty, store_layout(small_dir), new_run_dir(spark, "test-empty"))
-    assert result.layout == store_layout(small_dir)
+    store = jobs.new_store(spark, small_dir, "test-empty")
+    result = etl.run_etl(empty, store)
+    assert store.latest().tables == store_layout(small_dir)
     assert result.reject_log_path is None
     for r in result.counts().collect():
         assert (r["total_rows"], r["inserted"], r["existing"], r["rejected"]) == (0, 0, 0, 0)

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storeloom.operators.dedup import first_claim, mark_repeats
+from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
 from storeloom.operators.ordering import max_before, number_in_order
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -47,8 +47,8 @@ def test_max_before(spark, rows, width):
 @SETTINGS
 @given(rows=rows_strategy)
 def test_mark_repeats(spark, rows):
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["line_no"]: r["rep"] for r in mark_repeats(df, ["k", "v"], "line_no", "rep").collect()}
+    df = spark.createDataFrame(rows, SCHEMA).select("line_no", *content_keys(["k", "v"]))
+    got = {r["line_no"]: r["rep"] for r in mark_repeats(df, "line_no", "rep").collect()}
     seen, expected = set(), {}
     for line, k, v, _, _ in sorted(rows):
         expected[line] = (k, v) in seen

@@ -86,13 +86,12 @@ def test_sales_report_is_written_as_one_file(spark, sf_dir):
     stored = {t: read_store_table(spark, sf_dir, t) for t in ("customers", "products", "orders", "order_items")}
     lines = report.sales_report_lines(stored["customers"], stored["products"], stored["orders"],
                                       stored["order_items"])
-    path = f"{new_run_dir(spark, 'test-report')}/doc"
-    report.write_sales_report(spark, lines, path)
-    files = [f for f in spark.read.text(path).inputFiles()]
-    assert len(files) == 1
-    with open(files[0].removeprefix("file:"), encoding="utf-8") as fh:
-        written = fh.read().split("\n")
-    assert written[:-1] == [r["text"] for r in lines.orderBy("line").collect()]
+    path = f"{new_run_dir(spark, 'test-report')}/report.csv"
+    for _ in range(2):
+        report.write_sales_report(spark, lines, path)
+        with open(path.removeprefix("file:"), encoding="utf-8") as fh:
+            written = fh.read().split("\n")
+        assert written[:-1] == [r["text"] for r in lines.orderBy("line").collect()]
 
 
 def test_payment_basis_sample(spark, sf_dir):
