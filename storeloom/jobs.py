@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.plans import etl, feeds, loads, product_updates, report, sales, sketches, store_ops, totals
+from storeloom.plans import etl, feeds, loads, product_updates, report, sales, sketches, specs, store_ops, totals
 from storeloom.operators.keys import next_id
 from storeloom.operators.ordering import materialize
 from storeloom.session import new_run_dir, shared_dir
 from storeloom.streaming import aggregates as stream_aggregates
 from storeloom.streaming import loads as stream_loads
 from storeloom.streaming import replay
+from storeloom.sources.csv_io import read_csv_feed
 from storeloom.sources.store import Store
 from storeloom.sources.tables import LOADED_WITH, STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
 
@@ -233,6 +234,20 @@ def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_store(spark, store.place)
 
 
+def load_csv_feeds(places: dict[str, str], store: Store) -> DataFrame:
+    """Load the five feeds from headered CSV files into ``store``; every record's fate.
+
+    ``places`` has a file or folder for each table. The text is read once and kept
+    in the store, so that positions are settled before the rules run.
+    """
+    delivered = store.new_folder("deliveries")
+    kept = {table: etl.persist_table(store.spark, read_csv_feed(
+        store.spark, place, specs.SPECS[table].schema.names, f"{delivered}/{table}"), f"{delivered}/{table}/feed")
+        for table, place in places.items()}
+    run = etl.run_etl(kept, store)
+    return etl.feed_fates(run.classified).withColumnRenamed("line_no", "position")
+
+
 def update_products(spark: SparkSession, folder: str) -> DataFrame:
     """Bring stored products up to date from the product feed; the products after the update."""
     store = new_store(spark, folder, "update-products")

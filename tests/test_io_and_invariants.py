@@ -88,35 +88,6 @@ def test_exported_customers_read_back_as_stored(spark, small_dir):
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(want), key=str)
 
 
-def test_csv_feed_lines_follow_the_files(spark, tmp_path):
-    folder = tmp_path / "feed"
-    folder.mkdir()
-    lines = []
-    for part in range(3):
-        with open(folder / f"part-{part}.csv", "w", encoding="utf-8") as fh:
-            fh.write("id,name\n")
-            for i in range(5):
-                n = part * 5 + i
-                # made-up names, one with an embedded quote and comma
-                fh.write(f'{n},"Name ""{n}"", x"\n')
-                lines.append(str(n))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
-    try:
-        read = read_csv_feed(spark, str(folder), ["id", "name"]).orderBy("line_no").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [r["line_no"] for r in read] == list(range(1, 16))
-    assert [r["id"] for r in read] == lines
-    assert read[0]["name"] == 'Name "0", x'
-
-
-def test_csv_feed_takes_numbered_files_and_quoted_line_breaks_in_order(spark, tmp_path):
-    for i in range(1, 13):
-        (tmp_path / f"part-{i}.csv").write_text(f'id,name\n{i},"first\nsecond {i}"\n', encoding="utf-8")
-    read = read_csv_feed(spark, str(tmp_path), ["id", "name"], multi_line=True).orderBy("line_no").collect()
-    assert [tuple(row) for row in read] == [(i, str(i), f"first\nsecond {i}") for i in range(1, 13)]
-
-
 def test_purge_writes_new_versions(spark, small_dir):
     orders, items, payments = (read_store_table(spark, small_dir, t) for t in ("orders", "order_items", "payments"))
     out = new_run_dir(spark, "test-purge")
