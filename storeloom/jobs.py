@@ -120,12 +120,18 @@ def _load(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, str,
     """
     run_dir = new_run_dir(spark, f"load-{table}")
     written = _classified(spark, folder, table, run_dir)
-    appended = etl.persist_table(spark, etl.stored_rows(written, table), f"{run_dir}/appended/{table}")
+    appended = _write_outcome(written, table, read_feed(spark, folder, table).columns, run_dir)
+    return loads.fates(written, table), run_dir, appended
+
+
+def _write_outcome(written: DataFrame, table: str, feed_columns: list[str], run_dir: str) -> DataFrame:
+    """Write the stored rows, key map and rejects of classified lines; the stored rows."""
+    appended = etl.persist_table(written.sparkSession, etl.stored_rows(written, table), f"{run_dir}/appended/{table}")
     if table in ("customers", "products", "orders"):
         loads.raw_id_key_map(written, table).write.mode("errorifexists").parquet(f"{run_dir}/key_map")
-    raw = [c for c in read_feed(spark, folder, table).columns if c != "line_no"]
+    raw = [c for c in feed_columns if c != "line_no"]
     etl.write_reject_log(loads.rejects(written, table, raw), f"{run_dir}/rejected_records")
-    return loads.fates(written, table), run_dir, appended
+    return appended
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +139,15 @@ def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder, "customers")[0]
 
 
+def load_customers_csv(spark: SparkSession, path: str, stored: DataFrame) -> DataFrame:
+    """Load customers delivered as headered CSV files into ``stored``; the fate of every line."""
+    run_dir = new_run_dir(spark, "load-customers-csv")
+    feed = etl.persist_table(spark, read_csv_feed(spark, path, specs.CUSTOMERS.schema.names, run_dir), f"{run_dir}/feed")
+    written = etl.persist_table(spark, loads.classify_customers(feed, stored, next_id(stored)), f"{run_dir}/classified/customers")
+    _write_outcome(written, "customers", feed.columns, run_dir)
+    return loads.fates(written, "customers")
+
+
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of every product feed line: inserted, existing (stored title) or rejected with a reason."""
     return _load(spark, folder, "products")[0]
