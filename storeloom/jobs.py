@@ -559,7 +559,7 @@ def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order feed as a stream against the customer key map; every line's fate."""
     if read_feed(spark, folder, "orders").isEmpty():
         return load_orders(spark, folder)
-    customer_map = materialize(loads.raw_id_key_map(_classified_customers(spark, folder), "customers"))
+    customer_map = materialize(loads.raw_id_key_map(_classified(spark, folder, "customers"), "customers"))
     return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
                          "stream-orders", needs_history=False)
 
@@ -568,7 +568,7 @@ def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the payment feed as a stream, repeats of earlier accepted payments rejected; every line's fate."""
     if read_feed(spark, folder, "payments").isEmpty():
         return load_payments(spark, folder)
-    order_map = materialize(loads.raw_id_key_map(_classified_orders(spark, folder), "orders"))
+    order_map = materialize(loads.raw_id_key_map(_classified(spark, folder, "orders"), "orders"))
     return _stream_fates(spark, folder, "payments", stream_loads.payment_classifier(order_map),
                          loads.payment_rows, "stream-payments")
 
