@@ -43,7 +43,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The faster encoder fails on some hundred thousand white-space characters in a row.
-LONG_SPACE = re.compile(r"\s{50000}")
+LONG_SPACE = 50_000
 
 # Ranks of up to so many tasks and lengths are sent to all executors, so that token ids aren't shuffled.
 MOST_SENT_RANKS = 1_000_000
@@ -77,7 +77,7 @@ def _tokenizer(definition: str) -> Tokenizer:
 def encode(vocabulary: Vocabulary, data: bytes) -> np.ndarray:
     """Token ids of a text, closed by the end token; a special token's text becomes that token."""
     encoding, text = _encoding(vocabulary.ranks), data.decode()
-    if LONG_SPACE.search(text):
+    if len(text) >= LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
         ids = _tokenizer(vocabulary.definition).encode(text, add_special_tokens=False).ids
     elif any(token in text for token in SPECIAL_TOKENS):
         ids = encoding.encode(text, allowed_special="all")
