@@ -4,8 +4,10 @@
 that order. Each child resolves its parents through the key maps of this load
 only. A feed's decided lines are written once, which fixes its ids and is what its
 children build on. The rows to store are written next, and one commit adds them to
-the store together with the fates of their lines. When any order line is loaded,
-every order's total is recomputed over all stored lines, as a commit of its own.
+the store together with the fates of their lines. When any order line is loaded, the
+totals of orders are brought up to date, as a commit of its own: those with lines
+stored since this was last done are summed again, and only files with an order
+whose total changed are written anew.
 The reject log covers every feed that was decided, also when a later step fails,
 and is not written when nothing was rejected.
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from storeloom.operators.keys import next_id
 from storeloom.plans import loads
-from storeloom.plans.totals import recompute_order_totals
+from storeloom.plans.totals import changed_totals, with_totals
 from storeloom.sources.csv_io import write_csv
 from storeloom.sources.store import Ledger, Store, Version
 from storeloom.sources.tables import LOAD_ORDER
@@ -157,12 +159,16 @@ class _Load:
         return written, counts
 
     def update_totals(self) -> None:
-        """Give every order with lines its recomputed total, if lines were stored since this was last done."""
+        """Bring the totals of orders up to date with all stored lines, if this load stored any."""
         if self.ledger.totals_due:
-            path = self.store.new_folder("orders")
+            folder = self.store.new_folder("orders")
             orders, items = (self.store.read(table, self.version) for table in ("orders", "order_items"))
-            recompute_order_totals(orders, items).write.mode("errorifexists").parquet(path)
-            self._commit({"orders": [path]}, Ledger(self.ledger.decided))
+            lines = self.version.tables["order_items"]
+            new_items = self.store.spark.read.parquet(*(path for path in lines if path not in self.version.totalled))
+            changes = persist_table(self.store.spark, changed_totals(orders, items, new_items), f"{folder}/changes")
+            paths = self.store.merged("orders", self.version, changes, with_totals, f"{folder}/merged")
+            self.version = self.store.commit(self.version, {"orders": paths}, Ledger(self.ledger.decided), lines)
+            self.ledger = self.version.ledger
 
 
 def decided_lines(store: Store, ledger: Ledger, table: str) -> DataFrame:

@@ -3,16 +3,11 @@
 A load only maps feed rows with a known title to the stored product. Here such a
 row also gives the product its values, if it is valid and newer than the product.
 
-Stored files are never changed. Those that hold an updated product are written
-anew, as a merge of their rows with the updates; all others stay in the next
-version of the table as they are.
+Only files that hold an updated product are written anew.
 """
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +39,6 @@ def merge(products: DataFrame, updates: DataFrame) -> DataFrame:
         name: F.when(F.col("new").isNotNull(), value).otherwise(F.col(name)) for name, value in new.items()}), specs.PRODUCTS)
 
 
-def _plain(file: str) -> str:
-    """A file's address in one spelling: Spark writes it with one or three slashes, and escaped."""
-    return re.sub("^([a-z0-9]+):/+", r"\1:/", unquote(file))
-
-
 def update_products(feed: DataFrame, store: Store) -> int:
     """Apply the feed to the store's products; the number of products that changed."""
     version = store.latest()
@@ -57,10 +47,5 @@ def update_products(feed: DataFrame, store: Store) -> int:
     updates = store.spark.read.parquet(f"{folder}/updates")
     number = updates.count()
     if number:
-        held_in = stored.select("id", F.col("_metadata.file_path").alias("file"))
-        changed = {_plain(row.file) for row in held_in.join(updates, "id", "left_semi").select("file").distinct().collect()}
-        files = [unquote(file) for file in stored.inputFiles()]
-        to_merge = [file for file in files if _plain(file) in changed]
-        merge(store.spark.read.schema(stored.schema).parquet(*to_merge), updates).write.parquet(f"{folder}/merged")
-        store.commit(version, {"products": [*(file for file in files if file not in to_merge), f"{folder}/merged"]})
+        store.commit(version, {"products": store.merged("products", version, updates, merge, f"{folder}/merged")})
     return number

@@ -38,18 +38,38 @@ def rounding_mismatch_orders(items: DataFrame) -> DataFrame:
             .withColumn("difference", (F.col("invoice_total") - F.col("order_total")).cast("decimal(38,2)")))
 
 
+def _storable_totals(items: DataFrame) -> DataFrame:
+    """``order_totals``, where a total too large for the stored column is an error that names the order."""
+    too_large = F.concat(F.lit("total of order "), F.col("order_id"), F.lit(" is too large: "), F.col("order_total"))
+    return order_totals(items).withColumn("order_total", F.when(
+        F.col("order_total") >= 10 ** (specs.MONEY.precision - specs.MONEY.scale), F.raise_error(too_large).cast("decimal(38,2)"))
+        .otherwise(F.col("order_total")))
+
+
 def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders table with ``total_amount`` replaced by the rounded line total where lines exist.
 
     Orders without lines keep their stored total; the row count is unchanged. A
     total too large for the column is an error that names the order.
     """
-    too_large = F.concat(F.lit("total of order "), F.col("order_id"), F.lit(" is too large: "), F.col("order_total"))
-    totals = order_totals(items).withColumn("order_total", F.when(
-        F.col("order_total") >= 10 ** (specs.MONEY.precision - specs.MONEY.scale), F.raise_error(too_large).cast("decimal(38,2)"))
-        .otherwise(F.col("order_total")))
-    joined = orders.join(totals, orders["id"] == totals["order_id"], "left")
-    updated = joined.withColumn("total_amount", F.coalesce(F.col("order_total"), F.col("total_amount")))
+    totals = _storable_totals(items).select(F.col("order_id").alias("id"), "order_total")
+    return with_totals(orders, totals)
+
+
+def changed_totals(orders: DataFrame, items: DataFrame, new_items: DataFrame) -> DataFrame:
+    """``id`` and ``order_total`` of the orders with ``new_items`` whose stored total is no longer right.
+
+    ``items`` holds all lines, the new ones included. Lines of other orders are dropped before any are summed.
+    """
+    concerned = items.join(new_items.select("order_id").distinct(), "order_id", "left_semi")
+    totals = _storable_totals(concerned).withColumnRenamed("order_id", "id")
+    return (totals.join(orders.select("id", "total_amount"), "id")
+            .where(~F.col("total_amount").eqNullSafe(F.col("order_total"))).drop("total_amount"))
+
+
+def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """The orders table with the ``order_total`` of ``totals`` where it has the order's ``id``."""
+    updated = orders.join(totals, "id", "left").withColumn("total_amount", F.coalesce("order_total", "total_amount"))
     return specs.conform(updated, specs.ORDERS)
 
 

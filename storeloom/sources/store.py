@@ -6,6 +6,9 @@ version, so they see all of a commit or nothing of it, also while a job writes o
 after it died. Data that no version lists was never stored. If two jobs commit on
 top of the same version, the second one fails and leaves the store as it is.
 
+Stored files are never changed. To change rows, the files that hold them are
+written anew, and all others stay in the next version as they are.
+
 A version also holds the ledger of the latest load: for each feed already
 decided, the files with every line's fate. Rows are appended in the same commit
 that enters their lines' fates, so a line is stored at most once, however often a
@@ -15,10 +18,14 @@ load is started again.
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeloom.sources.files import file_names, read_file, write_file
 
@@ -40,9 +47,17 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Version:
+    """The tables' paths, the latest load, and the paths of order lines that the orders' totals cover."""
+
     number: int
     tables: dict[str, list[str]]
     ledger: Ledger | None = None
+    totalled: list[str] = field(default_factory=list)
+
+
+def _plain(file: str) -> str:
+    """A file's address in one spelling: Spark writes it with one or three slashes, and escaped."""
+    return re.sub("^([a-z0-9]+):/+", r"\1:/", unquote(file))
 
 
 class Store:
@@ -67,11 +82,14 @@ class Store:
         if not names:
             raise FileNotFoundError(f"no store at {self.place}")
         found = json.loads(read_file(self.spark, f"{self.place}/versions/{max(names)}"))
-        return Version(found["number"], found["tables"], Ledger(**found["ledger"]) if found["ledger"] else None)
+        return Version(found["number"], found["tables"], Ledger(**found["ledger"]) if found["ledger"] else None,
+                       found["totalled"])
 
-    def commit(self, based_on: Version, tables: dict[str, list[str]], ledger: Ledger | None = None) -> Version:
+    def commit(self, based_on: Version, tables: dict[str, list[str]], ledger: Ledger | None = None,
+               totalled: list[str] | None = None) -> Version:
         """Make the version after ``based_on``, with the given tables changed."""
-        return self._write(Version(based_on.number + 1, based_on.tables | tables, ledger or based_on.ledger))
+        return self._write(Version(based_on.number + 1, based_on.tables | tables, ledger or based_on.ledger,
+                                   based_on.totalled if totalled is None else totalled))
 
     def read(self, table: str, version: Version | None = None) -> DataFrame:
         return self.spark.read.parquet(*(version or self.latest()).tables[table])
@@ -79,3 +97,19 @@ class Store:
     def new_folder(self, name: str) -> str:
         """An unused folder for a job's data inside the store."""
         return f"{self.place}/{name}-{uuid4().hex[:12]}"
+
+    def merged(self, table: str, version: Version, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+               folder: str) -> list[str]:
+        """The table's paths after ``merge(rows, changes)`` was applied to the files with an ``id`` of ``changes``.
+
+        The new files go to ``folder``. Only their names, never rows, pass through the driver.
+        """
+        stored = self.read(table, version)
+        held_in = stored.select("id", F.col("_metadata.file_path").alias("file"))
+        changed = {_plain(row.file) for row in held_in.join(changes, "id", "left_semi").select("file").distinct().collect()}
+        files = [unquote(file) for file in stored.inputFiles()]
+        to_merge = [file for file in files if _plain(file) in changed]
+        if not to_merge:
+            return version.tables[table]
+        merge(self.spark.read.schema(stored.schema).parquet(*to_merge), changes).write.mode("errorifexists").parquet(folder)
+        return [*(file for file in files if file not in to_merge), folder]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storeloom import jobs
 from storeloom.plans import etl, feeds, product_updates
+from storeloom.plans.totals import recompute_order_totals
 from storeloom.session import new_run_dir
 from storeloom.sources.csv_io import read_csv_text
 from storeloom.sources.store import Store
@@ -55,7 +56,7 @@ def test_a_stopped_load_is_finished_as_if_it_had_never_stopped(spark, small_dir,
         raise RuntimeError("stopped")
 
     if stop_at == "totals":
-        monkeypatch.setattr(etl, "recompute_order_totals", stop)
+        monkeypatch.setattr(etl, "changed_totals", stop)
         broken = fed
     else:
         # Fails while the lines are being written.
@@ -111,6 +112,19 @@ def test_an_order_total_too_large_names_its_order(spark):
     assert store.read("orders").first().total_amount == Decimal("0.00")
 
 
+def test_totals_are_kept_up_with_new_lines_alone(spark, small_dir):
+    fed = feeds.feeds_from_folder(spark, small_dir)
+    store = jobs.new_store(spark, small_dir, "test-totals")
+    for _ in range(2):
+        before = store.latest()
+        etl.run_etl(fed, store)
+        orders, items = store.read("orders"), store.read("order_items")
+        assert sorted(spark_rows(orders), key=str) == sorted(spark_rows(recompute_order_totals(orders, items)), key=str)
+        assert store.latest().totalled == store.latest().tables["order_items"]
+    # The second load only adds orders and lines of their own, so the files of earlier orders stay.
+    assert set(store.read("orders", before).inputFiles()) < set(orders.inputFiles())
+
+
 def test_orphans_are_loaded_once_their_parents_are_found(spark):
     """Raw customer 2 and product 8 are rejected at first, but share email and title with rows that get stored."""
     long_phone = "1" * 21
