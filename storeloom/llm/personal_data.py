@@ -28,7 +28,7 @@ LEAST_SCORE = 0.8
 LEAST_SEEDS = 3.0
 LEAST_SHARE = 0.5
 SETTLED = 0.001
-CONTEXT = 40
+PATTERN_WORDS = 2
 
 # Possessive repeats and the look-behind keep matching linear in the text's length.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -61,16 +61,16 @@ def _known(text: Column) -> dict[str, Column]:
         return F.when(F.length(digits).between(13, 19), _passes_luhn(digits)).otherwise(False)
 
     return {
-        "email": spans.find(text, EMAIL, CONTEXT),
-        "ip": F.filter(spans.find(text, ADDRESS, CONTEXT), lambda span: span["text"].rlike(
+        "email": spans.find(text, EMAIL, PATTERN_WORDS),
+        "ip": F.filter(spans.find(text, ADDRESS, PATTERN_WORDS), lambda span: span["text"].rlike(
             rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        "card": F.filter(spans.find(text, CARD, CONTEXT), valid_card),
-        "phone": F.filter(spans.find(text, PHONE, CONTEXT), lambda span: F.length(_digits(span["text"])).between(9, 15)),
+        "card": F.filter(spans.find(text, CARD, PATTERN_WORDS), valid_card),
+        "phone": F.filter(spans.find(text, PHONE, PATTERN_WORDS), lambda span: F.length(_digits(span["text"])).between(9, 15)),
     }
 
 
 def _unknown(text: Column) -> Column:
-    return F.filter(spans.find(text, IDENTIFIER, CONTEXT), lambda span: F.length(_digits(span["text"])) >= 4)
+    return F.filter(spans.find(text, IDENTIFIER, PATTERN_WORDS), lambda span: F.length(_digits(span["text"])) >= 4)
 
 
 def _apart(unknown: Column, known: Column) -> Column:
@@ -95,11 +95,6 @@ def _apart(unknown: Column, known: Column) -> Column:
     return spans.with_value(F.array_sort(F.concat(listed(known, True), listed(unknown, False))), alone)
 
 
-def _pattern(before: Column) -> Column:
-    """The last two words before an identifier, in lower case; null if there are fewer."""
-    return F.nullif(F.regexp_extract(F.lower(before), r"(?:^|\s)(\S+\s+\S+\s*)$", 1), F.lit(""))
-
-
 def score_identifiers(edges: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Scores of the identifiers in ``edges`` (``pattern``, ``identifier``, ``seed`` 1 or 0), seeds left out."""
     edges = save(edges.groupBy("pattern", "identifier").agg(F.max("seed").cast("double").alias("score"),
@@ -132,7 +127,7 @@ def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
 
     def edges(column: Column, seed: int) -> DataFrame:
         return found.select(F.explode(column).alias("span")).select(
-            _pattern(F.col("span.before")).alias("pattern"), F.col("span.text").alias("identifier"),
+            F.nullif(F.lower("span.before"), F.lit("")).alias("pattern"), F.col("span.text").alias("identifier"),
             F.lit(seed).alias("seed")).where("pattern IS NOT NULL")
 
     accepted = score_identifiers(edges(known, 1).unionByName(edges(F.col("unknown"), 0)), least_score).where(

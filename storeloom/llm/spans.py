@@ -46,15 +46,23 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return with_value(values, lambda own: F.when(F.size(own) > 0, in_blocks(own)).otherwise(own))
 
 
-def find(text: Column, pattern: str, context: int = 0) -> Column:
-    """All matches as an array of ``start``, ``end``, ``text`` and up to ``context`` characters ``before``.
+def _last_words(text: Column, words: int) -> Column:
+    """The last words of a text with the white space around them; empty if there are fewer."""
+    # Read backwards, they are found in time proportional to their own length.
+    return F.reverse(F.regexp_extract(F.reverse(text), rf"^\s*+\S++(?:\s++\S++){{{words - 1}}}", 0))
+
+
+def find(text: Column, pattern: str, words_before: int = 0) -> Column:
+    """All matches as an array of ``start``, ``end``, ``text`` and the last ``words_before`` words ``before`` it.
+
+    Those words lie behind the match before; if there are fewer, ``before`` is empty.
 
     The texts between the matches come from splitting at the same pattern, so
     adding up lengths gives each match its place.
     """
     def place(gaps: Column, matches: Column) -> Column:
         lengths = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.char_length(gap) + F.char_length(match))
-        before = (lambda i: F.right(F.get(gaps, i), F.lit(context))) if context else (lambda i: F.lit(""))
+        before = (lambda i: _last_words(F.get(gaps, i), words_before)) if words_before else (lambda i: F.lit(""))
         return with_value(running(lengths, lambda a, b: a + b), lambda ends: F.transform(matches, lambda match, i: F.struct(
             (F.get(ends, i) - F.char_length(match)).alias("start"), F.get(ends, i).alias("end"), match.alias("text"),
             before(i).alias("before"))))

@@ -248,6 +248,16 @@ def test_personal_data_teaches_its_contexts(spark):
     assert all(len(found[i].email) == 1 for i in range(12)) and found[16].email == []
 
 
+def test_contexts_are_whole_words_of_any_length(spark):
+    """Made-up identifiers behind two contexts that differ only far ahead of them."""
+    known, other = (f"{letter * 60}code is-{'x' * 50}" for letter in "ab")
+    texts = [f"the {known} {i}person@mail.example" for i in range(12)]
+    texts += [f"the {known} QX-448812", f"the {other} QX-993377", f"alone QX-115599 {' ' * 100_000}{known} \t ZZ-448813"]
+    found = {row.doc_id: [span.text for span in row.other] for row in personal_data.find_personal_data(
+        make(spark, [(i, text, "s") for i, text in enumerate(texts)])).collect()}
+    assert [found[i] for i in (12, 13, 14)] == [["QX-448812"], [], []]
+
+
 def test_identifier_scores_settle(spark):
     # Made-up identifiers: half of context a is known; b and c are reached over it; few of d are known.
     edges = [("a", f"seed{i}", 1) for i in range(100)] + [("a", f"new{i}", 0) for i in range(100)]
