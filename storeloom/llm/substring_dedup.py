@@ -93,6 +93,10 @@ def _spans(ids: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarra
                                        pa.array(last, pa.int32())], names=["id", "key", "first", "last"])
 
 
+def _repeated(windows: Windows) -> pa.RecordBatch | None:
+    return windows.take(windows.repeats()).spans()
+
+
 def _windows(words: list[bytes], ids: np.ndarray, keys: np.ndarray, starts: np.ndarray,
              lengths: np.ndarray, width: int) -> tuple[Windows, np.ndarray, np.ndarray]:
     """Windows of runs of words that stand one after another in ``words``; also their places and the word hashes."""
@@ -150,8 +154,9 @@ def _pack(rows: list[tuple[int, int, list[bytes]]], buckets: int, width: int) ->
 def repeated_spans(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """Runs of windows that occur earlier: ``id``, ``key`` (of the text), ``first`` and ``last`` window.
 
-    Each task packs chunks of about a million words; each bucket task keeps the
-    distinct windows of its share, so memory follows ``spark.sql.shuffle.partitions``.
+    Each task packs chunks of about a million words. Spark sorts the packed rows by
+    bucket, on disk if need be, and a task keeps the distinct windows of one bucket
+    at a time. There are ``BUCKETS_PER_PARTITION`` for each of ``spark.sql.shuffle.partitions``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = BUCKETS_PER_PARTITION * partitions
@@ -173,9 +178,13 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        parts, held, distinct = [], 0, 0
+        parts, held, distinct, open_bucket = [], 0, 0, None
         for batch in batches:
-            for row in range(len(batch)):
+            for row, bucket in enumerate(batch.column(0).to_pylist()):
+                if bucket != open_bucket:
+                    if parts and (spans := _repeated(Windows.concat(parts))) is not None:
+                        yield spans
+                    parts, held, distinct, open_bucket = [], 0, 0, bucket
                 ids, keys, starts, lengths = (batch.column(i)[row].values.to_numpy() for i in (1, 2, 3, 4))
                 packed = batch.column(5)[row].as_py()
                 if packed is None:
@@ -191,14 +200,13 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW) -> DataFrame:
                         yield spans
                     parts = [windows.take(~later)]
                     held = distinct = len(parts[0])
-        if parts:
-            windows = Windows.concat(parts)
-            if (spans := windows.take(windows.repeats()).spans()) is not None:
-                yield spans
+        if parts and (spans := _repeated(Windows.concat(parts))) is not None:
+            yield spans
 
     return (docs.select(F.coalesce("doc_id", F.lit(NO_ID)), text_key(), "text")
             .mapInArrow(pack, _PACKED)
             .repartition(partitions, "bucket")
+            .sortWithinPartitions("bucket")
             .mapInArrow(merge, "id long, key long, first int, last int"))
 
 
