@@ -21,7 +21,6 @@ from storeloom.operators.ordering import materialize
 from storeloom.session import new_run_dir, shared_dir
 from storeloom.streaming import aggregates as stream_aggregates
 from storeloom.streaming import loads as stream_loads
-from storeloom.streaming import replay
 from storeloom.sources.csv_io import read_csv_feed
 from storeloom.sources.store import Store
 from storeloom.sources.tables import LOADED_WITH, STORE_TABLES, dataset_path, read_feed, read_store_table, store_layout
@@ -518,15 +517,6 @@ def export_payments_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------------- streams
 
-# Feed lines in one batch of an ordered stream; the number of batches grows with the feed.
-STREAM_LINES = 250_000
-
-
-def _stream_feed(spark: SparkSession, folder: str, table: str, run_dir: str) -> DataFrame:
-    feed = read_feed(spark, folder, table)
-    replay.stage_in_order(feed, f"{run_dir}/arrivals", -(-feed.count() // STREAM_LINES))
-    return replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema)
-
 
 def _stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stored table as a file stream; the table is one Parquet file or a folder of them."""
@@ -536,41 +526,32 @@ def _stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(stored.schema).parquet(f"{path[:-1]}*" if one_file else path)
 
 
-def _stream_fates(spark: SparkSession, folder: str, table: str, classifier, rows, name: str,
+def _stream_fates(spark: SparkSession, folder: str, table: str, arrivals: DataFrame, classifier, rows,
                   needs_history: bool = True) -> DataFrame:
-    run_dir = new_run_dir(spark, name)
-    batches = _stream_feed(spark, folder, table, run_dir)
-    stored = read_store_table(spark, folder, table)
-    raw = [c for c in batches.columns if c != "line_no"]
-    stream_loads.stream_load(batches, table, classifier, rows, next_id(stored), f"{run_dir}/out",
-                             f"{run_dir}/checkpoint", raw, needs_history)
+    run_dir = new_run_dir(spark, f"stream-{table}")
+    raw = [c for c in arrivals.columns if c != "line_no"]
+    stream_loads.stream_load(arrivals, table, classifier, rows, next_id(read_store_table(spark, folder, table)),
+                             f"{run_dir}/out", f"{run_dir}/checkpoint", raw, needs_history)
     return loads.fates(stream_loads.classified_output(spark, f"{run_dir}/out"), table)
 
 
-def stream_load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the customer feed as a stream of line-ordered batches; every line's fate."""
-    if read_feed(spark, folder, "customers").isEmpty():
-        return load_customers(spark, folder)
+def stream_load_customers(spark: SparkSession, folder: str, arrivals: DataFrame) -> DataFrame:
+    """Load customers from a stream of feed lines in line order; every line's fate."""
     classifier = stream_loads.customer_classifier(read_store_table(spark, folder, "customers"))
-    return _stream_fates(spark, folder, "customers", classifier, loads.customer_rows, "stream-customers")
+    return _stream_fates(spark, folder, "customers", arrivals, classifier, loads.customer_rows)
 
 
-def stream_load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the order feed as a stream against the customer key map; every line's fate."""
-    if read_feed(spark, folder, "orders").isEmpty():
-        return load_orders(spark, folder)
+def stream_load_orders(spark: SparkSession, folder: str, arrivals: DataFrame) -> DataFrame:
+    """Load orders from a stream of feed lines in line order, against the customer key map; every line's fate."""
     customer_map = materialize(loads.raw_id_key_map(_classified(spark, folder, "customers"), "customers"))
-    return _stream_fates(spark, folder, "orders", stream_loads.order_classifier(customer_map), loads.order_rows,
-                         "stream-orders", needs_history=False)
+    return _stream_fates(spark, folder, "orders", arrivals, stream_loads.order_classifier(customer_map), loads.order_rows,
+                         needs_history=False)
 
 
-def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the payment feed as a stream, repeats of earlier accepted payments rejected; every line's fate."""
-    if read_feed(spark, folder, "payments").isEmpty():
-        return load_payments(spark, folder)
+def stream_load_payments(spark: SparkSession, folder: str, arrivals: DataFrame) -> DataFrame:
+    """Load payments from a stream of feed lines in line order, repeats of accepted ones rejected; every line's fate."""
     order_map = materialize(loads.raw_id_key_map(_classified(spark, folder, "orders"), "orders"))
-    return _stream_fates(spark, folder, "payments", stream_loads.payment_classifier(order_map),
-                         loads.payment_rows, "stream-payments")
+    return _stream_fates(spark, folder, "payments", arrivals, stream_loads.payment_classifier(order_map), loads.payment_rows)
 
 
 def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

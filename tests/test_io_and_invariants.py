@@ -11,7 +11,6 @@ from storeloom.session import new_run_dir
 from storeloom.sources.csv_io import read_csv_feed, read_csv_text, write_csv
 from storeloom.sources.tables import read_feed, read_store_table, store_layout
 from storeloom.streaming import loads as stream_loads
-from storeloom.streaming import replay
 from tests.compare import spark_rows
 
 
@@ -102,22 +101,32 @@ def test_purge_writes_new_versions(spark, small_dir):
     assert new_items.count() == items.count() - sum(r["lines_deleted"] for r in plan.collect())
 
 
+def arrive(feed, run_dir, number, first, last):
+    lines = feed.where(F.col("line_no").between(first, last))
+    lines.coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-{number}")
+
+
+def arrivals(feed, run_dir):
+    stream = feed.sparkSession.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
+    return stream.parquet(f"{run_dir}/arrivals/chunk-*")
+
+
 def test_stream_load_restarts_without_repeating_lines(spark, small_dir):
     feed = read_feed(spark, small_dir, "customers")
     store = read_store_table(spark, small_dir, "customers")
     run_dir = new_run_dir(spark, "test-stream-restart")
     first_half = feed.where(F.col("line_no") <= 130)
-    replay.stage_in_order(first_half, f"{run_dir}/arrivals", 2)
+    arrive(feed, run_dir, 0, 0, 65)
+    arrive(feed, run_dir, 1, 66, 130)
     raw = [c for c in feed.columns if c != "line_no"]
     classify = stream_loads.customer_classifier(store)
     args = ("customers", classify, loads.customer_rows, 1000, f"{run_dir}/out", f"{run_dir}/checkpoint", raw)
-    stream_loads.stream_load(replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema), *args)
+    stream_loads.stream_load(arrivals(feed, run_dir), *args)
     assert stream_loads.classified_output(spark, f"{run_dir}/out").count() == first_half.count()
     # more lines arrive; a new query over the same checkpoint picks up only those
-    rest = feed.where(F.col("line_no") > 130)
-    for k, chunk in enumerate((rest.where(F.col("line_no") <= 200), rest.where(F.col("line_no") > 200)), start=2):
-        chunk.coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-{k:06d}")
-    stream_loads.stream_load(replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema), *args)
+    arrive(feed, run_dir, 2, 131, 200)
+    arrive(feed, run_dir, 3, 201, 10**9)
+    stream_loads.stream_load(arrivals(feed, run_dir), *args)
     streamed = stream_loads.classified_output(spark, f"{run_dir}/out")
     assert streamed.count() == feed.count()
     batch = loads.classify_customers(feed, store, 1000)
@@ -144,11 +153,11 @@ def test_stream_load_refuses_lines_out_of_order(spark, small_dir):
     feed = read_feed(spark, small_dir, "orders")
     run_dir = new_run_dir(spark, "test-stream-order")
     # later lines are delivered first, then earlier ones
-    feed.where(F.col("line_no") > 500).coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-000000")
-    feed.where(F.col("line_no") <= 500).coalesce(1).write.parquet(f"{run_dir}/arrivals/chunk-000001")
+    arrive(feed, run_dir, 0, 501, 10**9)
+    arrive(feed, run_dir, 1, 0, 500)
     cmap = spark.createDataFrame([], "raw_id bigint, customer_id bigint")
     raw = [c for c in feed.columns if c != "line_no"]
     with pytest.raises(StreamingQueryException, match="not after line"):
-        stream_loads.stream_load(replay.read_staged(spark, f"{run_dir}/arrivals", feed.schema), "orders",
+        stream_loads.stream_load(arrivals(feed, run_dir), "orders",
                                  stream_loads.order_classifier(cmap), loads.order_rows, 1, f"{run_dir}/out",
                                  f"{run_dir}/checkpoint", raw, needs_history=False)
