@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storeloom.session import ensure_checkpoint_dir
 
-BUCKET_WIDTH = 1 << 16
+BUCKET_WIDTH = 1 << 14
 
 
 def _bucket(order_col: str, width: int) -> Column:
@@ -44,6 +47,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _with_offsets(df: DataFrame, order_col: str, where: Column | None, bucket_width: int) -> DataFrame:
+    """The rows with ``_bucket``, ``_selected`` and ``_before``, the number of selected rows in earlier buckets."""
+    selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
+                .withColumn("_selected", selected.cast("int")))
+    counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
+    offsets = _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
+    return bucketed.join(offsets, "_bucket")
+
+
 def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: str,
                     where: Column | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Add ``out_col`` = ``first_value``, ``first_value + 1``, ... in ``order_col`` order.
@@ -53,20 +66,38 @@ def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: st
     counts, then ranks), so it is materialised first rather than computed twice;
     pass only the columns that are needed.
     """
-    selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
-                .withColumn("_selected", selected.cast("int")))
-    counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
-    offsets = _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
     in_bucket = (Window.partitionBy("_bucket").orderBy(order_col)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = bucketed.withColumn("_rank", F.sum("_selected").over(in_bucket))
+    ranked = _with_offsets(df, order_col, where, bucket_width).withColumn("_rank", F.sum("_selected").over(in_bucket))
     number = (F.lit(first_value) + F.col("_before") + F.col("_rank") - 1).cast("bigint")
-    return (ranked.join(offsets, "_bucket")
-            .withColumn(out_col, F.when(F.col("_selected") == 1, number))
+    return (ranked.withColumn(out_col, F.when(F.col("_selected") == 1, number))
             .drop("_bucket", "_before", "_rank", "_selected"))
 
 
+def join_numbered(rows: DataFrame, df: DataFrame, order_col: str, first_value: int, out_col: str,
+                  where: Column | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """``rows`` joined on ``order_col`` with ``df``, which is numbered as by ``number_in_order``.
+
+    Both sides move once, by bucket. Rows that follow each other stay together, which makes them small
+    when compressed. A task holds one bucket of both at a time.
+    """
+    counted = _with_offsets(df, order_col, where, bucket_width)
+    # New columns, since both sides may come from the same rows.
+    counted = counted.toDF(*counted.columns)
+    columns = [*rows.columns, *(c for c in df.columns if c != order_col), out_col]
+
+    def join_bucket(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by(order_col)
+        chosen = right["_selected"].to_numpy() == 1
+        numbers = first_value - 1 + right["_before"].to_numpy() + np.cumsum(chosen)
+        right = right.drop(["_bucket", "_selected", "_before"]).append_column(out_col, pa.array(numbers, pa.int64(), mask=~chosen))
+        return left.drop(["_bucket"]).join(right, order_col, join_type="inner", use_threads=False).sort_by(order_col).select(columns)
+
+    schema = T.StructType([*rows.schema, *(f for f in df.schema if f.name != order_col), T.StructField(out_col, T.LongType())])
+    bucketed = rows.withColumn("_bucket", _bucket(order_col, bucket_width))
+    return bucketed.groupBy("_bucket").cogroup(counted.groupBy("_bucket")).applyInArrow(join_bucket, schema)
+
+
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over all rows earlier in ``order_col`` order.

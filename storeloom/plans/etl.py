@@ -113,10 +113,10 @@ def classify_feeds(feeds: dict[str, DataFrame], stored: dict[str, DataFrame],
 
 
 def write_reject_log(log: DataFrame, path: str) -> bool:
-    """Write the reject log as a headered CSV folder; write nothing when there are no rejects."""
+    """Write the reject log as a headered CSV folder, compressed by gzip; write nothing when there are no rejects."""
     if log.isEmpty():
         return False
-    write_csv(log, path)
+    write_csv(log, path, compression="gzip")
     return True
 
 
@@ -162,10 +162,11 @@ class _Load:
         """Bring the totals of orders up to date with all stored lines, if this load stored any."""
         if self.ledger.totals_due:
             folder = self.store.new_folder("orders")
-            orders, items = (self.store.read(table, self.version) for table in ("orders", "order_items"))
-            lines = self.version.tables["order_items"]
-            new_items = self.store.spark.read.parquet(*(path for path in lines if path not in self.version.totalled))
-            changes = persist_table(self.store.spark, changed_totals(orders, items, new_items), f"{folder}/changes")
+            lines, read = self.version.tables["order_items"], self.store.spark.read
+            new = [path for path in lines if path not in self.version.totalled]
+            earlier = [path for path in lines if path not in new]
+            changes = persist_table(self.store.spark, changed_totals(
+                self.store.read("orders", self.version), read.parquet(*new), read.parquet(*earlier) if earlier else None), f"{folder}/changes")
             paths = self.store.merged("orders", self.version, changes, with_totals, f"{folder}/merged")
             self.version = self.store.commit(self.version, {"orders": paths}, Ledger(self.ledger.decided), lines)
             self.ledger = self.version.ledger

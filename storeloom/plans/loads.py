@@ -9,13 +9,15 @@ Every load follows the same plan:
    ``(order, product)``) are decided among these narrow rows, and those to insert
    are numbered consecutively after the highest stored id, in line order.
 3. The feed is read once more and gets the decisions by line number. Only here do
-   whole rows move. The table's rules, applied in order, name the first reason
-   that holds.
+   whole rows move, as raw text, which is typed again after that. The table's
+   rules, applied in order, name the first reason that holds.
 
 The result of a load is a *classified* frame holding every feed row with its
 outcome (``inserted``, ``existing`` or ``rejected``), the stored id, the
 reason and the typed values. The fates, the rows to append, the rejects and
-the key map are all projections of that one frame.
+the key map are all projections of that one frame. Orders, lines and payments
+keep their raw text only where one of these needs it, and typed values only if
+they are inserted.
 
 Key maps only cover the current run: a child pointing at a stored parent
 that is not in this run's feed is an orphan. Re-running a load over the same
@@ -34,8 +36,8 @@ from storeloom.functions.parse import is_json_object, parse_decimal, parse_integ
 from storeloom.functions.status import ORDER_STATUSES, PAYMENT_METHODS, availability_status
 from storeloom.functions.text import is_blank, normalize_lower, quoted_reason, shown, strip_space
 from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
-from storeloom.operators.keys import assign_ids, key_map, lookup_existing, resolve
-from storeloom.operators.ordering import materialize
+from storeloom.operators.keys import key_map, lookup_existing, resolve
+from storeloom.operators.ordering import join_numbered, materialize
 from storeloom.operators.rules import first_failure
 from storeloom.plans import specs
 
@@ -90,6 +92,16 @@ def _sound(*rules: Column) -> Column:
     return F.coalesce(*rules).isNull()
 
 
+def _needed(classified: DataFrame, raw: list[str], kept: tuple[str, ...], typed: list[str], id_col: str) -> DataFrame:
+    """Classified lines with ``raw`` text only where rejected and ``typed`` values only where inserted.
+
+    Columns in ``kept`` keep their text in all lines.
+    """
+    rejected = F.col("outcome") == REJECTED
+    return classified.select("line_no", *(F.col(c) if c in kept else F.when(rejected, F.col(c)).alias(c) for c in raw),
+                             *(F.when(~rejected, F.col(c)).alias(c) for c in typed), id_col, "outcome", "rejection_reason")
+
+
 # ---------------------------------------------------------------------------------------------
 # customers
 
@@ -108,8 +120,7 @@ def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: i
     their inserted rows claimed; ``first_id`` then continues after the ids
     those parts issued.
     """
-    typed = feed.select("*", normalize_lower(F.col("email")).alias("_email"),
-                        parse_timestamp(F.col("created_at")).alias("_created_at"))
+    typed = {"_email": normalize_lower(F.col("email")), "_created_at": parse_timestamp(F.col("created_at"))}
     required = first_failure([
         (is_blank(F.col("name")), "missing required field: name"),
         (is_blank(F.col("email")), "missing required field: email"),
@@ -122,24 +133,24 @@ def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: i
         (F.col("address").isNotNull() & ~is_json_object(F.col("address")), _violated("address")),
         (F.col("_created_at").isNull(), _violated("created_at")),
     ])
-    keys = typed.select("line_no", *content_keys(_raw_columns(feed)), F.when(required.isNull(), F.col("_email")).alias("_email"),
+    keys = feed.withColumns(typed).select("line_no", *content_keys(_raw_columns(feed)), F.when(required.isNull(), F.col("_email")).alias("_email"),
                         _sound(required, own).alias("_sound"))
     keys = materialize(lookup_existing(keys, "_email", stored_customers, normalize_lower(F.col("email")), "id", "_existing_id"))
     # Repeats of a sound row are sound too, but never the first to claim its email.
     eligible = F.col("_sound") & F.col("_existing_id").isNull()
     decided = first_claim(mark_repeats(keys, "line_no", "_repeat", earlier_lines), ["_email"], "line_no", eligible, "_claim",
                           earlier_emails)
-    decided = assign_ids(decided.select("line_no", "_existing_id", "_repeat", "_claim", eligible.alias("_eligible")), "line_no",
-                         first_id, "_new_id", where=F.col("_eligible") & ~F.col("_repeat") & _is_first("_claim"))
-    f = typed.withColumn("_required", required).withColumn("_own", own).join(decided.drop("_eligible"), "line_no")
-    f = _decide(f, [
+    f = join_numbered(feed, decided.select("line_no", "_existing_id", "_repeat", "_claim", eligible.alias("_eligible")), "line_no",
+                      first_id, "_new_id", where=F.col("_eligible") & ~F.col("_repeat") & _is_first("_claim"))
+    f = _decide(f.withColumns(typed).withColumns({"_required": required, "_own": own}), [
         (F.col("_repeat"), REJECTED, F.lit(EXACT_DUPLICATE)),
         (F.col("_required").isNotNull(), REJECTED, F.col("_required")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_EMAIL)),
         (F.col("_own").isNotNull(), REJECTED, F.col("_own")),
     ])
-    return f.withColumn("customer_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING, F.col("_existing_id"))))
+    return (f.withColumn("customer_id", F.coalesce("_new_id", F.when(F.col("outcome") == EXISTING, F.col("_existing_id"))))
+            .drop("_eligible", "_existing_id", "_repeat", "_claim", "_new_id", "_required", "_own"))
 
 
 def customer_rows(classified: DataFrame) -> DataFrame:
@@ -162,13 +173,13 @@ def classify_products(feed: DataFrame, stored_products: DataFrame, first_id: int
     price; then the first failing column constraint. Repeated new titles are
     all inserted.
     """
-    typed = feed.select("*", strip_space(F.col("title")).alias("_title"),
-                        parse_decimal(F.col("price"), 10, 2).alias("_price"),
-                        parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"),
-                        parse_integer(F.col("stock_quantity"), "int").alias("_stock"),
-                        parse_decimal(F.col("rating"), 3, 2).alias("_rating"),
-                        parse_integer(F.col("minimum_order_quantity"), "int").alias("_min_qty"),
-                        parse_timestamp(F.col("created_at")).alias("_created_at"))
+    typed = {"_title": strip_space(F.col("title")),
+             "_price": parse_decimal(F.col("price"), 10, 2),
+             "_discount": parse_decimal(F.col("discount_percentage"), 5, 2),
+             "_stock": parse_integer(F.col("stock_quantity"), "int"),
+             "_rating": parse_decimal(F.col("rating"), 3, 2),
+             "_min_qty": parse_integer(F.col("minimum_order_quantity"), "int"),
+             "_created_at": parse_timestamp(F.col("created_at"))}
     own = first_failure([
         (F.col("_price").isNull(), quoted_reason("price missing or non-numeric (raw: '", F.col("price"), "')")),
         (F.col("_price") < 0, NEGATIVE_PRICE),
@@ -182,11 +193,11 @@ def classify_products(feed: DataFrame, stored_products: DataFrame, first_id: int
          _violated("minimum_order_quantity")),
         (F.col("_created_at").isNull(), _violated("created_at")),
     ])
-    keys = typed.select("line_no", "_title", (_sound(own) & ~is_blank(F.col("title"))).alias("_sound"))
+    keys = feed.withColumns(typed).select("line_no", "_title", (_sound(own) & ~is_blank(F.col("title"))).alias("_sound"))
     found = lookup_existing(keys, "_title", stored_products, strip_space(F.col("title")), "id", "_existing_id")
-    decided = assign_ids(found.select("line_no", "_existing_id", "_sound"), "line_no", first_id, "_new_id",
-                         where=F.col("_sound") & F.col("_existing_id").isNull())
-    f = _decide(typed.withColumn("_own", own).join(decided.drop("_sound"), "line_no"), [
+    f = join_numbered(feed, found.select("line_no", "_existing_id", "_sound"), "line_no", first_id, "_new_id",
+                      where=F.col("_sound") & F.col("_existing_id").isNull())
+    f = _decide(f.withColumns(typed).withColumn("_own", own), [
         (is_blank(F.col("title")), REJECTED, F.lit("missing required field: title")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
         (F.col("_own").isNotNull(), REJECTED, F.col("_own")),
@@ -217,8 +228,8 @@ def classify_orders(feed: DataFrame, customer_map: DataFrame, first_id: int) ->
     customer not in this run's key map; order date not a timestamp. Inserted
     orders get the mapped customer, the normalised status and a zero total.
     """
-    typed = feed.select("*", parse_integer(F.col("customer_id")).alias("_customer_raw"),
-                        normalize_lower(F.col("status")).alias("_status"), parse_timestamp(F.col("order_date")).alias("_order_date"))
+    typed = {"_customer_raw": parse_integer(F.col("customer_id")), "_status": normalize_lower(F.col("status")),
+             "_order_date": parse_timestamp(F.col("order_date"))}
     first = first_failure([
         (is_blank(F.col("customer_id")), "missing required field: customer_id"),
         (F.col("_customer_raw").isNull(),
@@ -227,16 +238,17 @@ def classify_orders(feed: DataFrame, customer_map: DataFrame, first_id: int) ->
          quoted_reason("invalid status value: '", F.col("_status"))),
     ])
     last = first_failure([(F.col("_order_date").isNull(), _violated("order_date"))])
-    keys = resolve(typed.select("line_no", "_customer_raw", _sound(first, last).alias("_sound")), "_customer_raw", customer_map,
+    keys = resolve(feed.withColumns(typed).select("line_no", "_customer_raw", _sound(first, last).alias("_sound")), "_customer_raw", customer_map,
                    "raw_id", "customer_id", "_customer_id")
-    decided = assign_ids(keys.select("line_no", "_customer_id", "_sound"), "line_no", first_id, "order_id",
-                         where=F.col("_sound") & F.col("_customer_id").isNotNull())
-    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
-    return _decide(f, [
+    f = join_numbered(feed, keys.select("line_no", "_customer_id", "_sound"), "line_no", first_id, "order_id",
+                      where=F.col("_sound") & F.col("_customer_id").isNotNull())
+    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_customer_id").isNull(), REJECTED, _orphan("customer_id", F.col("_customer_raw").cast("string"))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
     ])
+    # Later feeds refer to orders by their raw id.
+    return _needed(f, _raw_columns(feed), ("id",), ["_customer_id", "_order_date", "_status"], "order_id")
 
 
 def order_fates(classified: DataFrame) -> DataFrame:
@@ -273,11 +285,11 @@ def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: Dat
     When the feed arrives in parts, ``earlier_pairs`` holds the stored orders and
     products (``_order_id``, ``_product_id``) of lines inserted from earlier parts.
     """
-    typed = feed.select("*", parse_integer(F.col("quantity"), "int").alias("_quantity"),
-                        parse_integer(F.col("order_id")).alias("_order_raw"),
-                        parse_integer(F.col("product_id")).alias("_product_raw"),
-                        parse_decimal(F.col("unit_price"), 10, 2).alias("_unit_price"),
-                        parse_decimal(F.col("discount_percentage"), 5, 2).alias("_discount"))
+    typed = {"_quantity": parse_integer(F.col("quantity"), "int"),
+             "_order_raw": parse_integer(F.col("order_id")),
+             "_product_raw": parse_integer(F.col("product_id")),
+             "_unit_price": parse_decimal(F.col("unit_price"), 10, 2),
+             "_discount": parse_decimal(F.col("discount_percentage"), 5, 2)}
     first = first_failure([
         (F.col("_quantity").isNull(), quoted_reason("quantity not an integer: '", F.col("quantity"))),
         (F.col("_quantity") <= 0, QUANTITY_NOT_POSITIVE),
@@ -288,21 +300,21 @@ def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: Dat
         (F.col("_unit_price").isNull() | (F.col("_unit_price") < 0), _violated("unit_price")),
         (F.col("_discount").isNull() | ~F.col("_discount").between(0, 100), _violated("discount_percentage")),
     ])
-    keys = typed.select("line_no", "_order_raw", "_product_raw", _sound(first, last).alias("_sound"))
+    keys = feed.withColumns(typed).select("line_no", "_order_raw", "_product_raw", _sound(first, last).alias("_sound"))
     keys = resolve(keys, "_order_raw", order_map, "raw_id", "order_id", "_order_id")
     keys = materialize(resolve(keys, "_product_raw", product_map, "raw_id", "product_id", "_product_id")
                        .select("line_no", "_order_id", "_product_id", "_sound"))
     eligible = F.col("_sound") & F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull()
-    decided = assign_ids(first_claim(keys, ["_order_id", "_product_id"], "line_no", eligible, "_claim", earlier_pairs),
-                         "line_no", first_id, "order_item_id", where=eligible & _is_first("_claim"))
-    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
-    return _decide(f, [
+    f = join_numbered(feed, first_claim(keys, ["_order_id", "_product_id"], "line_no", eligible, "_claim", earlier_pairs),
+                      "line_no", first_id, "order_item_id", where=eligible & _is_first("_claim"))
+    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
         (F.col("_product_id").isNull(), REJECTED, _orphan("product_id", shown(F.col("product_id")))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_ORDER_PRODUCT)),
     ])
+    return _needed(f, _raw_columns(feed), (), ["_order_id", "_product_id", "_quantity", "_unit_price", "_discount"], "order_item_id")
 
 
 def order_item_fates(classified: DataFrame) -> DataFrame:
@@ -340,10 +352,10 @@ def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int,
     When the feed arrives in parts, ``earlier_payments`` holds the
     ``PAYMENT_KEY`` columns of payments inserted from earlier parts.
     """
-    typed = feed.select("*", parse_decimal(F.col("amount"), 10, 2).alias("_amount"),
-                        normalize_lower(F.col("method")).alias("_method"),
-                        parse_integer(F.col("order_id")).alias("_order_raw"),
-                        parse_timestamp(F.col("payment_date")).alias("_paid_at"))
+    typed = {"_amount": parse_decimal(F.col("amount"), 10, 2),
+             "_method": normalize_lower(F.col("method")),
+             "_order_raw": parse_integer(F.col("order_id")),
+             "_paid_at": parse_timestamp(F.col("payment_date"))}
     first = first_failure([
         (F.col("_amount").isNull(), quoted_reason("amount missing or non-numeric (raw: '", F.col("amount"), "')")),
         (F.col("_amount") <= 0, AMOUNT_NOT_POSITIVE),
@@ -353,19 +365,21 @@ def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int,
          F.concat(F.lit("order_id not numeric:'"), F.col("order_id"), F.lit("'"))),
     ])
     last = first_failure([(F.col("_paid_at").isNull(), _violated("payment_date"))])
-    keys = materialize(resolve(typed.select("line_no", *PAYMENT_KEY, _sound(first, last).alias("_sound")), "_order_raw", order_map,
-                               "raw_id", "order_id", "_order_id"))
+    keys = materialize(resolve(feed.withColumns(typed).select("line_no", *PAYMENT_KEY, _sound(first, last).alias("_sound")), "_order_raw",
+                               order_map, "raw_id", "order_id", "_order_id"))
     eligible = F.col("_sound") & F.col("_order_id").isNotNull()
     decided = first_claim(keys, PAYMENT_KEY, "line_no", eligible, "_claim", earlier_payments)
-    decided = assign_ids(decided.select("line_no", "_order_id", "_claim", "_sound"), "line_no", first_id, "payment_id",
-                         where=eligible & _is_first("_claim"))
-    f = typed.withColumn("_first", first).withColumn("_last", last).join(decided.drop("_sound"), "line_no")
-    return _decide(f, [
+    f = join_numbered(feed, decided.select("line_no", "_order_id", "_claim", "_sound"), "line_no", first_id, "payment_id",
+                      where=eligible & _is_first("_claim"))
+    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
         (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_PAYMENT)),
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
     ])
+    # Repeats are found by the raw method and date of inserted payments.
+    return _needed(f, _raw_columns(feed), PAYMENT_KEY,
+                   ["_order_raw", "_amount", "_order_id", "_paid_at", "_method"], "payment_id")
 
 
 def payment_fates(classified: DataFrame) -> DataFrame:

@@ -38,10 +38,10 @@ def rounding_mismatch_orders(items: DataFrame) -> DataFrame:
             .withColumn("difference", (F.col("invoice_total") - F.col("order_total")).cast("decimal(38,2)")))
 
 
-def _storable_totals(items: DataFrame) -> DataFrame:
+def _storable(totals: DataFrame) -> DataFrame:
     """``order_totals``, where a total too large for the stored column is an error that names the order."""
     too_large = F.concat(F.lit("total of order "), F.col("order_id"), F.lit(" is too large: "), F.col("order_total"))
-    return order_totals(items).withColumn("order_total", F.when(
+    return totals.withColumn("order_total", F.when(
         F.col("order_total") >= 10 ** (specs.MONEY.precision - specs.MONEY.scale), F.raise_error(too_large).cast("decimal(38,2)"))
         .otherwise(F.col("order_total")))
 
@@ -52,17 +52,23 @@ def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     Orders without lines keep their stored total; the row count is unchanged. A
     total too large for the column is an error that names the order.
     """
-    totals = _storable_totals(items).select(F.col("order_id").alias("id"), "order_total")
+    totals = _storable(order_totals(items)).select(F.col("order_id").alias("id"), "order_total")
     return with_totals(orders, totals)
 
 
-def changed_totals(orders: DataFrame, items: DataFrame, new_items: DataFrame) -> DataFrame:
+def changed_totals(orders: DataFrame, new_items: DataFrame, earlier_items: DataFrame | None = None) -> DataFrame:
     """``id`` and ``order_total`` of the orders with ``new_items`` whose stored total is no longer right.
 
-    ``items`` holds all lines, the new ones included. Lines of other orders are dropped before any are summed.
+    ``earlier_items`` holds all other lines. Those outside the new lines' range of orders are not even read where
+    files tell their ranges, and the rest is summed in the same pass as the new lines.
     """
-    concerned = items.join(new_items.select("order_id").distinct(), "order_id", "left_semi")
-    totals = _storable_totals(concerned).withColumnRenamed("order_id", "id")
+    lines = new_items.withColumn("_new", F.lit(True))
+    if earlier_items is not None:
+        lowest, highest = new_items.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = earlier_items.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
+        lines = lines.unionByName(in_range.withColumn("_new", F.lit(False)))
+    sums = lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"), F.max("_new").alias("_new")).where("_new")
+    totals = _storable(sums.select(F.col("order_id"), round_money(F.col("revenue")).alias("order_total"))).withColumnRenamed("order_id", "id")
     return (totals.join(orders.select("id", "total_amount"), "id")
             .where(~F.col("total_amount").eqNullSafe(F.col("order_total"))).drop("total_amount"))
 

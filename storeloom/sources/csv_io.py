@@ -113,9 +113,9 @@ def read_csv_feed(spark: SparkSession, path: str, columns: list[str], work_dir:
         "line_no", *(F.nullif(F.col(f"fields.{c}"), F.lit("")).alias(c) for c in columns))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write a headered CSV folder; NULL is an empty field, an empty string is ``""``."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeloom.plans import loads, sales
-from storeloom.plans.totals import invoice_totals, order_totals
+from storeloom.plans.totals import changed_totals, invoice_totals, order_totals
 from tests.feeds import feed, stored
 
 LONG_PHONE = "+1 (555) 010-0199 ext. 1234"
@@ -216,3 +217,25 @@ def test_empty_feed_gives_empty_key_map(spark, no_customers):
     assert loads.raw_id_key_map(classified, "customers").count() == 0
     counts = loads.outcome_counts(classified, "customers").collect()[0]
     assert (counts["total_rows"], counts["inserted"], counts["existing"], counts["rejected"]) == (0, 0, 0, 0)
+
+
+def test_classified_orders_keep_raw_text_only_where_it_is_needed(spark):
+    rows = [{"id": "1", "customer_id": "5", "total_amount": "9"}, {"id": "2", "customer_id": "6", "total_amount": "9"}]
+    cmap = spark.createDataFrame([(5, 50)], "raw_id bigint, customer_id bigint")
+    inserted, orphan = loads.classify_orders(feed(spark, "orders", rows), cmap, 1).orderBy("line_no").collect()
+    assert (inserted["outcome"], inserted["id"], inserted["order_date"], inserted["total_amount"]) == ("inserted", "1", None, None)
+    assert (orphan["outcome"], orphan["customer_id"], orphan["total_amount"], orphan["_status"]) == ("rejected", "6", "9", None)
+
+
+def test_changed_totals_sum_earlier_lines_of_the_same_orders(spark):
+    orders = spark.createDataFrame([(1, 5), (2, 0), (3, 7), (4, 30)], "id bigint, total_amount int").withColumn(
+        "total_amount", F.col("total_amount").cast("decimal(10,2)"))
+
+    def lines(*rows):
+        frame = spark.createDataFrame(list(rows), "order_id bigint, quantity int, unit_price int")
+        return frame.select("order_id", "quantity", F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
+                            F.lit(0).cast("decimal(5,2)").alias("discount_percentage"))
+
+    # Order 3 has a wrong total, but no new line; that of order 4 is right already.
+    changed = changed_totals(orders, lines((2, 1, 10), (4, 2, 10)), lines((1, 1, 1), (2, 3, 10), (3, 1, 1), (4, 1, 10)))
+    assert [(r["id"], int(r["order_total"])) for r in changed.collect()] == [(2, 40)]

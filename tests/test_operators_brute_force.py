@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
-from storeloom.operators.ordering import max_before, number_in_order
+from storeloom.operators.ordering import join_numbered, max_before, number_in_order
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -31,6 +31,19 @@ def test_number_in_order(spark, rows, width):
     assert got == expected
 
 
+@SETTINGS
+@given(rows=rows_strategy, width=st.sampled_from([1, 4, 1 << 16]))
+def test_join_numbered(spark, rows, width):
+    df = spark.createDataFrame(rows, SCHEMA)
+    joined = join_numbered(df.select("line_no", "k"), df.select("line_no", "ok"), "line_no", 100, "n", F.col("ok"), width)
+    assert joined.columns == ["line_no", "k", "ok", "n"]
+    expected, n = [], 100
+    for line, k, _, ok, _ in sorted(rows):
+        expected.append((line, k, ok, n if ok else None))
+        n += 1 if ok else 0
+    assert sorted(tuple(r) for r in joined.collect()) == expected
+
+
 @SETTINGS
 @given(rows=rows_strategy, width=st.sampled_from([1, 3, 1 << 16]))
 def test_max_before(spark, rows, width):
