@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTENT = ("_content", "_content_check")
@@ -61,3 +61,12 @@ def first_claim(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible
     return (df.join(shared, list(key_cols), "left")
             .withColumn(out_col, F.coalesce("_shared_claim", F.when(complete & eligible, F.col(order_col))))
             .drop("_shared_claim"))
+
+
+def first_in_place(df: DataFrame, key_cols: Sequence[str], order_col: str, eligible: Column, out_col: str) -> DataFrame:
+    """``first_claim`` for *eligible* rows only (others get NULL), without moving rows that are together already.
+
+    Use it after a join on one of the key columns: rows that share a key are then in the same task, and need only be sorted.
+    """
+    first = F.min(F.when(eligible, F.col(order_col))).over(Window.partitionBy(*key_cols))
+    return df.withColumn(out_col, F.when(eligible, first))

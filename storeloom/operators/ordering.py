@@ -9,10 +9,11 @@ sorts more than ``bucket_width`` rows until there are more blocks than that.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from storeloom.session import ensure_checkpoint_dir
 
 BUCKET_WIDTH = 1 << 14
+# Bytes of rows that a task gathers before it compresses them.
+PACKED_BYTES = 1 << 25
 
 
 def _bucket(order_col: str, width: int) -> Column:
@@ -47,14 +50,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _with_offsets(df: DataFrame, order_col: str, where: Column | None, bucket_width: int) -> DataFrame:
-    """The rows with ``_bucket``, ``_selected`` and ``_before``, the number of selected rows in earlier buckets."""
+def _selected_counts(df: DataFrame, order_col: str, where: Column | None, bucket_width: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``_bucket`` and ``_selected``, and for each bucket ``_before``, the number of selected rows in earlier ones."""
     selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
                 .withColumn("_selected", selected.cast("int")))
     counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
-    offsets = _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
-    return bucketed.join(offsets, "_bucket")
+    return bucketed, _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
 
 
 def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: str,
@@ -68,34 +70,78 @@ def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: st
     """
     in_bucket = (Window.partitionBy("_bucket").orderBy(order_col)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = _with_offsets(df, order_col, where, bucket_width).withColumn("_rank", F.sum("_selected").over(in_bucket))
+    bucketed, offsets = _selected_counts(df, order_col, where, bucket_width)
+    ranked = bucketed.join(offsets, "_bucket").withColumn("_rank", F.sum("_selected").over(in_bucket))
     number = (F.lit(first_value) + F.col("_before") + F.col("_rank") - 1).cast("bigint")
     return (ranked.withColumn(out_col, F.when(F.col("_selected") == 1, number))
             .drop("_bucket", "_before", "_rank", "_selected"))
 
 
+def packed_rows(rows: DataFrame, order_col: str, bucket_width: int) -> DataFrame:
+    """``_bucket`` and ``_rows``: the rows of a bucket that a task holds, as one compressed Parquet table."""
+    encodings = {f.name: "DELTA_BYTE_ARRAY" if isinstance(f.dataType, T.StringType) else "DELTA_BINARY_PACKED"
+                 for f in rows.schema if isinstance(f.dataType, (T.StringType, T.LongType, T.IntegerType))}
+
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        buckets = table[order_col].to_numpy() // bucket_width
+        order = np.argsort(buckets, kind="stable")
+        found, starts = np.unique(buckets[order], return_index=True)
+        table, packs = table.take(pa.array(order)), []
+        for begin, end in zip(starts, [*starts[1:], len(order)]):
+            pack = pa.BufferOutputStream()
+            pq.write_table(table.slice(begin, end - begin), pack, compression="zstd", use_dictionary=False, write_statistics=False,
+                           store_schema=False, column_encoding=encodings)
+            packs.append(pack.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packs, pa.binary())], names=["_bucket", "_rows"])
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.nbytes
+            if size >= PACKED_BYTES:
+                yield pack(held)
+                held, size = [], 0
+        if held:
+            yield pack(held)
+
+    return rows.mapInArrow(pack_all, "_bucket long, _rows binary")
+
+
+def _unpacked(packs: pa.ChunkedArray) -> pa.Table:
+    return pa.concat_tables(pq.read_table(pa.BufferReader(pack), use_threads=False) for pack in packs.to_pylist())
+
+
+def sort_packed(rows: DataFrame, order_col: str, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """The rows sorted by ``order_col`` over all partitions, as by ``orderBy``, but moved as compressed tables."""
+    ranges = packed_rows(rows, order_col, bucket_width).repartitionByRange("_bucket")
+    return ranges.groupBy("_bucket").applyInArrow(lambda packs: _unpacked(packs["_rows"]).sort_by(order_col), rows.schema)
+
+
 def join_numbered(rows: DataFrame, df: DataFrame, order_col: str, first_value: int, out_col: str,
                   where: Column | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """``rows`` joined on ``order_col`` with ``df``, which is numbered as by ``number_in_order``.
 
-    Both sides move once, by bucket. Rows that follow each other stay together, which makes them small
-    when compressed. A task holds one bucket of both at a time.
+    ``df`` has the ``order_col`` of each of the rows. Both sides move once, by bucket. The rows, which are the
+    wider side, move as compressed tables. A task holds one bucket of both at a time.
     """
-    counted = _with_offsets(df, order_col, where, bucket_width)
+    bucketed, offsets = _selected_counts(df, order_col, where, bucket_width)
     # New columns, since both sides may come from the same rows.
-    counted = counted.toDF(*counted.columns)
+    bucketed = bucketed.toDF(*bucketed.columns)
     columns = [*rows.columns, *(c for c in df.columns if c != order_col), out_col]
 
     def join_bucket(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by(order_col)
         chosen = right["_selected"].to_numpy() == 1
-        numbers = first_value - 1 + right["_before"].to_numpy() + np.cumsum(chosen)
-        right = right.drop(["_bucket", "_selected", "_before"]).append_column(out_col, pa.array(numbers, pa.int64(), mask=~chosen))
-        return left.drop(["_bucket"]).join(right, order_col, join_type="inner", use_threads=False).sort_by(order_col).select(columns)
+        numbers = first_value - 1 + left["_before"][0].as_py() + np.cumsum(chosen)
+        right = right.drop(["_bucket", "_selected"]).append_column(out_col, pa.array(numbers, pa.int64(), mask=~chosen))
+        return _unpacked(left["_rows"]).join(right, order_col, join_type="inner", use_threads=False).sort_by(order_col).select(columns)
 
     schema = T.StructType([*rows.schema, *(f for f in df.schema if f.name != order_col), T.StructField(out_col, T.LongType())])
-    bucketed = rows.withColumn("_bucket", _bucket(order_col, bucket_width))
-    return bucketed.groupBy("_bucket").cogroup(counted.groupBy("_bucket")).applyInArrow(join_bucket, schema)
+    packed = packed_rows(rows, order_col, bucket_width).join(offsets, "_bucket")
+    return packed.groupBy("_bucket").cogroup(bucketed.groupBy("_bucket")).applyInArrow(join_bucket, schema)
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

@@ -30,6 +30,7 @@ from storeloom.operators.keys import next_id
 from storeloom.plans import loads
 from storeloom.plans.totals import changed_totals, with_totals
 from storeloom.sources.csv_io import write_csv
+from storeloom.sources.files import write_table
 from storeloom.sources.store import Ledger, Store, Version
 from storeloom.sources.tables import LOAD_ORDER
 
@@ -83,7 +84,7 @@ def reject_log_frame(classified: dict[str, DataFrame], raw_columns: dict[str, li
 
 def persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at a new ``path`` and read it back (cuts the lineage)."""
-    df.write.mode("errorifexists").parquet(path)
+    write_table(df, path)
     return spark.read.parquet(path)
 
 
@@ -153,7 +154,7 @@ class _Load:
         written, counts = _counted(classified, f"{path}/classified")
         added = {}
         if counts[1]:
-            stored_rows(written, table, self.now).write.mode("errorifexists").parquet(f"{path}/stored")
+            write_table(stored_rows(written, table, self.now), f"{path}/stored")
             added = {table: [*self.version.tables[table], f"{path}/stored"]}
         self._commit(added, self.ledger.enter(table, f"{path}/classified", totals_due=table == "order_items" and counts[1] > 0))
         return written, counts

@@ -27,6 +27,7 @@ lines and payments again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from storeloom.functions.parse import is_json_object, parse_decimal, parse_integer, parse_timestamp
 from storeloom.functions.status import ORDER_STATUSES, PAYMENT_METHODS, availability_status
 from storeloom.functions.text import is_blank, normalize_lower, quoted_reason, shown, strip_space
-from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
+from storeloom.operators.dedup import content_keys, first_claim, first_in_place, mark_repeats
 from storeloom.operators.keys import key_map, lookup_existing, resolve
 from storeloom.operators.ordering import join_numbered, materialize
 from storeloom.operators.rules import first_failure
@@ -92,6 +93,11 @@ def _sound(*rules: Column) -> Column:
     return F.coalesce(*rules).isNull()
 
 
+def _if_refused(id_col: str, **reasons: Column) -> dict[str, Column]:
+    """The reasons as columns, looked for only in rows that got no new id: the others passed every rule."""
+    return {name: F.when(F.col(id_col).isNull(), reason) for name, reason in reasons.items()}
+
+
 def _needed(classified: DataFrame, raw: list[str], kept: tuple[str, ...], typed: list[str], id_col: str) -> DataFrame:
     """Classified lines with ``raw`` text only where rejected and ``typed`` values only where inserted.
 
@@ -142,7 +148,7 @@ def classify_customers(feed: DataFrame, stored_customers: DataFrame, first_id: i
                           earlier_emails)
     f = join_numbered(feed, decided.select("line_no", "_existing_id", "_repeat", "_claim", eligible.alias("_eligible")), "line_no",
                       first_id, "_new_id", where=F.col("_eligible") & ~F.col("_repeat") & _is_first("_claim"))
-    f = _decide(f.withColumns(typed).withColumns({"_required": required, "_own": own}), [
+    f = _decide(f.withColumns(typed).withColumns(_if_refused("_new_id", _required=required, _own=own)), [
         (F.col("_repeat"), REJECTED, F.lit(EXACT_DUPLICATE)),
         (F.col("_required").isNotNull(), REJECTED, F.col("_required")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
@@ -197,7 +203,7 @@ def classify_products(feed: DataFrame, stored_products: DataFrame, first_id: int
     found = lookup_existing(keys, "_title", stored_products, strip_space(F.col("title")), "id", "_existing_id")
     f = join_numbered(feed, found.select("line_no", "_existing_id", "_sound"), "line_no", first_id, "_new_id",
                       where=F.col("_sound") & F.col("_existing_id").isNull())
-    f = _decide(f.withColumns(typed).withColumn("_own", own), [
+    f = _decide(f.withColumns(typed).withColumns(_if_refused("_new_id", _own=own)), [
         (is_blank(F.col("title")), REJECTED, F.lit("missing required field: title")),
         (F.col("_existing_id").isNotNull(), EXISTING, None),
         (F.col("_own").isNotNull(), REJECTED, F.col("_own")),
@@ -242,7 +248,7 @@ def classify_orders(feed: DataFrame, customer_map: DataFrame, first_id: int) ->
                    "raw_id", "customer_id", "_customer_id")
     f = join_numbered(feed, keys.select("line_no", "_customer_id", "_sound"), "line_no", first_id, "order_id",
                       where=F.col("_sound") & F.col("_customer_id").isNotNull())
-    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
+    f = _decide(f.withColumns(typed).withColumns(_if_refused("order_id", _first=first, _last=last)), [
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_customer_id").isNull(), REJECTED, _orphan("customer_id", F.col("_customer_raw").cast("string"))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
@@ -273,6 +279,25 @@ def order_rows(classified: DataFrame) -> DataFrame:
 # order lines
 
 
+def _first_of_order(keys: DataFrame, order_map: DataFrame, within: Sequence[str], eligible: Column, earlier: DataFrame | None,
+                    earlier_key: Sequence[str]) -> DataFrame:
+    """Add the mapped ``_order_id``, and whether a row is ``_new`` or a ``_repeat``: the first or a later eligible one of its key.
+
+    The key is the raw order id and ``within``. Rows move once, by order, for both. ``earlier`` has the ``earlier_key`` of
+    rows inserted before.
+    """
+    # Lines without an order match none, so they need not meet in one task.
+    keys = keys.withColumn("_place", F.coalesce("_order_raw", "line_no"))
+    orders = order_map.select(F.col("raw_id").alias("_place"), F.col("order_id").alias("_mapped"))
+    keys = keys.join(orders, "_place", "left").withColumn("_order_id", F.when(F.col("_order_raw").isNotNull(), F.col("_mapped"))).drop("_mapped")
+    if earlier is None:
+        decided = first_in_place(keys, ["_place", *within], "line_no", eligible, "_claim")
+    else:
+        decided = first_claim(materialize(keys), earlier_key, "line_no", eligible, "_claim", earlier)
+    repeat = F.coalesce(eligible & (F.col("_claim") < F.col("line_no")), F.lit(False))
+    return decided.withColumn("_repeat", repeat).withColumn("_new", eligible & ~F.col("_repeat"))
+
+
 def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: DataFrame,
                          first_id: int, earlier_pairs: DataFrame | None = None) -> DataFrame:
     """Every order-line feed row with its outcome, ``order_item_id`` and reason.
@@ -301,18 +326,17 @@ def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: Dat
         (F.col("_discount").isNull() | ~F.col("_discount").between(0, 100), _violated("discount_percentage")),
     ])
     keys = feed.withColumns(typed).select("line_no", "_order_raw", "_product_raw", _sound(first, last).alias("_sound"))
-    keys = resolve(keys, "_order_raw", order_map, "raw_id", "order_id", "_order_id")
-    keys = materialize(resolve(keys, "_product_raw", product_map, "raw_id", "product_id", "_product_id")
-                       .select("line_no", "_order_id", "_product_id", "_sound"))
+    keys = resolve(keys, "_product_raw", product_map, "raw_id", "product_id", "_product_id").drop("_product_raw")
     eligible = F.col("_sound") & F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull()
-    f = join_numbered(feed, first_claim(keys, ["_order_id", "_product_id"], "line_no", eligible, "_claim", earlier_pairs),
-                      "line_no", first_id, "order_item_id", where=eligible & _is_first("_claim"))
-    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
+    decided = _first_of_order(keys, order_map, ["_product_id"], eligible, earlier_pairs, ["_order_id", "_product_id"])
+    f = join_numbered(feed, decided.select("line_no", "_order_id", "_product_id", "_repeat", "_new"), "line_no", first_id, "order_item_id",
+                      where=F.col("_new"))
+    f = _decide(f.withColumns(typed).withColumns(_if_refused("order_item_id", _first=first, _last=last)), [
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
         (F.col("_product_id").isNull(), REJECTED, _orphan("product_id", shown(F.col("product_id")))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),
-        (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_ORDER_PRODUCT)),
+        (F.col("_repeat"), REJECTED, F.lit(DUPLICATE_ORDER_PRODUCT)),
     ])
     return _needed(f, _raw_columns(feed), (), ["_order_id", "_product_id", "_quantity", "_unit_price", "_discount"], "order_item_id")
 
@@ -365,14 +389,11 @@ def classify_payments(feed: DataFrame, order_map: DataFrame, first_id: int,
          F.concat(F.lit("order_id not numeric:'"), F.col("order_id"), F.lit("'"))),
     ])
     last = first_failure([(F.col("_paid_at").isNull(), _violated("payment_date"))])
-    keys = materialize(resolve(feed.withColumns(typed).select("line_no", *PAYMENT_KEY, _sound(first, last).alias("_sound")), "_order_raw",
-                               order_map, "raw_id", "order_id", "_order_id"))
-    eligible = F.col("_sound") & F.col("_order_id").isNotNull()
-    decided = first_claim(keys, PAYMENT_KEY, "line_no", eligible, "_claim", earlier_payments)
-    f = join_numbered(feed, decided.select("line_no", "_order_id", "_claim", "_sound"), "line_no", first_id, "payment_id",
-                      where=eligible & _is_first("_claim"))
-    f = _decide(f.withColumns(typed).withColumns({"_first": first, "_last": last}), [
-        (F.col("_claim") < F.col("line_no"), REJECTED, F.lit(DUPLICATE_PAYMENT)),
+    keys = feed.withColumns(typed).select("line_no", *PAYMENT_KEY, _sound(first, last).alias("_sound"))
+    decided = _first_of_order(keys, order_map, PAYMENT_KEY[1:], F.col("_sound") & F.col("_order_id").isNotNull(), earlier_payments, PAYMENT_KEY)
+    f = join_numbered(feed, decided.select("line_no", "_order_id", "_repeat", "_new"), "line_no", first_id, "payment_id", where=F.col("_new"))
+    f = _decide(f.withColumns(typed).withColumns(_if_refused("payment_id", _first=first, _last=last)), [
+        (F.col("_repeat"), REJECTED, F.lit(DUPLICATE_PAYMENT)),
         (F.col("_first").isNotNull(), REJECTED, F.col("_first")),
         (F.col("_order_id").isNull(), REJECTED, _orphan("order_id", shown(F.col("order_id")))),
         (F.col("_last").isNotNull(), REJECTED, F.col("_last")),

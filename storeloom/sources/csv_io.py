@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeloom.operators.ordering import materialize
+from storeloom.sources.files import write_table
 
 # Spark trims white space around written fields unless told not to; raw
 # values (padded emails, statuses) must survive a round trip unchanged.
@@ -88,20 +89,21 @@ def read_csv_feed(spark: SparkSession, path: str, columns: list[str], work_dir:
         "quotes", F.sum("quotes").over(in_file)))
     # At most one number for each part of a file, so 8 bytes for spark.sql.files.maxPartitionBytes of text.
     inside = spark.sparkContext.broadcast(frozenset(row.split for row in splits.where("quotes % 2 = 1").select("split").collect()))
-    lines.select("value", "split").mapInArrow(
+    write_table(lines.select("value", "split").mapInArrow(
         lambda batches: _number_records(batches, inside.value),
-        "value string, split long, record long, place long, whole boolean").write.parquet(f"{work_dir}/lines")
+        "value string, split long, record long, place long, whole boolean"), f"{work_dir}/lines")
     numbered = spark.read.parquet(f"{work_dir}/lines")
 
     # The first record of each file is its header.
     by_file = Window.orderBy(_file_order(F.col("file")), "file")
     by_split = Window.orderBy(_file_order(F.col("file")), "file", "block")
     records = splits.join(numbered.groupBy("split").agg(F.max("record").alias("records")), "split", "left")
-    before = records.select(
+    before = materialize(records.select(
         "split", F.row_number().over(by_split).alias("nth"), F.dense_rank().over(by_file).alias("headers"),
         F.coalesce(F.sum("records").over(by_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.coalesce(F.sum("records").over(in_file), F.lit(0)).alias("before_in_file"))
-    placed = numbered.join(before, "split").where("before_in_file + record > 1").withColumn(
+        F.coalesce(F.sum("records").over(in_file), F.lit(0)).alias("before_in_file")))
+    # As few rows as there are parts, so the lines stay where they are.
+    placed = numbered.join(F.broadcast(before), "split").where("before_in_file + record > 1").withColumn(
         "line_no", F.col("before") + F.col("record") - F.col("headers"))
     parts = placed.where("NOT whole").groupBy("line_no").agg(F.array_sort(F.collect_list(F.struct("nth", "place", "value"))).alias("parts"))
     joined = parts.select("line_no", F.array_join("parts.value", "\n").alias("text"))

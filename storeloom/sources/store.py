@@ -27,7 +27,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloom.sources.files import file_names, read_file, write_file
+from storeloom.sources.files import file_names, read_file, write_file, write_table
 
 
 @dataclass(frozen=True)
@@ -111,5 +111,5 @@ class Store:
         to_merge = [file for file in files if _plain(file) in changed]
         if not to_merge:
             return version.tables[table]
-        merge(self.spark.read.schema(stored.schema).parquet(*to_merge), changes).write.mode("errorifexists").parquet(folder)
+        write_table(merge(self.spark.read.schema(stored.schema).parquet(*to_merge), changes), folder)
         return [*(file for file in files if file not in to_merge), folder]

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from storeloom.operators.dedup import content_keys
 from storeloom.plans import loads
 from storeloom.sources.csv_io import CSV_OPTIONS
+from storeloom.sources.files import write_table
 
 Classifier = Callable[[DataFrame, int, DataFrame | None], DataFrame]
 
@@ -69,9 +70,9 @@ def stream_load(batches: DataFrame, table: str, classify: Classifier, rows: Call
                     earlier = _read_before(spark, f"{out_dir}/classified", batch_id)
         classified = classify(batch, start, earlier)
         path = f"{out_dir}/classified/batch_id={batch_id}"
-        classified.write.mode("overwrite").parquet(path)
+        write_table(classified, path, "overwrite")
         done = spark.read.parquet(path)
-        rows(done).write.mode("overwrite").parquet(f"{out_dir}/stored/batch_id={batch_id}")
+        write_table(rows(done), f"{out_dir}/stored/batch_id={batch_id}", "overwrite")
         loads.rejects(done, table, raw_columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(
             f"{out_dir}/rejects/batch_id={batch_id}")
         issued = F.max(F.when(F.col("outcome") == loads.INSERTED, F.col(id_col)))

@@ -49,6 +49,12 @@ def test_records_come_back_unchanged_and_in_order(spark, tmp_path, small_splits,
     assert found == [(i + 1, key, name or None, text or None) for i, (key, name, text) in enumerate(rows)]
 
 
+def test_whole_lines_stay_where_they_are_read(spark, tmp_path):
+    write(tmp_path / "feed", [("1", "a", "b")], 1)
+    read = read_csv_feed(spark, str(tmp_path / "feed"), ["id", "name", "text"], new_run_dir(spark, "test-csv"))
+    assert "hashpartitioning(split" not in read._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_without_records(spark, tmp_path):
     write(tmp_path / "feed", [], 2)
     (tmp_path / "feed" / "part-1.csv").write_text('id,name,text\n\n7,"a\n\nb",\n\n', encoding="utf-8")

@@ -6,8 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from storeloom.operators.dedup import content_keys, first_claim, mark_repeats
-from storeloom.operators.ordering import join_numbered, max_before, number_in_order
+from storeloom.operators.dedup import content_keys, first_claim, first_in_place, mark_repeats
+from storeloom.operators.ordering import join_numbered, max_before, number_in_order, packed_rows, sort_packed
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -44,6 +44,30 @@ def test_join_numbered(spark, rows, width):
     assert sorted(tuple(r) for r in joined.collect()) == expected
 
 
+@SETTINGS
+@given(rows=rows_strategy, width=st.sampled_from([1, 4, 1 << 16]))
+def test_sort_packed(spark, rows, width):
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    assert [tuple(r) for r in sort_packed(df, "line_no", width).collect()] == sorted(rows, key=lambda r: r[0])
+
+
+def test_rows_are_small_when_they_move(spark):
+    text = F.concat(F.lit("made-up text of line "), F.col("id"))
+    rows = spark.range(60_000).select(F.col("id").alias("line_no"), text.alias("a"), text.alias("b"))
+    for moved in (sort_packed(rows, "line_no"), join_numbered(rows, rows.select("line_no"), "line_no", 1, "n")):
+        assert "_rows#" in moved._jdf.queryExecution().executedPlan().toString()
+    packed = packed_rows(rows, "line_no", 1 << 14).agg(F.sum(F.length("_rows"))).first()[0]
+    assert packed < 60_000 * 8
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_first_in_place(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["line_no"]: r["c"] for r in first_in_place(df, ["k", "v"], "line_no", F.col("ok"), "c").collect()}
+    assert got == {line: min(o[0] for o in rows if o[1:4] == (k, v, True)) if ok else None for line, k, v, ok, _ in rows}
+
+
 @SETTINGS
 @given(rows=rows_strategy, width=st.sampled_from([1, 3, 1 << 16]))
 def test_max_before(spark, rows, width):
