@@ -6,7 +6,8 @@ Every load follows the same plan:
    and whether its own values are sound. Natural keys are looked up in the store
    (emails, titles) and foreign keys in the parents' key maps of the same run.
 2. "First valid row wins" rules (one row per email, per payment, per
-   ``(order, product)``) are decided among these narrow rows, and those to insert
+   ``(order, product)``) are decided among these narrow rows, for lines and payments
+   in the tasks that look up their orders, and those to insert
    are numbered consecutively after the highest stored id, in line order.
 3. The feed is read once more and gets the decisions by line number. Only here do
    whole rows move, as raw text, which is typed again after that. The table's
