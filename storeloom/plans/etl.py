@@ -167,7 +167,7 @@ class _Load:
             new = [path for path in lines if path not in self.version.totalled]
             earlier = [path for path in lines if path not in new]
             changes = persist_table(self.store.spark, changed_totals(
-                self.store.read("orders", self.version), read.parquet(*new), read.parquet(*earlier) if earlier else None), f"{folder}/changes")
+                self.store.located("orders", self.version).select("id", "total_amount", "_file"), read.parquet(*new), read.parquet(*earlier) if earlier else None), f"{folder}/changes")
             paths = self.store.merged("orders", self.version, changes, with_totals, f"{folder}/merged")
             self.version = self.store.commit(self.version, {"orders": paths}, Ledger(self.ledger.decided), lines)
             self.ledger = self.version.ledger

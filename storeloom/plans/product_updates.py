@@ -22,12 +22,14 @@ UPDATED = ("description", "category", "brand", "price", "discount_percentage", "
 def latest_values(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """``id`` and ``new``, the newest valid values that the feed has for each stored product with newer ones.
 
+    Columns of ``stored`` that products don't have, such as where a row is kept, are passed on.
     Of rows for one product, that with the latest ``updated_at`` counts, then the last one.
     """
     known = loads.classify_products(feed, stored, 1).where((F.col("outcome") == loads.EXISTING) & F.col("_own").isNull())
     typed = feeds.parse_product_feed(known.withColumn("id", F.col("product_id").cast("string"))).where("updated_at IS NOT NULL")
     newest = typed.groupBy("id").agg(F.max_by(F.struct(*UPDATED), F.struct("updated_at", "line_no")).alias("new"))
-    return (newest.join(stored.select("id", F.col("updated_at").alias("_stored_at")), "id")
+    place = [c for c in stored.columns if c not in specs.PRODUCTS.schema.names]
+    return (newest.join(stored.select("id", F.col("updated_at").alias("_stored_at"), *place), "id")
             .where(F.col("new.updated_at") > F.col("_stored_at")).drop("_stored_at"))
 
 
@@ -42,7 +44,7 @@ def merge(products: DataFrame, updates: DataFrame) -> DataFrame:
 def update_products(feed: DataFrame, store: Store) -> int:
     """Apply the feed to the store's products; the number of products that changed."""
     version = store.latest()
-    stored, folder = store.read("products", version), store.new_folder("products")
+    stored, folder = store.located("products", version), store.new_folder("products")
     latest_values(feed, stored).write.parquet(f"{folder}/updates")
     updates = store.spark.read.parquet(f"{folder}/updates")
     number = updates.count()

@@ -59,6 +59,8 @@ def recompute_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 def changed_totals(orders: DataFrame, new_items: DataFrame, earlier_items: DataFrame | None = None) -> DataFrame:
     """``id`` and ``order_total`` of the orders with ``new_items`` whose stored total is no longer right.
 
+    ``orders`` has ``id``, ``total_amount`` and what else the result is to have.
+
     ``earlier_items`` holds all other lines. Those outside the new lines' range of orders are not even read where
     files tell their ranges, and the rest is summed in the same pass as the new lines.
     """
@@ -68,8 +70,9 @@ def changed_totals(orders: DataFrame, new_items: DataFrame, earlier_items: DataF
         in_range = earlier_items.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
         lines = lines.unionByName(in_range.withColumn("_new", F.lit(False)))
     sums = lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"), F.max("_new").alias("_new")).where("_new")
-    totals = _storable(sums.select(F.col("order_id"), round_money(F.col("revenue")).alias("order_total"))).withColumnRenamed("order_id", "id")
-    return (totals.join(orders.select("id", "total_amount"), "id")
+    totals = _storable(sums.select(F.col("order_id"), round_money(F.col("revenue")).alias("order_total")))
+    stored_as = totals.select(F.col("order_id").alias("id"), F.col("order_total").cast(specs.MONEY))
+    return (stored_as.join(orders, "id")
             .where(~F.col("total_amount").eqNullSafe(F.col("order_total"))).drop("total_amount"))
 
 

@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.sources.files import file_names, read_file, write_file, write_table
@@ -60,6 +60,11 @@ def _plain(file: str) -> str:
     return re.sub("^([a-z0-9]+):/+", r"\1:/", unquote(file))
 
 
+def _file_number() -> Column:
+    """Stands for the name of a row's file, which is long and would be most of a row that has few other columns."""
+    return F.xxhash64("_metadata.file_path")
+
+
 class Store:
     """A store at ``place``; whoever knows the place can read and change it."""
 
@@ -94,22 +99,27 @@ class Store:
     def read(self, table: str, version: Version | None = None) -> DataFrame:
         return self.spark.read.parquet(*(version or self.latest()).tables[table])
 
+    def located(self, table: str, version: Version | None = None) -> DataFrame:
+        """The table's rows with ``_file``, a number that stands for the file which holds the row."""
+        return self.read(table, version).withColumn("_file", _file_number())
+
     def new_folder(self, name: str) -> str:
         """An unused folder for a job's data inside the store."""
         return f"{self.place}/{name}-{uuid4().hex[:12]}"
 
     def merged(self, table: str, version: Version, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
                folder: str) -> list[str]:
-        """The table's paths after ``merge(rows, changes)`` was applied to the files with an ``id`` of ``changes``.
+        """The table's paths after ``merge(rows, changes)`` was applied to the files that hold a changed row.
 
-        The new files go to ``folder``. Only their names, never rows, pass through the driver.
+        ``changes`` has the ``id`` and ``_file`` of each such row. The new files go to ``folder``. Only their names,
+        never rows, pass through the driver.
         """
         stored = self.read(table, version)
-        held_in = stored.select("id", F.col("_metadata.file_path").alias("file"))
-        changed = {_plain(row.file) for row in held_in.join(changes, "id", "left_semi").select("file").distinct().collect()}
+        named = stored.select(F.col("_metadata.file_path").alias("file"), _file_number().alias("_file")).distinct()
+        changed = {_plain(row.file) for row in named.join(changes.select("_file").distinct(), "_file", "left_semi").collect()}
         files = [unquote(file) for file in stored.inputFiles()]
         to_merge = [file for file in files if _plain(file) in changed]
         if not to_merge:
             return version.tables[table]
-        write_table(merge(self.spark.read.schema(stored.schema).parquet(*to_merge), changes), folder)
+        write_table(merge(self.spark.read.schema(stored.schema).parquet(*to_merge), changes.drop("_file")), folder)
         return [*(file for file in files if file not in to_merge), folder]

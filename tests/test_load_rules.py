@@ -239,3 +239,10 @@ def test_changed_totals_sum_earlier_lines_of_the_same_orders(spark):
     # Order 3 has a wrong total, but no new line; that of order 4 is right already.
     changed = changed_totals(orders, lines((2, 1, 10), (4, 2, 10)), lines((1, 1, 1), (2, 3, 10), (3, 1, 1), (4, 1, 10)))
     assert [(r["id"], int(r["order_total"])) for r in changed.collect()] == [(2, 40)]
+
+
+def test_changed_totals_tell_where_orders_are_kept(spark):
+    orders = spark.sql("SELECT 1L AS id, CAST(0 AS decimal(10,2)) AS total_amount, 5L AS _file")
+    lines = spark.sql("SELECT 1L AS order_id, 2 AS quantity, CAST(3 AS decimal(10,2)) AS unit_price, CAST(0 AS decimal(5,2)) AS discount_percentage")
+    changed = changed_totals(orders, lines).first()
+    assert (changed["id"], int(changed["order_total"]), changed["_file"]) == (1, 6, 5)
