@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from storeloom.session import ensure_checkpoint_dir
 
-BUCKET_WIDTH = 1 << 14
+BUCKET_WIDTH = 1 << 16
 # Bytes of rows that a task gathers before it compresses them.
 PACKED_BYTES = 1 << 25
 
@@ -50,13 +50,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _selected_counts(df: DataFrame, order_col: str, where: Column | None, bucket_width: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with ``_bucket`` and ``_selected``, and for each bucket ``_before``, the number of selected rows in earlier ones."""
-    selected = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    bucketed = (materialize(df).withColumn("_bucket", _bucket(order_col, bucket_width))
-                .withColumn("_selected", selected.cast("int")))
-    counts = bucketed.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
-    return bucketed, _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
+def _selected(where: Column | None) -> Column:
+    return F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+
+
+def _selected_before(counted: DataFrame, bucket_width: int) -> DataFrame:
+    """For each ``_bucket``, ``_before``: the sum of ``_selected`` over all earlier ones."""
+    counts = counted.groupBy("_bucket").agg(F.sum("_selected").alias("_rows"))
+    return _before(counts, "_rows", F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "_before", bucket_width)
 
 
 def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: str,
@@ -70,30 +71,36 @@ def number_in_order(df: DataFrame, order_col: str, first_value: int, out_col: st
     """
     in_bucket = (Window.partitionBy("_bucket").orderBy(order_col)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bucketed, offsets = _selected_counts(df, order_col, where, bucket_width)
-    ranked = bucketed.join(offsets, "_bucket").withColumn("_rank", F.sum("_selected").over(in_bucket))
+    bucketed = materialize(df).withColumns({"_bucket": _bucket(order_col, bucket_width), "_selected": _selected(where).cast("int")})
+    ranked = bucketed.join(_selected_before(bucketed, bucket_width), "_bucket").withColumn("_rank", F.sum("_selected").over(in_bucket))
     number = (F.lit(first_value) + F.col("_before") + F.col("_rank") - 1).cast("bigint")
     return (ranked.withColumn(out_col, F.when(F.col("_selected") == 1, number))
             .drop("_bucket", "_before", "_rank", "_selected"))
 
 
-def packed_rows(rows: DataFrame, order_col: str, bucket_width: int) -> DataFrame:
-    """``_bucket`` and ``_rows``: the rows of a bucket that a task holds, as one compressed Parquet table."""
+def packed_rows(rows: DataFrame, order_col: str, bucket_width: int, counted: str | None = None) -> DataFrame:
+    """``_bucket`` and ``_rows``: the rows of a bucket that a task holds, sorted, as one compressed Parquet table.
+
+    With ``counted``, a boolean column, ``_selected`` is the number of these rows where it is true.
+    """
     encodings = {f.name: "DELTA_BYTE_ARRAY" if isinstance(f.dataType, T.StringType) else "DELTA_BINARY_PACKED"
                  for f in rows.schema if isinstance(f.dataType, (T.StringType, T.LongType, T.IntegerType))}
 
     def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
-        buckets = table[order_col].to_numpy() // bucket_width
-        order = np.argsort(buckets, kind="stable")
-        found, starts = np.unique(buckets[order], return_index=True)
+        places = table[order_col].to_numpy()
+        order = np.argsort(places, kind="stable")
+        found, starts = np.unique(places[order] // bucket_width, return_index=True)
         table, packs = table.take(pa.array(order)), []
         for begin, end in zip(starts, [*starts[1:], len(order)]):
             pack = pa.BufferOutputStream()
             pq.write_table(table.slice(begin, end - begin), pack, compression="zstd", use_dictionary=False, write_statistics=False,
                            store_schema=False, column_encoding=encodings)
             packs.append(pack.getvalue().to_pybytes())
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packs, pa.binary())], names=["_bucket", "_rows"])
+        columns = {"_bucket": pa.array(found, pa.int64()), "_rows": pa.array(packs, pa.binary())}
+        if counted:
+            columns["_selected"] = pa.array(np.add.reduceat(table[counted].to_numpy().astype(np.int64), starts))
+        return pa.RecordBatch.from_pydict(columns)
 
     def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -107,7 +114,7 @@ def packed_rows(rows: DataFrame, order_col: str, bucket_width: int) -> DataFrame
         if held:
             yield pack(held)
 
-    return rows.mapInArrow(pack_all, "_bucket long, _rows binary")
+    return rows.mapInArrow(pack_all, "_bucket long, _rows binary" + (", _selected long" if counted else ""))
 
 
 def _unpacked(packs: pa.ChunkedArray) -> pa.Table:
@@ -124,24 +131,24 @@ def join_numbered(rows: DataFrame, df: DataFrame, order_col: str, first_value: i
                   where: Column | None = None, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """``rows`` joined on ``order_col`` with ``df``, which is numbered as by ``number_in_order``.
 
-    ``df`` has the ``order_col`` of each of the rows. Both sides move once, by bucket. The rows, which are the
-    wider side, move as compressed tables. A task holds one bucket of both at a time.
+    ``df`` has the ``order_col`` of each of the rows. Both sides move once, by bucket, as compressed tables.
+    ``df`` is also kept in that form, since it is read twice. A task holds one bucket of both at a time.
     """
-    bucketed, offsets = _selected_counts(df, order_col, where, bucket_width)
-    # New columns, since both sides may come from the same rows.
-    bucketed = bucketed.toDF(*bucketed.columns)
+    decided = materialize(packed_rows(df.withColumn("_selected", _selected(where)), order_col, bucket_width, "_selected"))
+    packed = packed_rows(rows, order_col, bucket_width).join(_selected_before(decided, bucket_width), "_bucket")
+    # New columns, since both sides come from the same rows.
+    decided = decided.toDF(*decided.columns)
     columns = [*rows.columns, *(c for c in df.columns if c != order_col), out_col]
 
     def join_bucket(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by(order_col)
-        chosen = right["_selected"].to_numpy() == 1
+        right = _unpacked(right["_rows"]).sort_by(order_col)
+        chosen = right["_selected"].to_numpy()
         numbers = first_value - 1 + left["_before"][0].as_py() + np.cumsum(chosen)
-        right = right.drop(["_bucket", "_selected"]).append_column(out_col, pa.array(numbers, pa.int64(), mask=~chosen))
+        right = right.drop(["_selected"]).append_column(out_col, pa.array(numbers, pa.int64(), mask=~chosen))
         return _unpacked(left["_rows"]).join(right, order_col, join_type="inner", use_threads=False).sort_by(order_col).select(columns)
 
     schema = T.StructType([*rows.schema, *(f for f in df.schema if f.name != order_col), T.StructField(out_col, T.LongType())])
-    packed = packed_rows(rows, order_col, bucket_width).join(offsets, "_bucket")
-    return packed.groupBy("_bucket").cogroup(bucketed.groupBy("_bucket")).applyInArrow(join_bucket, schema)
+    return packed.groupBy("_bucket").cogroup(decided.groupBy("_bucket")).applyInArrow(join_bucket, schema)
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

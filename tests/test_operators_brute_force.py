@@ -51,6 +51,15 @@ def test_sort_packed(spark, rows, width):
     assert [tuple(r) for r in sort_packed(df, "line_no", width).collect()] == sorted(rows, key=lambda r: r[0])
 
 
+def test_decisions_are_small_when_they_move(spark):
+    decided = spark.range(60_000).select(F.col("id").alias("line_no"), (F.col("id") * 7 % 60_000).alias("stored_id"), (F.col("id") % 3 == 0).alias("ok"))
+    joined = join_numbered(decided.select("line_no"), decided, "line_no", 1, "n", F.col("ok"))
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("_rows#") >= 4
+    packed = packed_rows(decided.repartition(2, "stored_id"), "line_no", 1 << 16, "ok")
+    assert packed.agg(F.sum("_selected")).first()[0] == 20_000
+    assert packed.agg(F.sum(F.length("_rows"))).first()[0] < 60_000 * 5
+
+
 def test_rows_are_small_when_they_move(spark):
     text = F.concat(F.lit("made-up text of line "), F.col("id"))
     rows = spark.range(60_000).select(F.col("id").alias("line_no"), text.alias("a"), text.alias("b"))
