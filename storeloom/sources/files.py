@@ -20,8 +20,11 @@ def _on_storage(spark: SparkSession, path: str):
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet, compressed by zstd: loads write every line at least once, and this takes a third less than Spark's default."""
-    df.write.mode(mode).parquet(path, compression="zstd")
+    """Write ``df`` as Parquet, compressed by zstd, with numbers as differences from the row before.
+
+    Loads write every line at least once, in line order, where line numbers and new ids hardly take any room that way.
+    """
+    df.write.mode(mode).option("parquet.writer.version", "PARQUET_2_0").parquet(path, compression="zstd")
 
 
 def write_file(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
