@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from storeloom.operators.ordering import number_in_order
 
+# A key map of so many rows takes about 100 MB in each executor.
+SENT_ROWS = 2_000_000
+
 
 def next_id(stored: DataFrame, id_col: str = "id") -> int:
     """First free id after the stored rows (1 for an empty table); a scalar action."""
@@ -32,6 +35,11 @@ def key_map(mapped: DataFrame, raw_col: str, id_col: str, preference: Sequence[s
             .groupBy(raw_col).agg(F.max_by(id_col, ranked).alias(id_col)))
 
 
+def sent_whole(mapping: DataFrame) -> DataFrame:
+    """The key map, sent to all tasks if it has few rows, so that the many rows that look it up need not move for it."""
+    return F.broadcast(mapping) if mapping.count() <= SENT_ROWS else mapping
+
+
 def resolve(child: DataFrame, fk_col: str, mapping: DataFrame, raw_col: str, id_col: str,
             out_col: str) -> DataFrame:
     """Add ``out_col``: the stored id that ``child.fk_col`` (a raw id) maps to, else NULL."""

@@ -38,7 +38,7 @@ from storeloom.functions.parse import is_json_object, parse_decimal, parse_integ
 from storeloom.functions.status import ORDER_STATUSES, PAYMENT_METHODS, availability_status
 from storeloom.functions.text import is_blank, normalize_lower, quoted_reason, shown, strip_space
 from storeloom.operators.dedup import content_keys, first_claim, first_in_place, mark_repeats
-from storeloom.operators.keys import key_map, lookup_existing, resolve
+from storeloom.operators.keys import key_map, lookup_existing, resolve, sent_whole
 from storeloom.operators.ordering import join_numbered, materialize
 from storeloom.operators.rules import first_failure
 from storeloom.plans import specs
@@ -327,7 +327,7 @@ def classify_order_items(feed: DataFrame, order_map: DataFrame, product_map: Dat
         (F.col("_discount").isNull() | ~F.col("_discount").between(0, 100), _violated("discount_percentage")),
     ])
     keys = feed.withColumns(typed).select("line_no", "_order_raw", "_product_raw", _sound(first, last).alias("_sound"))
-    keys = resolve(keys, "_product_raw", product_map, "raw_id", "product_id", "_product_id").drop("_product_raw")
+    keys = resolve(keys, "_product_raw", sent_whole(product_map), "raw_id", "product_id", "_product_id").drop("_product_raw")
     eligible = F.col("_sound") & F.col("_order_id").isNotNull() & F.col("_product_id").isNotNull()
     decided = _first_of_order(keys, order_map, ["_product_id"], eligible, earlier_pairs, ["_order_id", "_product_id"])
     f = join_numbered(feed, decided.select("line_no", "_order_id", "_product_id", "_repeat", "_new"), "line_no", first_id, "order_item_id",
