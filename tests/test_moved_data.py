@@ -27,3 +27,9 @@ def test_small_key_maps_go_to_the_rows(spark, monkeypatch):
     assert "strategy=broadcast" in plan()
     monkeypatch.setattr(keys, "SENT_ROWS", 2)
     assert "strategy=broadcast" not in plan()
+
+
+def test_reject_log_is_read_from_the_decided_lines(spark, sf_dir):
+    log = jobs.reject_log(spark, sf_dir)
+    assert "ExistingRDD" not in log._jdf.queryExecution().executedPlan().toString()
+    assert log.where("rejection_reason IS NULL").isEmpty() and not log.isEmpty()
