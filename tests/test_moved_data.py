@@ -33,3 +33,9 @@ def test_reject_log_is_read_from_the_decided_lines(spark, sf_dir):
     log = jobs.reject_log(spark, sf_dir)
     assert "ExistingRDD" not in log._jdf.queryExecution().executedPlan().toString()
     assert log.where("rejection_reason IS NULL").isEmpty() and not log.isEmpty()
+
+
+def test_reason_counts_write_only_what_other_feeds_refer_to(spark, sf_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "new_run_dir", lambda _, name: f"{tmp_path}/{name}")
+    assert {r["source_table"] for r in jobs.reject_reason_counts(spark, sf_dir).collect()} >= {"order_items", "payments"}
+    assert sorted(os.listdir(tmp_path / "classify-feeds")) == ["customers", "orders", "products"]
