@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from storeloom.operators.dedup import content_keys
+from storeloom.operators.dedup import CONTENT, content_keys
 from storeloom.plans import loads
 from storeloom.sources.csv_io import CSV_OPTIONS
 from storeloom.sources.files import write_table
@@ -96,9 +96,11 @@ def classified_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def customer_classifier(stored_customers: DataFrame) -> Classifier:
     def classify(batch: DataFrame, first_id: int, earlier: DataFrame | None) -> DataFrame:
         raw = [c for c in batch.columns if c != "line_no"]
-        lines = None if earlier is None else earlier.select(*content_keys(raw))
+        lines = None if earlier is None else earlier.select(*CONTENT)
         emails = None if earlier is None else earlier.where(F.col("outcome") == loads.INSERTED).select("_email")
-        return loads.classify_customers(batch, stored_customers, first_id, lines, emails)
+        classified = loads.classify_customers(batch, stored_customers, first_id, lines, emails)
+        # Later batches compare their lines with these keys, and need not read the text of all earlier lines for that.
+        return classified.select("*", *content_keys(raw))
     return classify
 
 

@@ -136,6 +136,17 @@ def test_stream_load_restarts_without_repeating_lines(spark, small_dir):
     assert stored_rows.count() == batch.where(F.col("outcome") == "inserted").count()
 
 
+def test_later_customers_are_compared_with_keys_and_not_with_texts(spark, small_dir):
+    feed = read_feed(spark, small_dir, "customers")
+    store = read_store_table(spark, small_dir, "customers").limit(0)
+    classify = stream_loads.customer_classifier(store)
+    first = classify(feed, 1, None)
+    again = feed.withColumn("line_no", F.col("line_no") + 10**6)
+    keys = first.drop("line_no", *(c for c in feed.columns))
+    reasons = classify(again, 10**6, keys).select("rejection_reason").distinct().collect()
+    assert [r[0] for r in reasons] == [loads.EXACT_DUPLICATE]
+
+
 def test_empty_feeds_write_nothing(spark, small_dir):
     empty = {t: f.limit(0) for t, f in feeds.feeds_from_folder(spark, small_dir).items()}
     store = jobs.new_store(spark, small_dir, "test-empty")
